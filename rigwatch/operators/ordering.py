@@ -56,3 +56,38 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     """The first ``k`` rows in ``order`` with ``name`` = 1..k."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
+
+
+def sequence_by_bucket(
+    df: DataFrame,
+    keys: list[str],
+    bucket: Column,
+    order: list[Column],
+    name: str = "seq",
+) -> DataFrame:
+    """Number each key's rows 1..n in ``order`` without a window over the whole key.
+
+    ``bucket`` must be monotone in ``order`` (for example the day of the event
+    time). Rows are numbered inside each (key, bucket), and each bucket is
+    offset by the row count of the key's earlier buckets. A key holding a third
+    of all rows is thus spread over as many tasks as it has buckets; the only
+    per-key window runs over bucket counts, one row per key and bucket.
+    """
+    b = df.withColumn("_bucket", bucket)
+    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop(
+        "_n"
+    )
+    local = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
+    numbered = b.withColumn("_local", local)
+    cond = [numbered[k].eqNullSafe(offsets[k]) for k in keys] + [
+        numbered["_bucket"].eqNullSafe(offsets["_bucket"])
+    ]
+    out = numbered.join(offsets, cond, "inner").select(
+        numbered["*"], offsets["_offset"]
+    )
+    out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+    return out.drop("_bucket", "_local", "_offset")
