@@ -85,7 +85,11 @@ def silent_machines(
 
 SILENT_MACHINES_BODY = """SELECT p.machine_id, p.machine_name, p.machine_type, p.status,
   l.last_report_at, epoch_us(r.ref - l.last_report_at) / 3600000000.0 AS silent_hours,
-  'NO_REPORT' AS alert_type, CAST(24 AS BIGINT) AS threshold_hours, p.src_order
+  'NO_REPORT' AS alert_type,
+  CASE WHEN l.last_report_at IS NULL THEN 'Never reported'
+       ELSE 'No report for ' || CAST(round_even(epoch_us(r.ref - l.last_report_at) / 3600000000.0, 0) AS BIGINT)
+            || ' h' END AS description,
+  CAST(24 AS BIGINT) AS threshold_hours, p.src_order
 FROM production_machines p
 LEFT JOIN (SELECT machine_id, max(started_at) AS last_report_at FROM clean_reports GROUP BY machine_id) l
   ON p.machine_id = l.machine_id
@@ -100,7 +104,7 @@ SILENT_MACHINES_CTE = {
 SILENT_MACHINES_SQL = q.with_ctes(
     SILENT_MACHINES_CTE,
     """SELECT machine_id, machine_name, machine_type, status, last_report_at, silent_hours,
-  alert_type, threshold_hours FROM silent_machines""",
+  alert_type, description, threshold_hours FROM silent_machines""",
 )
 
 
@@ -136,7 +140,9 @@ def unusual_refuels(refuels: DataFrame, params: FleetParams = DEFAULT_PARAMS) ->
 
 
 UNUSUAL_REFUELS_BODY = """SELECT r.refuel_id, r.machine_id, r.refuel_date, r.litres, s.mean_litres,
-  'UNUSUAL_FUEL' AS alert_type, r.src_order
+  'UNUSUAL_FUEL' AS alert_type,
+  'Refuel of ' || CAST(round_even(r.litres, 0) AS BIGINT) || ' L (machine mean '
+    || CAST(round_even(s.mean_litres, 0) AS BIGINT) || ' L)' AS description, r.src_order
 FROM clean_refuels r JOIN (
   SELECT machine_id, avg(litres) AS mean_litres FROM clean_refuels
   WHERE machine_id IS NOT NULL GROUP BY machine_id HAVING count(*) > 2) s
@@ -145,7 +151,7 @@ WHERE r.litres > 2.5 * s.mean_litres"""
 UNUSUAL_REFUELS_CTE = {**CLEAN_REFUELS_CTE, "unusual_refuels": UNUSUAL_REFUELS_BODY}
 UNUSUAL_REFUELS_SQL = q.with_ctes(
     UNUSUAL_REFUELS_CTE,
-    "SELECT refuel_id, machine_id, refuel_date, litres, mean_litres, alert_type FROM unusual_refuels",
+    "SELECT refuel_id, machine_id, refuel_date, litres, mean_litres, alert_type, description FROM unusual_refuels",
 )
 
 
@@ -168,15 +174,15 @@ ALL_ALERTS_CTE = {
     **SILENT_MACHINES_CTE,
     **UNUSUAL_REFUELS_CTE,
     "all_alerts": """SELECT machine_id, machine_name, machine_type, status, last_report_at,
-  silent_hours, alert_type, threshold_hours, NULL::TIMESTAMP AS refuel_date, NULL::DOUBLE AS litres,
-  NULL::DOUBLE AS mean_litres, 0 AS source, src_order FROM silent_machines
-UNION ALL SELECT machine_id, NULL, NULL, NULL, NULL, NULL, alert_type, NULL, refuel_date, litres,
-  mean_litres, 1, src_order FROM unusual_refuels""",
+  silent_hours, alert_type, description, threshold_hours, NULL::TIMESTAMP AS refuel_date,
+  NULL::DOUBLE AS litres, NULL::DOUBLE AS mean_litres, 0 AS source, src_order FROM silent_machines
+UNION ALL SELECT machine_id, NULL, NULL, NULL, NULL, NULL, alert_type, description, NULL, refuel_date,
+  litres, mean_litres, 1, src_order FROM unusual_refuels""",
 }
 ALL_ALERTS_SQL = q.with_ctes(
     ALL_ALERTS_CTE,
     """SELECT machine_id, machine_name, machine_type, status, last_report_at, silent_hours,
-  alert_type, threshold_hours, refuel_date, litres, mean_litres FROM all_alerts""",
+  alert_type, description, threshold_hours, refuel_date, litres, mean_litres FROM all_alerts""",
 )
 
 

@@ -330,9 +330,13 @@ CONTROL_ALERTS_SQL = q.with_ctes(
     """SELECT code, machine_id, 1 AS seq,
   CASE WHEN never_reported THEN 'no_history' WHEN level = 'critical' THEN 'silent_critical'
        ELSE 'silent_follow_up' END AS kind,
-  CASE WHEN never_reported OR level = 'critical' THEN 'critical' ELSE 'warning' END AS severity
+  CASE WHEN never_reported OR level = 'critical' THEN 'critical' ELSE 'warning' END AS severity,
+  CASE WHEN never_reported THEN code || ' has never filed a report'
+       ELSE code || ' has not reported for ' || days_since || ' days' END AS message
 FROM report_control
-UNION ALL SELECT c.code, c.machine_id, 2, 'refuel_without_report', 'fuel'
+UNION ALL SELECT c.code, c.machine_id, 2, 'refuel_without_report', 'fuel',
+  c.code || ' refuelled without reports between ' || g.first_day || ' and ' || g.last_day || ' ('
+    || g.pairs || ' refuel pairs)'
 FROM report_control c JOIN refuel_gap_summary g ON c.machine_id = g.machine_id""",
 )
 

@@ -349,25 +349,34 @@ def site_changes(
 SITE_CHANGES_CTE = {
     **ROSTER_LINKS_CTE,
     **SITE_SUMMARY_CTE,
-    "recent": """SELECT machine_id, list(site ORDER BY seq) AS sites, arg_max(site, seq) AS latest
-  FROM (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY seq DESC) AS rn
-        FROM site_timeline) WHERE rn <= 5 GROUP BY machine_id""",
+    "last5": """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY machine_id ORDER BY seq DESC)
+  AS rn FROM site_timeline) WHERE rn <= 5""",
+    "recent": """SELECT machine_id, count(DISTINCT site) AS n_sites, arg_max(site, seq) AS latest,
+  string_agg(substr(site, 1, 20), ' -> ' ORDER BY first_seq) FILTER (WHERE seq = first_seq) AS seen
+  FROM (SELECT *, min(seq) OVER (PARTITION BY machine_id, site) AS first_seq FROM last5)
+  GROUP BY machine_id""",
     "last_src": """SELECT machine_id, arg_max(site, seq) FILTER (WHERE source = 'report') AS rep,
   arg_max(site, seq) FILTER (WHERE source = 'refuel') AS rec FROM site_timeline GROUP BY machine_id""",
     "flags": """SELECT r.machine_id,
-  CASE WHEN len(list_distinct(r.sites)) > 1 THEN 1
+  CASE WHEN r.n_sites > 1 THEN 1
        WHEN r.latest <> s.top_site THEN 2
        WHEN l.rep IS NOT NULL AND l.rec IS NOT NULL AND NOT contains(lower(l.rep), lower(l.rec))
-            AND NOT contains(lower(l.rec), lower(l.rep)) THEN 3 END AS rule
+            AND NOT contains(lower(l.rec), lower(l.rep)) THEN 3 END AS rule,
+  CASE WHEN r.n_sites > 1 THEN 'Site change: ' || r.seen
+       WHEN r.latest <> s.top_site THEN 'Current ' || chr(39) || substr(r.latest, 1, 22) || chr(39)
+            || ' differs from usual ' || chr(39) || substr(s.top_site, 1, 22) || chr(39)
+       ELSE 'Report site ' || chr(39) || substr(l.rep, 1, 22) || chr(39) || ' differs from refuel site '
+            || chr(39) || substr(l.rec, 1, 22) || chr(39) END AS reason
   FROM recent r JOIN last_src l USING (machine_id) JOIN site_summary s USING (machine_id)""",
     "site_changes": """SELECT k.code, k.machine_id,
   CAST(CASE WHEN k.machine_id IS NOT NULL AND NOT coalesce(k.family IN ('Camioneta', 'Camión Aljibe',
     'Camión Ganadero', 'Camión Mixer', 'Camión Plano', 'Camión Pluma', 'Camión Plano/Pluma',
     'Camión Slurry', 'Tracto Camión', 'Camión Imprimad', 'Generador'), false) THEN f.rule END AS INTEGER)
-    AS site_change_rule
+    AS site_change_rule, f.reason AS f_reason
   FROM roster_links k LEFT JOIN flags f ON k.machine_id = f.machine_id""",
 }
 SITE_CHANGES_SQL = q.with_ctes(
     SITE_CHANGES_CTE,
-    "SELECT code, machine_id, site_change_rule IS NOT NULL AS flag, site_change_rule FROM site_changes",
+    """SELECT code, machine_id, site_change_rule IS NOT NULL AS flag, site_change_rule,
+  CASE WHEN site_change_rule IS NOT NULL THEN f_reason END AS reason FROM site_changes""",
 )
