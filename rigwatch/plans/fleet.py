@@ -46,6 +46,16 @@ class Fleet:
         self.params = params
         self._start, self._end, self._today = start, end, today
 
+    def use_cleaned(
+        self, clean_reports: DataFrame | None = None, clean_refuels: DataFrame | None = None
+    ) -> "Fleet":
+        """Use already landed cleaned tables instead of cleaning the raw exports again."""
+        if clean_reports is not None:
+            self.__dict__["clean_reports"] = clean_reports
+        if clean_refuels is not None:
+            self.__dict__["clean_refuels"] = clean_refuels
+        return self
+
     @classmethod
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", **kwargs) -> "Fleet":
         return cls(load_tables(spark, root, fmt), **kwargs)

@@ -9,6 +9,9 @@ not set already, so a cluster's own choices win.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -32,3 +35,18 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job that must land tables.
+
+    It lives under the checkpoint folder the cluster names; a local session
+    without one gets a scratch checkpoint folder, as tests do.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rigwatch-"))
+        base = spark.sparkContext.getCheckpointDir()
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
