@@ -207,9 +207,9 @@ FLEET_STATUS_COUNTS_SQL = q.with_ctes(
 )
 
 
-def machine_profile(board: DataFrame, history_reports: DataFrame, refuels: DataFrame) -> DataFrame:
+def machine_profile(board: DataFrame, report_days: DataFrame, refuels: DataFrame) -> DataFrame:
     """Board row plus last report time (history) and latest refuel date (cleaned refuels)."""
-    last_rep = history_reports.groupBy("machine_id").agg(F.max("started_at").alias("last_report_at"))
+    last_rep = report_days.groupBy("machine_id").agg(F.max("last_started_at").alias("last_report_at"))
     last_ref = refuels.groupBy("machine_id").agg(F.max("refuel_date").alias("last_refuel_date"))
     df = board.join(last_rep, "machine_id", "left").join(last_ref, "machine_id", "left")
     return df.select(

@@ -92,6 +92,29 @@ FROM work_reports WHERE started_at IS NOT NULL AND machine_id IS NOT NULL
 """
 HISTORY_REPORTS_CTE = {"history_reports": HISTORY_REPORTS_SQL}
 
+
+def report_days(history: DataFrame) -> DataFrame:
+    """History reports reduced to one row per machine and work date.
+
+    Every history rule except the site timeline needs only day-level facts, so
+    they all read this rollup instead of the raw rows: report rows and hours,
+    the latest start time, and the latest (start, src_order, value) of the
+    operator and of the site text among rows where each is set.
+    """
+
+    def last_of(c: str) -> F.Column:
+        item = F.struct("started_at", "src_order", F.col(c).alias("v"))
+        return F.max(F.when(F.col(c).isNotNull(), item))
+
+    return history.groupBy("machine_id", "work_date").agg(
+        F.count(F.lit(1)).alias("report_rows"),
+        F.sum("hours").alias("hours"),
+        F.max("started_at").alias("last_started_at"),
+        last_of("operator").alias("last_operator"),
+        last_of("site_text").alias("last_site"),
+    )
+
+
 # ---------------------------------------------------------------- refuels
 
 
@@ -137,6 +160,22 @@ FROM fuel_refuels WHERE machine_id IS NOT NULL
 """
 HISTORY_REFUELS_CTE = {"history_refuels": HISTORY_REFUELS_SQL}
 
+
+def refuel_days(history: DataFrame) -> DataFrame:
+    """Dated history refuels reduced to one row per machine and refuel day.
+
+    ``litres_at_midnight`` sums the refuels stamped exactly at 00:00, which a
+    window ending at a midnight still includes.
+    """
+    dated = history.filter(F.col("refuel_day").isNotNull())
+    at_midnight = F.col("refuel_date") == F.col("refuel_day").cast("timestamp_ntz")
+    return dated.groupBy("machine_id", "refuel_day").agg(
+        F.sum("litres").alias("litres"),
+        F.sum(F.when(at_midnight, F.col("litres"))).alias("litres_at_midnight"),
+        F.max("refuel_date").alias("last_refuel_date"),
+    )
+
+
 # ---------------------------------------------------------------- catalog
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigwatch.functions import strip
-from rigwatch.functions.dates import as_date_lit, midnight
+from rigwatch.functions.dates import as_date_lit
 from rigwatch.operators import sqltext as q
 from rigwatch.operators.cleaning import BOUNDS_CTE, HISTORY_REFUELS_CTE, HISTORY_REPORTS_CTE
 from rigwatch.operators.ordering import ordered_positions
@@ -30,7 +30,7 @@ LEVEL_FOLLOW_UP = "follow_up"
 
 def report_control(
     scope: DataFrame,
-    history_reports: DataFrame,
+    report_days: DataFrame,
     today: dt.date,
     params: FleetParams = DEFAULT_PARAMS,
 ) -> DataFrame:
@@ -39,7 +39,7 @@ def report_control(
     days_since is ``today - last work date`` (999 when never reported); rows
     with fewer than one day are dropped. Critical from ``critical_days`` on.
     """
-    last = history_reports.groupBy("machine_id").agg(F.max("work_date").alias("last_report_date"))
+    last = report_days.groupBy("machine_id").agg(F.max("work_date").alias("last_report_date"))
     df = scope.join(last, "machine_id", "left")
     days = F.coalesce(
         F.datediff(as_date_lit(today), F.col("last_report_date")), F.lit(NEVER_REPORTED_DAYS)
@@ -86,37 +86,36 @@ REPORT_CONTROL_SQL = q.with_ctes(REPORT_CONTROL_CTE, "SELECT * FROM report_contr
 
 def unreported_refuel_pairs(
     scope: DataFrame,
-    history_reports: DataFrame,
-    history_refuels: DataFrame,
+    report_days: DataFrame,
+    refuel_days: DataFrame,
     start: dt.date,
     end: dt.date,
 ) -> DataFrame:
     """Consecutive fuel days (d1, d2) of a machine with no report day in (d1, d2].
 
-    Fuel days run from ``start`` 00:00 through ``end + 1 day`` 00:00 and need
-    positive summed litres; report days run through ``end + 1 day``. Both are
-    unioned per machine and one window pass carries the latest report day and
-    the previous fuel day, which answers the interval anti-join without a join.
+    Fuel days run from ``start`` 00:00 through ``end + 1 day`` 00:00 (so on the
+    day after the period only refuels stamped at midnight count) and need
+    positive summed litres; report days run through ``end + 1 day``. Both come
+    from the machine-day rollups and are unioned per machine; one window pass
+    carries the latest report day and the previous fuel day, which answers the
+    interval anti-join without a join.
     """
     machines = scope.filter(F.col("machine_id").isNotNull()).select("machine_id").distinct()
-    lo, hi = midnight(start), midnight(end + dt.timedelta(days=1))
+    first, after = as_date_lit(start), as_date_lit(end + dt.timedelta(days=1))
+    day_litres = (
+        F.when(F.col("refuel_day").between(first, as_date_lit(end)), F.col("litres"))
+        .when(F.col("refuel_day") == after, F.col("litres_at_midnight"))
+    )
     fuel = (
-        history_refuels.join(machines, "machine_id", "left_semi")
-        .filter(F.col("refuel_date").isNotNull() & F.col("refuel_date").between(lo, hi))
-        .groupBy("machine_id", F.col("refuel_day").alias("day"))
-        .agg(F.sum("litres").alias("litres"))
+        refuel_days.join(machines, "machine_id", "left_semi")
+        .select("machine_id", F.col("refuel_day").alias("day"), day_litres.alias("litres"))
         .filter(F.col("litres") > 0)
         .withColumn("_fuel", F.lit(1))
     )
     worked = (
-        history_reports.join(machines, "machine_id", "left_semi")
-        .filter(
-            F.col("work_date").between(
-                as_date_lit(start), as_date_lit(end + dt.timedelta(days=1))
-            )
-        )
+        report_days.join(machines, "machine_id", "left_semi")
+        .filter(F.col("work_date").between(first, after))
         .select("machine_id", F.col("work_date").alias("day"))
-        .distinct()
         .withColumns({"litres": F.lit(None).cast("double"), "_fuel": F.lit(0)})
     )
     days = fuel.unionByName(worked)
@@ -198,21 +197,17 @@ REFUEL_GAP_SUMMARY_SQL = q.with_ctes(REFUEL_GAP_SUMMARY_CTE, "SELECT * FROM refu
 # ---------------------------------------------------------------- ledger
 
 
-def daily_ledger(
-    scope: DataFrame, history_reports: DataFrame, history_refuels: DataFrame
-) -> DataFrame:
+def daily_ledger(scope: DataFrame, report_days: DataFrame, refuel_days: DataFrame) -> DataFrame:
     """Per in-scope machine and day with any event: reports, hours, litres, reported 0/1."""
     machines = scope.filter(F.col("machine_id").isNotNull()).select("machine_id").distinct()
-    worked = (
-        history_reports.join(machines, "machine_id", "left_semi")
-        .groupBy("machine_id", F.col("work_date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("report_count"), F.sum("hours").alias("_hours"))
+    worked = report_days.join(machines, "machine_id", "left_semi").select(
+        "machine_id",
+        F.col("work_date").alias("day"),
+        F.col("report_rows").alias("report_count"),
+        F.col("hours").alias("_hours"),
     )
-    fuel = (
-        history_refuels.join(machines, "machine_id", "left_semi")
-        .filter(F.col("refuel_day").isNotNull())
-        .groupBy("machine_id", F.col("refuel_day").alias("day"))
-        .agg(F.sum("litres").alias("_litres"))
+    fuel = refuel_days.join(machines, "machine_id", "left_semi").select(
+        "machine_id", F.col("refuel_day").alias("day"), F.col("litres").alias("_litres")
     )
     df = worked.join(fuel, ["machine_id", "day"], "full")
     return df.select(
@@ -341,16 +336,14 @@ FROM report_control c JOIN refuel_gap_summary g ON c.machine_id = g.machine_id""
 )
 
 
-def control_counts(
-    control: DataFrame, pairs: DataFrame, history_reports: DataFrame
-) -> DataFrame:
+def control_counts(control: DataFrame, pairs: DataFrame, report_days: DataFrame) -> DataFrame:
     """One row: critical and follow-up machines, machines with pairs, latest report date."""
     levels = control.agg(
         F.count_if(F.col("level") == LEVEL_CRITICAL).alias("critical"),
         F.count_if(F.col("level") == LEVEL_FOLLOW_UP).alias("follow_up"),
     )
     with_pairs = pairs.agg(F.count_distinct("machine_id").alias("machines_with_pairs"))
-    latest = history_reports.agg(F.max("work_date").alias("latest_report_date"))
+    latest = report_days.agg(F.max("work_date").alias("latest_report_date"))
     return levels.crossJoin(with_pairs).crossJoin(latest)  # one-row sides
 
 

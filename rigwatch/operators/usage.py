@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.functions import round_exact, round_even
-from rigwatch.functions.dates import floor_days_between, midnight
+from rigwatch.functions.dates import as_date_lit, floor_days_between, midnight
 from rigwatch.operators import sqltext as q
 from rigwatch.operators.cleaning import BOUNDS_CTE, HISTORY_REFUELS_CTE, HISTORY_REPORTS_CTE
 from rigwatch.operators.metrics import PERIOD_HOURS_CTE, PERIOD_LITRES_CTE
@@ -25,22 +25,16 @@ STATUS_ACTIVE = "active"
 # ---------------------------------------------------------------- last state
 
 
-def last_known_state(history_reports: DataFrame) -> DataFrame:
+def last_known_state(days: DataFrame) -> DataFrame:
     """Per machine: latest report time, last non-null operator and last non-null site.
 
-    "Last" follows (started_at, src_order). Each value is the maximum of a
-    (started_at, src_order, value) struct over the rows where the value is set,
-    which combines map-side like any other maximum.
+    "Last" follows (started_at, src_order); the operator and the site may come
+    from different rows. Reads the machine-day rollup (``report_days``).
     """
-
-    def last_of(c: str) -> F.Column:
-        item = F.when(F.col(c).isNotNull(), F.struct("started_at", "src_order", F.col(c).alias("v")))
-        return F.max(item)["v"]
-
-    return history_reports.groupBy("machine_id").agg(
-        F.max("started_at").alias("last_report_at"),
-        last_of("operator").alias("last_operator"),
-        last_of("site_text").alias("last_site"),
+    return days.groupBy("machine_id").agg(
+        F.max("last_started_at").alias("last_report_at"),
+        F.max("last_operator")["v"].alias("last_operator"),
+        F.max("last_site")["v"].alias("last_site"),
     )
 
 
@@ -76,20 +70,18 @@ DAYS_SINCE_REPORT_SQL = q.with_ctes(DAYS_SINCE_REPORT_CTE, "SELECT * FROM days_s
 
 
 def utilization_profile(
-    history_reports: DataFrame, end: dt.date, params: FleetParams = DEFAULT_PARAMS
+    days: DataFrame, end: dt.date, params: FleetParams = DEFAULT_PARAMS
 ) -> DataFrame:
     """Mean and spread of positive daily hours since ``end - days`` (no upper bound).
 
-    Reports are first summed per machine and day, so the per-machine statistics
-    see at most one row per calendar day.
+    Reads the machine-day rollup, so the per-machine statistics see at most one
+    row per calendar day. A start at or after 00:00 of the cut day is a work
+    date on or after it.
     """
-    cut = midnight(end - dt.timedelta(days=params.utilization_days))
-    daily = (
-        history_reports.filter(F.col("started_at") >= cut)
-        .groupBy("machine_id", "work_date")
-        .agg(F.sum("hours").alias("_h"))
-        .filter(F.col("_h") > 0)
-    )
+    cut = as_date_lit(end - dt.timedelta(days=params.utilization_days))
+    daily = days.filter(F.col("work_date") >= cut).select(
+        "machine_id", F.col("hours").alias("_h")
+    ).filter(F.col("_h") > 0)
     stats = daily.groupBy("machine_id").agg(
         F.avg("_h").alias("_mean"),
         F.stddev_samp("_h").alias("_std"),
@@ -143,15 +135,15 @@ UTILIZATION_PROFILE_SQL = q.with_ctes(UTILIZATION_PROFILE_CTE, "SELECT * FROM ut
 
 
 def recently_active(
-    history_reports: DataFrame,
-    history_refuels: DataFrame,
+    report_days: DataFrame,
+    refuel_days: DataFrame,
     end: dt.date,
     params: FleetParams = DEFAULT_PARAMS,
 ) -> DataFrame:
     """Machines with a report or a dated refuel at or after 00:00 of ``end - days``."""
-    cut = midnight(end - dt.timedelta(days=params.recent_activity_days))
-    rep = history_reports.filter(F.col("started_at") >= cut).select("machine_id")
-    ref = history_refuels.filter(F.col("refuel_date") >= cut).select("machine_id")
+    cut = as_date_lit(end - dt.timedelta(days=params.recent_activity_days))
+    rep = report_days.filter(F.col("work_date") >= cut).select("machine_id")
+    ref = refuel_days.filter(F.col("refuel_day") >= cut).select("machine_id")
     return rep.union(ref).filter(F.col("machine_id").isNotNull()).distinct()
 
 

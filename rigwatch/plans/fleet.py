@@ -56,6 +56,35 @@ class Fleet:
             self.__dict__["clean_refuels"] = clean_refuels
         return self
 
+    STAGED = ("clean_reports", "clean_refuels", "report_days", "refuel_days", "site_timeline")
+    # Below this many bytes of raw reports and refuels, recomputing a shared
+    # intermediate in each branch is cheaper than landing it.
+    STAGE_MIN_BYTES = 256 * 1024 * 1024
+
+    def stage(
+        self, folder: str, names: tuple[str, ...] = STAGED, min_bytes: int | None = None
+    ) -> "Fleet":
+        """Land shared intermediates once and read them back from ``folder``.
+
+        Results such as the fleet board draw on the cleaned facts, the
+        machine-day rollups and the site timeline from many branches of one
+        plan; without landing, each branch rescans and re-deduplicates the raw
+        exports, and exchange reuse does not help because column pruning makes
+        the branches differ. Landing also cuts the lineage, so a lost executor
+        recomputes from these files. It pays once the raw facts are large, so
+        inputs under ``min_bytes`` (file sizes, no scan) are left as they are.
+        Call it before asking for any result.
+        """
+        limit = self.STAGE_MIN_BYTES if min_bytes is None else min_bytes
+        if limit > 0 and self.tables.input_bytes() < limit:
+            return self
+        spark = self.tables.work_reports.sparkSession
+        for name in names:
+            path = f"{folder.rstrip('/')}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            self.__dict__[name] = spark.read.parquet(path)
+        return self
+
     @classmethod
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet", **kwargs) -> "Fleet":
         return cls(load_tables(spark, root, fmt), **kwargs)
@@ -103,6 +132,14 @@ class Fleet:
     def history_refuels(self) -> DataFrame:
         return cl.history_refuels(self.tables.fuel_refuels)
 
+    @cached_property
+    def report_days(self) -> DataFrame:
+        return cl.report_days(self.history_reports)
+
+    @cached_property
+    def refuel_days(self) -> DataFrame:
+        return cl.refuel_days(self.history_refuels)
+
     @cached_property
     def period_reports(self) -> DataFrame:
         return cl.period_reports(self.clean_reports, self.start, self.end)
@@ -248,12 +285,12 @@ class Fleet:
 
     @cached_property
     def report_control(self) -> DataFrame:
-        return ct.report_control(self.reporting_scope, self.history_reports, self.today, self.params)
+        return ct.report_control(self.reporting_scope, self.report_days, self.today, self.params)
 
     @cached_property
     def unreported_refuel_pairs(self) -> DataFrame:
         return ct.unreported_refuel_pairs(
-            self.reporting_scope, self.history_reports, self.history_refuels, self.start, self.end
+            self.reporting_scope, self.report_days, self.refuel_days, self.start, self.end
         )
 
     @cached_property
@@ -262,7 +299,7 @@ class Fleet:
 
     @cached_property
     def daily_ledger(self) -> DataFrame:
-        return ct.daily_ledger(self.reporting_scope, self.history_reports, self.history_refuels)
+        return ct.daily_ledger(self.reporting_scope, self.report_days, self.refuel_days)
 
     @cached_property
     def recent_ledger(self) -> DataFrame:
@@ -274,7 +311,7 @@ class Fleet:
 
     @cached_property
     def control_counts(self) -> DataFrame:
-        return ct.control_counts(self.report_control, self.unreported_refuel_pairs, self.history_reports)
+        return ct.control_counts(self.report_control, self.unreported_refuel_pairs, self.report_days)
 
     @cached_property
     def filter_report_control(self) -> DataFrame:
@@ -284,7 +321,7 @@ class Fleet:
 
     @cached_property
     def last_known_state(self) -> DataFrame:
-        return us.last_known_state(self.history_reports)
+        return us.last_known_state(self.report_days)
 
     @cached_property
     def days_since_report(self) -> DataFrame:
@@ -292,11 +329,11 @@ class Fleet:
 
     @cached_property
     def utilization_profile(self) -> DataFrame:
-        return us.utilization_profile(self.history_reports, self.end, self.params)
+        return us.utilization_profile(self.report_days, self.end, self.params)
 
     @cached_property
     def recently_active(self) -> DataFrame:
-        return us.recently_active(self.history_reports, self.history_refuels, self.end, self.params)
+        return us.recently_active(self.report_days, self.refuel_days, self.end, self.params)
 
     @cached_property
     def fleet_period_usage(self) -> DataFrame:
@@ -345,7 +382,7 @@ class Fleet:
 
     @cached_property
     def machine_profile(self) -> DataFrame:
-        return bd.machine_profile(self.fleet_board, self.history_reports, self.clean_refuels)
+        return bd.machine_profile(self.fleet_board, self.report_days, self.clean_refuels)
 
     @cached_property
     def machine_history(self) -> DataFrame:

@@ -182,12 +182,13 @@ def control_run(
     the daily ledger, control alerts and control counts."""
     out = _out(spark, out, "control_run")
     fleet = Fleet(load_tables(spark, root), start=start, end=end, today=today)
+    fleet.stage(os.path.join(out, "staging"))
     control = _land(spark, fleet.report_control, os.path.join(out, "report_control"))
     pairs = _land(spark, fleet.unreported_refuel_pairs, os.path.join(out, "unreported_refuel_pairs"))
     _write(fleet.daily_ledger, os.path.join(out, "daily_ledger"))
     gaps = ct.refuel_gap_summary(pairs)
     _write(ct.control_alerts(control, gaps), os.path.join(out, "control_alerts"))
-    _write(ct.control_counts(control, pairs, fleet.history_reports), os.path.join(out, "control_counts"))
+    _write(ct.control_counts(control, pairs, fleet.report_days), os.path.join(out, "control_counts"))
     return control
 
 
@@ -204,6 +205,7 @@ def executive_refresh(
     """The executive row for a period; also publishes its trend and day-over-day tables."""
     out = _out(spark, out, "executive_refresh")
     fleet = Fleet(load_tables(spark, root), start=start, end=end)
+    fleet.stage(os.path.join(out, "staging"))
     _write(fleet.trend_stats, os.path.join(out, "trend_stats"))
     _write(fleet.day_over_day, os.path.join(out, "day_over_day"))
     row = (

@@ -11,12 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rigwatch.plans.fleet import Fleet
+from rigwatch.session import work_dir
 
 
 def _fleet(spark: SparkSession, root: str) -> Fleet:
     return Fleet.load(spark, root)
 
 
+FACTS = ("clean_reports", "clean_refuels")
+ROLLUPS = ("report_days", "refuel_days")
+
+
+def _staged(spark: SparkSession, root: str, name: str, names: tuple[str, ...] = Fleet.STAGED) -> Fleet:
+    """A Fleet whose shared intermediates ``names`` are landed once when the
+    input is large, for results that read them from many branches."""
+    return Fleet.load(spark, root).stage(work_dir(spark, name), names)
+
+
 def _cols(df: DataFrame, *cols: str) -> DataFrame:
     return df.select(*cols)
 
@@ -184,7 +195,7 @@ def site_stays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).site_changes
+    return _staged(spark, root, "site_changes", ("site_timeline",)).site_changes
 
 
 # ---------------------------------------------------------------- control
@@ -211,11 +222,11 @@ def recent_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def control_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).control_alerts
+    return _staged(spark, root, "control_alerts", ROLLUPS).control_alerts
 
 
 def control_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).control_counts
+    return _staged(spark, root, "control_counts", ROLLUPS).control_counts
 
 
 def filter_report_control(spark: SparkSession, root: str) -> DataFrame:
@@ -257,23 +268,23 @@ def inactive_machines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def machine_indicators(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).machine_indicators
+    return _staged(spark, root, "machine_indicators").machine_indicators
 
 
 def fleet_board(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).fleet_board
+    return _staged(spark, root, "fleet_board").fleet_board
 
 
 def filter_fleet_board(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).filter_fleet_board
+    return _staged(spark, root, "filter_fleet_board").filter_fleet_board
 
 
 def fleet_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).fleet_status_counts
+    return _staged(spark, root, "fleet_status_counts").fleet_status_counts
 
 
 def machine_profile(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).machine_profile
+    return _staged(spark, root, "machine_profile").machine_profile
 
 
 def machine_history(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +292,7 @@ def machine_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).facet_values
+    return _staged(spark, root, "facet_values", FACTS).facet_values
 
 
 # ---------------------------------------------------------------- executive
@@ -300,11 +311,11 @@ def reporting_compliance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).period_kpis
+    return _staged(spark, root, "period_kpis", FACTS).period_kpis
 
 
 def executive_assessment(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).executive_assessment
+    return _staged(spark, root, "executive_assessment", FACTS).executive_assessment
 
 
 def operator_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -340,8 +351,8 @@ def attention_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_digest(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).daily_digest
+    return _staged(spark, root, "daily_digest", FACTS).daily_digest
 
 
 def machine_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).machine_scorecard
+    return _staged(spark, root, "machine_scorecard", (*FACTS, "report_days")).machine_scorecard

@@ -26,6 +26,22 @@ class FleetTables:
     machine_catalog: DataFrame
     work_sites: DataFrame
     fleet_roster: DataFrame
+    paths: tuple[str, ...] = ()
+
+    def input_bytes(self, names: tuple[str, ...] = ("work_reports", "fuel_refuels")) -> int:
+        """Bytes on storage of the named input tables (file-system metadata only)."""
+        spark = self.work_reports.sparkSession
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        total = 0
+        for path in self.paths:
+            if os.path.basename(path.rstrip("/")).split(".")[0] not in names:
+                continue
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            fs = p.getFileSystem(conf)
+            if fs.exists(p):
+                total += int(fs.getContentSummary(p).getLength())
+        return total
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {
@@ -86,4 +102,6 @@ def read_table(
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> FleetTables:
     """Read the five fleet tables under ``root`` (``<root>/<table>.<fmt>``)."""
-    return FleetTables(**{name: read_table(spark, root, name, fmt) for name in TABLES})
+    tables = {name: read_table(spark, root, name, fmt) for name in TABLES}
+    paths = tuple(_table_path(root, name, fmt) for name in TABLES)
+    return FleetTables(**tables, paths=paths)

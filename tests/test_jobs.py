@@ -99,3 +99,22 @@ def test_keyed_merge_ignores_an_uncommitted_attempt(spark, odd, con):
     assert table.version() == version
     jobs.merge_refuels(table, raw.filter(F.col("src_order") % 2 == 1))
     assert_same_rows(table.read(), con, cl.CLEAN_REFUELS_SQL)
+
+
+def test_staged_intermediates_give_the_same_results(spark, odd, con):
+    from rigwatch.plans.fleet import Fleet
+    from rigwatch.plans.reference_sql import REFERENCE_SQL
+
+    fleet = Fleet.load(spark, odd).stage(scratch(), min_bytes=0)
+    assert "report_days" in fleet.__dict__
+    for name in ("fleet_board", "machine_scorecard", "control_counts", "daily_digest", "site_changes"):
+        assert_same_rows(getattr(fleet, name), con, REFERENCE_SQL[name])
+
+
+def test_small_inputs_are_not_staged(spark, odd):
+    from rigwatch.plans.fleet import Fleet
+
+    fleet = Fleet.load(spark, odd)
+    assert 0 < fleet.tables.input_bytes() < Fleet.STAGE_MIN_BYTES
+    fleet.stage(scratch())
+    assert "clean_reports" not in fleet.__dict__

@@ -36,7 +36,10 @@ def test_job_matches_reference_sql(spark, folder, con, name):
 
 
 def test_every_job_has_a_statement_or_a_bound_check():
-    jobs = {n for n in dir(queries) if not n.startswith("_") and callable(getattr(queries, n))}
-    jobs -= {"DataFrame", "SparkSession", "Fleet", "annotations"}
+    jobs = {
+        n
+        for n in dir(queries)
+        if not n.startswith("_") and getattr(getattr(queries, n), "__module__", None) == queries.__name__
+    }
     approximate = {"approx_daily_activity", "approx_litres_quantiles"}
     assert jobs - approximate == set(REFERENCE_SQL)

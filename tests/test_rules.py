@@ -181,6 +181,14 @@ def test_unusual_refuel_needs_more_than_two_and_strictly_above(spark):
 # ---------------------------------------------------------------- report control
 
 
+def _days(raw):
+    return cl.report_days(cl.history_reports(raw))
+
+
+def _fuel_days(raw):
+    return cl.refuel_days(cl.history_refuels(raw))
+
+
 def _scope(spark, n):
     cat = machines(spark, [{"machine_id": f"m{i}", "raw_code": f"CT-{i:02d}"} for i in range(n)])
     roster = table(spark, FLEET_ROSTER, [
@@ -195,7 +203,7 @@ def test_report_control_levels_and_never_reported(spark):
     raw = reports(spark, [
         {"report_id": str(i), "machine_id": f"m{i}", "started_at": ts(20 - ago)} for i, ago in enumerate((0, 1, 4, 5))
     ])
-    control = ct.report_control(_scope(spark, 5), cl.history_reports(raw), today).collect()
+    control = ct.report_control(_scope(spark, 5), cl.report_days(cl.history_reports(raw)), today).collect()
     got = {r.machine_id: (r.days_since, r.level, r.never_reported) for r in control}
     assert got == {
         "m1": (1, "follow_up", False),
@@ -210,7 +218,7 @@ def test_refuel_pairs_without_reports_in_between(spark):
     fuel = refuels(spark, [{"refuel_id": str(d), "machine_id": "m0", "refuel_date": ts(d, 0), "litres": 10.0}
                            for d in (1, 3, 5, 8)])
     work = reports(spark, [{"report_id": str(d), "machine_id": "m0", "started_at": ts(d)} for d in (1, 5)])
-    pairs = ct.unreported_refuel_pairs(_scope(spark, 1), cl.history_reports(work), cl.history_refuels(fuel),
+    pairs = ct.unreported_refuel_pairs(_scope(spark, 1), _days(work), _fuel_days(fuel),
                                        dt.date(2025, 3, 1), dt.date(2025, 3, 10)).collect()
     assert sorted((r.day_1.day, r.day_2.day) for r in pairs) == [(1, 3), (5, 8)]
 
@@ -221,14 +229,14 @@ def test_refuel_pairs_reach_midnight_after_the_period(spark, minute, pairs):
         {"refuel_id": "a", "machine_id": "m0", "refuel_date": ts(8, 0), "litres": 10.0},
         {"refuel_id": "b", "machine_id": "m0", "refuel_date": ts(9, 0, minute), "litres": 10.0},
     ])
-    got = ct.unreported_refuel_pairs(_scope(spark, 1), cl.history_reports(reports(spark, [])),
-                                     cl.history_refuels(fuel), dt.date(2025, 3, 1), dt.date(2025, 3, 8)).count()
+    got = ct.unreported_refuel_pairs(_scope(spark, 1), _days(reports(spark, [])),
+                                     _fuel_days(fuel), dt.date(2025, 3, 1), dt.date(2025, 3, 8)).count()
     assert got == pairs
 
 
 def test_ledger_fuel_only_day(spark):
     fuel = refuels(spark, [{"refuel_id": "a", "machine_id": "m0", "refuel_date": ts(4, 0), "litres": 12.0}])
-    row = ct.daily_ledger(_scope(spark, 1), cl.history_reports(reports(spark, [])), cl.history_refuels(fuel)).first()
+    row = ct.daily_ledger(_scope(spark, 1), _days(reports(spark, [])), _fuel_days(fuel)).first()
     assert (row.reported, row.hours, row.report_count, row.litres) == (0, 0.0, None, 12.0)
 
 
@@ -240,7 +248,7 @@ def test_last_known_values_may_come_from_different_rows(spark):
         {"report_id": "a", "machine_id": "m", "operator": "op1", "site_text": "A", "started_at": ts(2)},
         {"report_id": "b", "machine_id": "m", "operator": None, "site_text": "B", "started_at": ts(3)},
     ])
-    row = us.last_known_state(cl.history_reports(raw)).first()
+    row = us.last_known_state(cl.report_days(cl.history_reports(raw))).first()
     assert (row.last_operator, row.last_site) == ("op1", "B")
 
 
@@ -256,13 +264,13 @@ def test_utilization_profile_labels(spark, hours, expected):
     raw = reports(spark, [
         {"report_id": str(i), "machine_id": "m", "started_at": ts(10 + i), "hours": float(h)} for i, h in enumerate(hours)
     ])
-    r = us.utilization_profile(cl.history_reports(raw), dt.date(2025, 3, 20)).first()
+    r = us.utilization_profile(cl.report_days(cl.history_reports(raw)), dt.date(2025, 3, 20)).first()
     assert (r.mean_hours, r.std_hours, r.days, r.usage_class, r.variation, r.verdict) == expected
 
 
 def test_days_since_report_rounds_down(spark):
     raw = reports(spark, [{"report_id": "a", "machine_id": "m", "started_at": ts(8, 8)}])
-    state = us.last_known_state(cl.history_reports(raw))
+    state = us.last_known_state(cl.report_days(cl.history_reports(raw)))
     assert us.days_since_report(state, dt.date(2025, 3, 8)).first().days_since_report == -1
 
 
