@@ -98,7 +98,8 @@ def site_timeline(history_reports: DataFrame, refuel_site_rows: DataFrame) -> Da
         F.when(F.col("source") == SOURCE_REPORT, 0).otherwise(1).asc(),
         F.col("src_order").asc(),
     ]
-    seq = sequence_by_bucket(events, ["machine_id"], F.to_date("event_time"), order, "seq")
+    # Hour buckets keep even the pooled machine's busiest day spread over tasks.
+    seq = sequence_by_bucket(events, ["machine_id"], F.date_trunc("hour", "event_time"), order, "seq")
     return seq.select("machine_id", "seq", "event_time", "site", "source", "src_order")
 
 

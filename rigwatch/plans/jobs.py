@@ -26,6 +26,7 @@ from rigwatch.plans.fleet import Fleet
 from rigwatch.session import work_dir
 from rigwatch.sources import load_tables, read_table
 from rigwatch.sources.keyed_table import KeyedTable
+from rigwatch.sources.sinks import write_table
 from rigwatch.sources.schemas import FUEL_REFUELS, TABLES, WORK_REPORTS
 
 
@@ -34,10 +35,7 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
 
 
 def _write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    writer = df.write.mode("overwrite").format(fmt)
-    if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(path)
+    write_table(df, path, fmt)
 
 
 def _land(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
