@@ -104,11 +104,18 @@ class KeyedTable:
         v = self._versions()
         return v[-1] if v else 0
 
-    def _manifest(self, version: int) -> dict[str, str]:
+    def _manifest_doc(self, version: int) -> dict:
         if version == 0:
-            return {}
+            return {"buckets": {}, "meta": {}}
         text = self._fs.read_text(self._fs.path("_manifest", f"{version:012d}.json"))
-        return json.loads(text)["buckets"]
+        return json.loads(text)
+
+    def _manifest(self, version: int) -> dict[str, str]:
+        return self._manifest_doc(version)["buckets"]
+
+    def meta(self) -> dict:
+        """What the last committed merge recorded about itself (for example a batch ID)."""
+        return self._manifest_doc(self.version()).get("meta", {})
 
     # ------------------------------------------------------------ reading
 
@@ -138,7 +145,21 @@ class KeyedTable:
         w = Window.partitionBy(self.key).orderBy(F.col(self.order).asc_nulls_last())
         return both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
-    def merge(self, batch: DataFrame) -> int:
+    def rows_for_keys(self, keys: DataFrame) -> DataFrame:
+        """Committed rows whose key occurs in ``keys`` (one column named like the key);
+        NULL matches NULL. Stored folders never change, so the result stays the
+        rows of the version read here even after later merges."""
+        stored = self.read()
+        return stored.join(keys, stored[self.key].eqNullSafe(keys[self.key]), "left_semi")
+
+    def preview(self, batch: DataFrame) -> DataFrame:
+        """The rows a merge of ``batch`` would leave for the batch's keys, without writing."""
+        batch = batch.select(*self.schema.fieldNames())
+        keys = batch.select(self.key).distinct()
+        both = self.rows_for_keys(keys).unionByName(batch).withColumn(BUCKET, F.lit(0))
+        return self._combine(both).drop(BUCKET)
+
+    def merge(self, batch: DataFrame, meta: dict | None = None) -> int:
         """Merge ``batch`` (already in the table's schema) and commit; returns the version.
 
         The set of touched buckets is collected to the driver; it holds at most
@@ -148,7 +169,7 @@ class KeyedTable:
         batch = batch.withColumn(BUCKET, self._bucket_of(F.col(self.key)))
         touched = {r[0] for r in batch.select(BUCKET).distinct().collect()}
         base = self.version()
-        if not touched:
+        if not touched and not meta:
             return base
         manifest = self._manifest(base)
         current = self._read_buckets(manifest, touched).withColumn(
@@ -170,7 +191,7 @@ class KeyedTable:
         new_manifest = {k: v for k, v in manifest.items() if int(k) not in touched}
         for bucket in written:
             new_manifest[str(bucket)] = folder
-        text = json.dumps({"version": base + 1, "buckets": new_manifest}, sort_keys=True)
+        text = json.dumps({"version": base + 1, "buckets": new_manifest, "meta": meta or {}}, sort_keys=True)
         if not self._fs.write_new(self._fs.path("_manifest", f"{base + 1:012d}.json"), text):
             raise RuntimeError(f"another writer committed version {base + 1} of {self.path} first")
         return base + 1

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rigwatch.operators import cleaning as cl
-from rigwatch.operators import metrics as mt
+from rigwatch.functions import round_even
 from rigwatch.params import ALERT_NO_REPORT, ALERT_UNUSUAL_FUEL, DEFAULT_PARAMS, FleetParams
 from rigwatch.plans.jobs import refuel_table, report_table
 from rigwatch.sources.keyed_table import KeyedTable
@@ -44,12 +44,6 @@ def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoin
     return writer.start()
 
 
-def _rows_for_keys(table: KeyedTable, keys: DataFrame) -> DataFrame:
-    """Stored rows whose key occurs in ``keys`` (a one-column DataFrame); NULL matches NULL."""
-    stored = table.read()
-    return stored.join(keys, stored[table.key].eqNullSafe(keys[table.key]), "left_semi")
-
-
 # ---------------------------------------------------------------- report sink
 
 
@@ -68,67 +62,108 @@ def live_report_sink(
 
 # ---------------------------------------------------------------- daily activity
 
-ACTIVITY_SCHEMA = T.StructType(
+_DAY_KEY = T.StructType([T.StructField("work_date", T.DateType()), T.StructField("value", T.StringType())])
+COUNT_SCHEMA = T.StructType(
     [
-        T.StructField("work_date", T.DateType()),
-        T.StructField("active_machines", T.LongType()),
-        T.StructField("active_operators", T.LongType()),
-        T.StructField("total_hours", T.DoubleType()),
-        T.StructField("report_count", T.LongType()),
-        T.StructField("_newest", T.LongType()),
+        T.StructField("k", _DAY_KEY),
+        T.StructField("reports", T.LongType()),
+        T.StructField("hours", T.DoubleType()),
+        T.StructField("_order", T.LongType()),
     ]
 )
 
 
-def activity_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Daily activity rows keyed by work date; the newest batch's row wins."""
-    return KeyedTable(spark, path, "work_date", ACTIVITY_SCHEMA, "_newest", buckets=16)
+class _CountTable(KeyedTable):
+    """Counts per key; a merge adds the batch's signed deltas to the stored counts."""
+
+    def _combine(self, both: DataFrame) -> DataFrame:
+        return both.groupBy("k", "_bucket").agg(
+            F.sum("reports").cast("long").alias("reports"),
+            F.sum("hours").alias("hours"),
+            F.lit(0).cast("long").alias("_order"),
+        )
+
+
+def count_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable:
+    return _CountTable(spark, path, "k", COUNT_SCHEMA, "_order", buckets)
+
+
+def _apply_once(table: KeyedTable, delta: DataFrame, batch_id: int) -> None:
+    """Merge ``delta`` unless this table already recorded ``batch_id`` (a replay)."""
+    if table.meta().get("batch", -1) < batch_id:
+        table.merge(delta, meta={"batch": batch_id})
+
+
+def _signed(rows: DataFrame, value: F.Column, sign: int) -> DataFrame:
+    return rows.select(
+        F.struct(F.col("work_date"), value.cast("string").alias("value")).alias("k"),
+        F.lit(sign).cast("long").alias("reports"),
+        (F.lit(float(sign)) * F.coalesce(F.col("hours"), F.lit(0.0))).alias("hours"),
+        F.lit(0).cast("long").alias("_order"),
+    )
 
 
 def live_daily_activity(
-    stream: DataFrame, reports_target: str, activity_target: str, checkpoint: str, drain: bool = True
+    stream: DataFrame, reports_target: str, counts_target: str, checkpoint: str, drain: bool = True
 ) -> StreamingQuery:
     """Keep daily activity exact as rows arrive, late rows and resubmissions included.
 
-    The days to recompute are those of the batch's cleaned rows and of the
-    stored rows the batch replaces. A day whose reports all moved elsewhere is
-    kept as a row with ``report_count`` 0, which ``read_activity`` leaves out.
+    Three count tables hold, per work date, the reports of each machine, of
+    each operator, and of the day as a whole (with its hours). A batch changes
+    them by what its winning rows add minus what the rows they replace took
+    away, so no batch rescans the report history, however late its rows are.
+    The count deltas are committed before the report merge and each count table
+    records the batch it applied, so a replayed batch neither skips nor
+    repeats them.
     """
     spark = stream.sparkSession
     reports = report_table(spark, reports_target)
-    activity = activity_table(spark, activity_target)
+    tables = {
+        part: count_table(spark, f"{counts_target.rstrip('/')}/{part}")
+        for part in ("machines", "operators", "days")
+    }
+    values = {"machines": F.col("machine_id"), "operators": F.col("operator"), "days": F.lit("")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = cl.clean_reports(batch)
-        ids = cleaned.select("report_id").distinct()
-        before = _rows_for_keys(reports, ids).select("work_date")
-        days = [r[0] for r in cleaned.select("work_date").union(before).distinct().collect()]
-        if not days:
-            return
+        before = reports.rows_for_keys(cleaned.select("report_id").distinct())
+        after = reports.preview(cleaned)
+        for part, table in tables.items():
+            delta = _signed(after, values[part], 1).unionByName(_signed(before, values[part], -1))
+            _apply_once(table, delta, batch_id)
         reports.merge(cleaned)
-        current = reports.read().filter(F.col("work_date").isin(days))
-        fresh = mt.daily_activity(current)
-        touched = spark.createDataFrame([(d,) for d in days], "work_date date")
-        rows = touched.join(fresh, "work_date", "left").select(
-            "work_date",
-            F.coalesce("active_machines", F.lit(0)).cast("long").alias("active_machines"),
-            F.coalesce("active_operators", F.lit(0)).cast("long").alias("active_operators"),
-            F.coalesce("total_hours", F.lit(0.0)).alias("total_hours"),
-            F.coalesce("report_count", F.lit(0)).cast("long").alias("report_count"),
-            F.lit(-int(batch_id) - 1).cast("long").alias("_newest"),
-        )
-        activity.merge(rows)
 
     return _run(stream, handle, checkpoint, drain)
 
 
-def read_activity(spark: SparkSession, activity_target: str) -> DataFrame:
-    """The current daily activity (days with at least one report)."""
-    return (
-        activity_table(spark, activity_target)
+def read_activity(spark: SparkSession, counts_target: str) -> DataFrame:
+    """Daily activity from the count tables: days with at least one report."""
+    base = counts_target.rstrip("/")
+
+    def distinct_per_day(part: str, name: str) -> DataFrame:
+        live = count_table(spark, f"{base}/{part}").read().filter(F.col("reports") > 0)
+        return live.groupBy(F.col("k.work_date").alias("work_date")).agg(F.count(F.lit(1)).alias(name))
+
+    days = (
+        count_table(spark, f"{base}/days")
         .read()
-        .filter(F.col("report_count") > 0)
-        .drop("_newest")
+        .filter(F.col("reports") > 0)
+        .select(
+            F.col("k.work_date").alias("work_date"),
+            F.col("reports").alias("report_count"),
+            round_even(F.col("hours"), 1).alias("total_hours"),
+        )
+    )
+    return (
+        days.join(distinct_per_day("machines", "active_machines"), "work_date", "left")
+        .join(distinct_per_day("operators", "active_operators"), "work_date", "left")
+        .select(
+            "work_date",
+            F.coalesce("active_machines", F.lit(0)).cast("long").alias("active_machines"),
+            F.coalesce("active_operators", F.lit(0)).cast("long").alias("active_operators"),
+            "total_hours",
+            "report_count",
+        )
     )
 
 
@@ -246,7 +281,7 @@ def live_silence_monitor(
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = cl.clean_reports(batch)
         ids = cleaned.select("report_id").distinct()
-        before = _rows_for_keys(reports, ids).select("machine_id")
+        before = reports.rows_for_keys(ids).select("machine_id")
         machines = cleaned.select("machine_id").union(before).distinct()
         reports.merge(cleaned)
         fresh = (
@@ -318,7 +353,8 @@ def live_unusual_refuels(
     The batch changes a machine's totals by what it adds minus what it
     replaces (an earlier copy of a refuel ID arriving late replaces the stored
     copy), so the stats table is updated by deltas and never rescans a
-    machine's history, however hot the machine is.
+    machine's history, however hot the machine is. As for daily activity, the
+    deltas are applied once per batch even when the batch is replayed.
     """
     spark = stream.sparkSession
     refuels = refuel_table(spark, refuels_target)
@@ -326,11 +362,8 @@ def live_unusual_refuels(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = cl.clean_refuels(batch)
-        ids = cleaned.select("refuel_id").distinct()
-        # Stored folders never change, so ``before`` still reads the pre-merge rows.
-        before = _rows_for_keys(refuels, ids)
-        refuels.merge(cleaned)
-        after = _rows_for_keys(refuels, ids)
+        before = refuels.rows_for_keys(cleaned.select("refuel_id").distinct())
+        after = refuels.preview(cleaned)
 
         def totals(df: DataFrame, sign: float) -> DataFrame:
             return df.filter(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
@@ -341,7 +374,10 @@ def live_unusual_refuels(
         delta = totals(after, 1.0).unionByName(totals(before, -1.0)).withColumn(
             "_order", F.lit(0).cast("long")
         )
-        stats.merge(delta)
+        # Deltas first, recorded with the batch ID, then the refuel merge: a
+        # replayed batch skips the deltas it already applied.
+        _apply_once(stats, delta, batch_id)
+        refuels.merge(cleaned)
 
     return _run(stream, handle, checkpoint, drain)
 
