@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigwatch.functions import round_even
+from rigwatch.functions import normalize_site, round_even
 from rigwatch.functions.dates import as_date_lit
 from rigwatch.operators import sqltext as q
 from rigwatch.operators.cleaning import (
@@ -285,3 +285,118 @@ FROM (SELECT operator, coalesce(sum(hours), 0.0) AS total_hours,
 
 OPERATOR_RANKING_CTE = {**CLEAN_REPORTS_CTE, "operator_ranking": operator_ranking_body("clean_reports")}
 OPERATOR_RANKING_SQL = q.with_ctes(OPERATOR_RANKING_CTE, "SELECT * FROM operator_ranking")
+
+
+# ---------------------------------------------------------------- site and week views
+
+
+def site_activity(reports: DataFrame, refuel_sites: DataFrame) -> DataFrame:
+    """Per normalized work site and day: machines seen, reports, report hours, litres.
+
+    Reports count at their typed site, refuels at their resolved site
+    (``refuel_sites`` rows with the refuel's ``litres``); blank sites are left
+    out. A
+    machine counts once per site and day whether it reported, refuelled or both.
+    """
+    rep = reports.select(
+        normalize_site("site_text").alias("site"),
+        F.col("work_date").alias("day"),
+        "machine_id",
+        F.lit(1).alias("_report"),
+        F.col("hours").alias("_hours"),
+        F.lit(None).cast("double").alias("_litres"),
+    )
+    fuel = refuel_sites.filter(F.col("refuel_date").isNotNull()).select(
+        "site",
+        F.to_date("refuel_date").alias("day"),
+        "machine_id",
+        F.lit(0).alias("_report"),
+        F.lit(None).cast("double").alias("_hours"),
+        F.col("litres").alias("_litres"),
+    )
+    events = rep.unionByName(fuel).filter(F.col("site") != "")
+    return events.groupBy("site", "day").agg(
+        F.count_distinct("machine_id").alias("machines"),
+        F.sum("_report").cast("long").alias("reports"),
+        F.coalesce(F.sum("_hours"), F.lit(0.0)).alias("report_hours"),
+        F.coalesce(F.sum("_litres"), F.lit(0.0)).alias("litres"),
+    )
+
+
+def fuel_per_hour_trend(reports: DataFrame, refuels: DataFrame) -> DataFrame:
+    """Per machine and week (weeks start on Monday): hours reported, litres refuelled,
+    and litres per reported hour (NULL without positive hours)."""
+    hours = (
+        reports.filter(F.col("machine_id").isNotNull())
+        .groupBy("machine_id", F.date_trunc("week", "work_date").cast("date").alias("week"))
+        .agg(F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"))
+    )
+    litres = (
+        refuels.filter(F.col("machine_id").isNotNull() & F.col("refuel_date").isNotNull())
+        .groupBy("machine_id", F.date_trunc("week", "refuel_date").cast("date").alias("week"))
+        .agg(F.sum("litres").alias("litres"))
+    )
+    df = hours.join(litres, ["machine_id", "week"], "full")
+    h = F.coalesce(F.col("hours"), F.lit(0.0))
+    lt = F.coalesce(F.col("litres"), F.lit(0.0))
+    return df.select(
+        "machine_id",
+        "week",
+        h.alias("hours"),
+        lt.alias("litres"),
+        F.when(h > 0, round_even(lt / h, 2)).alias("litres_per_hour"),
+    )
+
+
+def operator_machine_hours(reports: DataFrame) -> DataFrame:
+    """Hours, reports and active days of each named operator on each machine."""
+    named = reports.filter(F.col("operator").isNotNull() & (F.col("operator") != "nan"))
+    return named.groupBy("operator", "machine_id").agg(
+        F.coalesce(F.sum("hours"), F.lit(0.0)).alias("hours"),
+        F.count(F.lit(1)).alias("reports"),
+        F.count_distinct("work_date").alias("active_days"),
+    )
+
+
+SITE_ACTIVITY_SQL = q.with_ctes(
+    {
+        **CLEAN_REPORTS_CTE,
+        **CLEAN_REFUELS_CTE,
+        "site_dimension": f"""SELECT site_id, arg_max(site_name, src_order) AS site_name FROM (
+  SELECT {q.strip('site_id')} AS site_id, {q.strip('site_name')} AS site_name, src_order FROM work_sites)
+  WHERE site_name IS NOT NULL AND regexp_full_match(site_id, '[A-Za-z0-9]{{1,10}}') GROUP BY site_id""",
+        "fuel": f"""SELECT f.machine_id, CAST(f.refuel_date AS DATE) AS day, f.litres,
+  {q.norm_site('coalesce(d.site_name, ' + q.strip('f.site_ref') + ')')} AS site
+  FROM clean_refuels f LEFT JOIN site_dimension d ON {q.strip('f.site_ref')} = d.site_id
+  WHERE f.refuel_date IS NOT NULL""",
+        "ev": f"""SELECT {q.norm_site('site_text')} AS site, work_date AS day, machine_id, 1 AS rep, hours,
+  NULL::DOUBLE AS litres FROM clean_reports
+  UNION ALL SELECT site, day, machine_id, 0, NULL, litres FROM fuel""",
+    },
+    """SELECT site, day, count(DISTINCT machine_id) AS machines, CAST(sum(rep) AS BIGINT) AS reports,
+  coalesce(sum(hours), 0.0) AS report_hours, coalesce(sum(litres), 0.0) AS litres
+FROM ev WHERE site <> '' GROUP BY site, day""",
+)
+
+FUEL_PER_HOUR_TREND_SQL = q.with_ctes(
+    {
+        **CLEAN_REPORTS_CTE,
+        **CLEAN_REFUELS_CTE,
+        "h": """SELECT machine_id, CAST(date_trunc('week', work_date) AS DATE) AS week,
+  coalesce(sum(hours), 0.0) AS hours FROM clean_reports WHERE machine_id IS NOT NULL GROUP BY 1, 2""",
+        "l": """SELECT machine_id, CAST(date_trunc('week', refuel_date) AS DATE) AS week, sum(litres) AS litres
+  FROM clean_refuels WHERE machine_id IS NOT NULL AND refuel_date IS NOT NULL GROUP BY 1, 2""",
+    },
+    f"""SELECT coalesce(h.machine_id, l.machine_id) AS machine_id, coalesce(h.week, l.week) AS week,
+  coalesce(h.hours, 0.0) AS hours, coalesce(l.litres, 0.0) AS litres,
+  CASE WHEN coalesce(h.hours, 0.0) > 0 THEN {q.round_even('coalesce(l.litres, 0.0) / h.hours', 2)} END
+    AS litres_per_hour
+FROM h FULL JOIN l ON h.machine_id = l.machine_id AND h.week = l.week""",
+)
+
+OPERATOR_MACHINE_HOURS_SQL = q.with_ctes(
+    PERIOD_REPORTS_CTE,
+    """SELECT operator, machine_id, coalesce(sum(hours), 0.0) AS hours, count(*) AS reports,
+  count(DISTINCT work_date) AS active_days FROM period_reports
+WHERE operator IS NOT NULL AND operator <> 'nan' GROUP BY operator, machine_id""",
+)

@@ -45,9 +45,12 @@ SITE_DIMENSION_CTE = {"site_dimension": SITE_DIMENSION_BODY}
 SITE_DIMENSION_SQL = SITE_DIMENSION_BODY
 
 
-def refuel_sites(history_refuels: DataFrame, dimension: DataFrame) -> DataFrame:
+def refuel_sites(
+    history_refuels: DataFrame, dimension: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Each refuel's site: the lookup name when ``site_ref`` is a known site ID,
-    else the reference text itself; then normalized ('' when blank)."""
+    else the reference text itself; then normalized ('' when blank). Columns in
+    ``carry`` are passed through."""
     refs = history_refuels.withColumn("_ref", strip("site_ref"))
     names = dimension.select(F.col("site_id").alias("_ref"), "site_name")
     df = refs.join(names, "_ref", "left")
@@ -58,6 +61,7 @@ def refuel_sites(history_refuels: DataFrame, dimension: DataFrame) -> DataFrame:
         "refuel_date",
         "site_ref",
         normalize_site(F.coalesce(F.col("site_name"), F.col("_ref"))).alias("site"),
+        *carry,
     )
 
 

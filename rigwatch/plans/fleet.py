@@ -206,6 +206,19 @@ class Fleet:
     def period_operator_ranking(self) -> DataFrame:
         return mt.operator_ranking(self.period_reports)
 
+    @cached_property
+    def site_activity(self) -> DataFrame:
+        sites = st.refuel_sites(self.clean_refuels, self.site_dimension, carry=("litres",))
+        return mt.site_activity(self.clean_reports, sites)
+
+    @cached_property
+    def fuel_per_hour_trend(self) -> DataFrame:
+        return mt.fuel_per_hour_trend(self.clean_reports, self.clean_refuels)
+
+    @cached_property
+    def operator_machine_hours(self) -> DataFrame:
+        return mt.operator_machine_hours(self.period_reports)
+
     @cached_property
     def litres_quantiles(self) -> DataFrame:
         return ex.litres_quantiles(self.clean_refuels)

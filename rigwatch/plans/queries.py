@@ -110,6 +110,18 @@ def operator_ranking(spark: SparkSession, root: str) -> DataFrame:
     return _fleet(spark, root).operator_ranking
 
 
+def site_activity(spark: SparkSession, root: str) -> DataFrame:
+    return _fleet(spark, root).site_activity
+
+
+def fuel_per_hour_trend(spark: SparkSession, root: str) -> DataFrame:
+    return _fleet(spark, root).fuel_per_hour_trend
+
+
+def operator_machine_hours(spark: SparkSession, root: str) -> DataFrame:
+    return _fleet(spark, root).operator_machine_hours
+
+
 def approx_litres_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return _fleet(spark, root).litres_quantiles
 

@@ -36,6 +36,9 @@ REFERENCE_SQL: dict[str, str] = {
     "period_hours": mt.PERIOD_HOURS_SQL,
     "period_litres": mt.PERIOD_LITRES_SQL,
     "operator_ranking": mt.OPERATOR_RANKING_SQL,
+    "site_activity": mt.SITE_ACTIVITY_SQL,
+    "fuel_per_hour_trend": mt.FUEL_PER_HOUR_TREND_SQL,
+    "operator_machine_hours": mt.OPERATOR_MACHINE_HOURS_SQL,
     "silent_machines": al.SILENT_MACHINES_SQL,
     "unusual_refuels": al.UNUSUAL_REFUELS_SQL,
     "all_alerts": al.ALL_ALERTS_SQL,
