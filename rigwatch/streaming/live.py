@@ -270,9 +270,15 @@ def live_silence_monitor(
     """Detect production machines that fall silent as reports arrive.
 
     Silence is an absence, so it is re-evaluated after every batch against the
-    fleet's newest report; the batch's alert set is appended to ``alerts_log``
-    with its batch ID, so changes show up as they occur. The last report per
-    machine is recomputed for the machines whose rows the batch adds or replaces.
+    fleet's newest report, and the batch's alert set is written to
+    ``alerts_log/batch_id=<id>``, so changes show up as they occur.
+
+    The last report per machine is kept incrementally: the newest of the stored
+    time and the batch's winning rows. Only when the batch replaces a stored
+    row that held a machine's latest time (an earlier copy of a report arriving
+    late) is that machine recomputed from its own rows. The update is applied
+    once per batch ID, before the report merge, so a replayed batch neither
+    skips nor repeats it.
     """
     spark = stream.sparkSession
     reports = report_table(spark, reports_target)
@@ -281,21 +287,44 @@ def live_silence_monitor(
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = cl.clean_reports(batch)
         ids = cleaned.select("report_id").distinct()
-        before = reports.rows_for_keys(ids).select("machine_id")
-        machines = cleaned.select("machine_id").union(before).distinct()
-        reports.merge(cleaned)
-        fresh = (
+        before = reports.rows_for_keys(ids)
+        after = reports.preview(cleaned)
+        kept = after.select("report_id", "src_order", F.lit(True).alias("_kept"))
+        removed = before.join(kept, ["report_id", "src_order"], "left").filter(F.col("_kept").isNull())
+        stored = last.read().select("machine_id", F.col("last_report_at").alias("_stored"))
+        suspect = (
+            removed.join(stored, "machine_id")
+            .filter(F.col("started_at") >= F.col("_stored"))
+            .select("machine_id")
+            .distinct()
+        )
+        # Suspect machines: their rows without the replaced ones, plus the winners.
+        rest = (
             reports.read()
-            .join(machines, "machine_id", "left_semi")
+            .join(suspect, "machine_id", "left_semi")
+            .join(removed.select("report_id", "src_order", F.lit(True).alias("_gone")), ["report_id", "src_order"], "left")
+            .filter(F.col("_gone").isNull())
+            .select("machine_id", "started_at")
+        )
+        recomputed = (
+            rest.unionByName(after.join(suspect, "machine_id", "left_semi").select("machine_id", "started_at"))
             .groupBy("machine_id")
             .agg(F.max("started_at").alias("last_report_at"))
-            .withColumn("_newest", F.lit(-int(batch_id) - 1).cast("long"))
         )
-        last.merge(fresh)
-        current = silence_alerts(production, last.read(), params)
-        current.withColumn("batch_id", F.lit(int(batch_id)).cast("long")).write.mode("append").parquet(
-            alerts_log
+        recomputed = suspect.join(recomputed, "machine_id", "left")
+        newest = after.filter(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
+            F.max("started_at").alias("_new")
+        )
+        grown = (
+            newest.join(suspect, "machine_id", "left_anti")
+            .join(stored, "machine_id", "left")
+            .select("machine_id", F.greatest("_new", "_stored").alias("last_report_at"))
         )
+        update = grown.unionByName(recomputed).withColumn("_newest", F.lit(-int(batch_id) - 1).cast("long"))
+        _apply_once(last, update, batch_id)
+        reports.merge(cleaned)
+        current = silence_alerts(production, last.read(), params)
+        current.write.mode("overwrite").parquet(f"{alerts_log.rstrip('/')}/batch_id={int(batch_id)}")
 
     return _run(stream, handle, checkpoint, drain)
 
