@@ -17,7 +17,6 @@ from rigwatch.functions import round_exact
 from rigwatch.operators import sqltext as q
 from rigwatch.operators.alerts import ALL_ALERTS_CTE
 from rigwatch.operators.cleaning import (
-    BOUNDS_CTE,
     CLEAN_MACHINES_CTE,
     CLEAN_REFUELS_CTE,
     CLEAN_REPORTS_CTE,
