@@ -164,6 +164,43 @@ UNION ALL SELECT machine_id, 'refuel',
 FROM history_refuels WHERE site_ref IS NOT NULL GROUP BY machine_id""",
 )
 
+def site_history(history_reports: DataFrame, history_refuels: DataFrame) -> DataFrame:
+    """The site history in long form: one row per non-null raw site value, with
+    its ``position`` in the machine's time order for that source (undated rows
+    last, in src_order). Same order as ``site_history_lists``, but numbered with
+    per-hour offsets, so no machine's history is gathered in one row or task.
+    """
+
+    def rows(df: DataFrame, source: str, time_col: str, value_col: str) -> DataFrame:
+        return df.filter(F.col(value_col).isNotNull()).select(
+            "machine_id",
+            F.lit(source).alias("source"),
+            F.col(time_col).alias("event_time"),
+            F.col(value_col).alias("site"),
+            "src_order",
+        )
+
+    events = rows(history_reports, SOURCE_REPORT, "started_at", "site_text").unionByName(
+        rows(history_refuels, SOURCE_REFUEL, "refuel_date", "site_ref")
+    )
+    order = [F.col("event_time").asc_nulls_last(), F.col("src_order").asc(), F.col("site").asc()]
+    # Undated rows sort after every dated one; give them a bucket after all hours.
+    bucket = F.coalesce(F.date_trunc("hour", "event_time"), F.lit("9999-12-31").cast("timestamp_ntz"))
+    numbered = sequence_by_bucket(events, ["machine_id", "source"], bucket, order, "position")
+    return numbered.select("machine_id", "source", "position", "event_time", "site", "src_order")
+
+
+SITE_HISTORY_SQL = q.with_ctes(
+    {**HISTORY_REPORTS_CTE, **HISTORY_REFUELS_CTE},
+    """SELECT machine_id, source,
+  CAST(row_number() OVER (PARTITION BY machine_id, source ORDER BY event_time NULLS LAST, src_order, site)
+    AS BIGINT) AS position, event_time, site, src_order
+FROM (SELECT machine_id, 'report' AS source, started_at AS event_time, site_text AS site, src_order
+      FROM history_reports WHERE site_text IS NOT NULL
+      UNION ALL SELECT machine_id, 'refuel', refuel_date, site_ref, src_order
+      FROM history_refuels WHERE site_ref IS NOT NULL)""",
+)
+
 # ---------------------------------------------------------------- summary
 
 

@@ -282,6 +282,10 @@ class Fleet:
     def site_history_lists(self) -> DataFrame:
         return st.site_history_lists(self.history_reports, self.history_refuels)
 
+    @cached_property
+    def site_history(self) -> DataFrame:
+        return st.site_history(self.history_reports, self.history_refuels)
+
     @cached_property
     def site_summary(self) -> DataFrame:
         return st.site_summary(self.site_timeline)

@@ -198,6 +198,10 @@ def site_history_lists(spark: SparkSession, root: str) -> DataFrame:
     return _fleet(spark, root).site_history_lists
 
 
+def site_history(spark: SparkSession, root: str) -> DataFrame:
+    return _fleet(spark, root).site_history
+
+
 def site_summary(spark: SparkSession, root: str) -> DataFrame:
     return _fleet(spark, root).site_summary
 

@@ -357,3 +357,37 @@ def test_day_over_day_compares_days_with_data(spark):
     h = rows["hours"]
     assert (h.difference, h.percent, h.direction) == (8.0, 0.0, "up")
     assert rows["machines"].direction == "flat"
+
+
+# ---------------------------------------------------------------- filters
+
+
+def test_board_search_text_is_literal_and_ignores_case(spark):
+    from rigwatch.operators import board as bd
+
+    board = spark.createDataFrame(
+        [(1, "CT-01", "Camión Tolva", "active", None), (2, "CTX01", "Excavadora (grande)", "no_data", 1)],
+        "position long, code string, family string, operational_status string, site_change_rule int",
+    )
+    assert [r.code for r in bd.filter_fleet_board(board, text="ct-0").collect()] == ["CT-01"]
+    assert [r.code for r in bd.filter_fleet_board(board, text="CT.01").collect()] == []
+    assert [r.code for r in bd.filter_fleet_board(board, text="(GRANDE)").collect()] == ["CTX01"]
+    assert [r.position for r in bd.filter_fleet_board(board, alarms_only=True).collect()] == [2]
+    assert bd.filter_fleet_board(board, family="  ").count() == 2
+
+
+def test_report_control_filter_hides_discontinued_in_any_case(spark):
+    control = spark.createDataFrame(
+        [(1, "A", "m1", None, 999, True, "critical"), (2, "B", "m2", None, 6, False, "critical"),
+         (3, "C", "m3", None, 2, False, "follow_up")],
+        "position long, code string, machine_id string, last_report_date date, days_since long, "
+        "never_reported boolean, level string",
+    )
+    scope = spark.createDataFrame(
+        [("A", "m1", "PESADA", None, " discontinuado "), ("B", "m2", "PESADA", None, None),
+         ("C", "m3", "MENOR", None, "En producción")],
+        "code string, machine_id string, equipment_family string, machine_type string, status string",
+    )
+    assert [r.code for r in ct.filter_report_control(control, scope).orderBy("position").collect()] == ["B", "C"]
+    hidden = ct.filter_report_control(control, scope, hide_discontinued=False, hide_never=True, text="b")
+    assert [r.code for r in hidden.collect()] == ["B"]
