@@ -53,19 +53,35 @@ class FleetTables:
         }
 
 
+# Plain decimal or scientific notation, or the words NaN and Infinity. Spark's
+# try_cast alone also takes Java number syntax such as '8d'.
+NUMBER_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
+
+
+def lenient_cast(c: F.Column, source: T.DataType, target: T.DataType) -> F.Column:
+    """Cast ``c`` to ``target``; text that does not parse becomes NULL instead of failing."""
+    if source == target:
+        return c
+    if isinstance(source, T.StringType):
+        if isinstance(target, T.NumericType):
+            return F.when(c.rlike(NUMBER_TEXT), c.try_cast(target))
+        if isinstance(target, (T.TimestampNTZType, T.TimestampType)):
+            return F.try_to_timestamp(c).cast(target)
+        return c.try_cast(target)
+    return c.cast(target)
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Cast declared columns to their types, add absent ones as typed NULLs.
 
     Declared columns come first in declared order; columns the schema does not
-    know follow unchanged.
+    know follow unchanged. Text columns (CSV exports) are cast leniently.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     cols = []
     for field in schema.fields:
         if field.name in present:
-            c = F.col(field.name)
-            if present[field.name] != field.dataType:
-                c = c.cast(field.dataType)
+            c = lenient_cast(F.col(field.name), present[field.name], field.dataType)
             cols.append(c.alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
