@@ -2,16 +2,19 @@
 
 Layout under ``path``::
 
-    data/<version>-<attempt>/_bucket=<b>/part-*.parquet   rows of changed buckets
-    _manifest/<version>.json                               bucket -> data folder
-
-Rows are spread over ``buckets`` buckets by a hash of the key. A merge reads
-only the buckets its batch touches, keeps the winning row per key, writes
-those buckets into a fresh folder and then commits by writing the next
-manifest. A merge that stops before its manifest is written leaves an
-unreferenced folder and no visible change, so it can simply be run again;
-merging the same batch twice yields the same rows. Each attempt writes a new
-folder, so nothing is ever deleted or overwritten in place.
+    data/<version>-<attempt>/_bucket=<b>/part-*.parquet   rows written by one merge
+    _manifest/<version>.json                               bucket -> its data folders
+
+Rows are spread over ``buckets`` buckets by a hash of the key, so every copy of
+a key lives in one bucket. A merge first reads only the key column of the
+buckets its batch touches to find which batch keys already exist. Buckets with
+such conflicts are rewritten with the winning row per key; buckets that only
+receive new keys get the new rows as one more folder, without rewriting what
+they hold. A bucket with more than ``max_folders`` folders is compacted into
+one. Each merge commits by writing the next manifest: a merge that stops before
+that leaves an unreferenced folder and no visible change, so it can simply be
+run again, and merging the same batch twice yields the same rows. Nothing is
+deleted or overwritten in place.
 
 File-system calls go through Hadoop's FileSystem API, so ``path`` may be on
 any store the cluster can write (HDFS, object stores, local disk).
@@ -82,6 +85,7 @@ class KeyedTable:
         schema: T.StructType,
         order: str = "src_order",
         buckets: int = 64,
+        max_folders: int = 8,
     ):
         """``buckets`` should grow with the table so that one bucket, which one
         task rewrites per merge, stays around a gigabyte."""
@@ -91,6 +95,7 @@ class KeyedTable:
         self.order = order
         self.schema = schema
         self.buckets = buckets
+        self.max_folders = max_folders
         self._fs = _FileSystem(spark, path)
 
     # ------------------------------------------------------------ manifests
@@ -110,7 +115,7 @@ class KeyedTable:
         text = self._fs.read_text(self._fs.path("_manifest", f"{version:012d}.json"))
         return json.loads(text)
 
-    def _manifest(self, version: int) -> dict[str, str]:
+    def _manifest(self, version: int) -> dict[str, list[str]]:
         return self._manifest_doc(version)["buckets"]
 
     def meta(self) -> dict:
@@ -122,12 +127,13 @@ class KeyedTable:
     def _bucket_of(self, c: Column) -> Column:
         return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
 
-    def _read_buckets(self, manifest: dict[str, str], wanted: set[int] | None) -> DataFrame:
-        """Rows of the ``wanted`` buckets (all when None), each read from its own folder."""
+    def _read_buckets(self, manifest: dict[str, list[str]], wanted: set[int] | None) -> DataFrame:
+        """Rows of the ``wanted`` buckets (all when None), read from their folders."""
         paths = [
             self._fs.path("data", folder, f"{BUCKET}={b}").toString()
-            for b, folder in sorted(manifest.items(), key=lambda kv: int(kv[0]))
+            for b, folders in sorted(manifest.items(), key=lambda kv: int(kv[0]))
             if wanted is None or int(b) in wanted
+            for folder in folders
         ]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
@@ -162,8 +168,9 @@ class KeyedTable:
     def merge(self, batch: DataFrame, meta: dict | None = None) -> int:
         """Merge ``batch`` (already in the table's schema) and commit; returns the version.
 
-        The set of touched buckets is collected to the driver; it holds at most
-        ``buckets`` small integers.
+        Two small sets are collected to the driver: the buckets the batch
+        touches and those where it meets keys already stored, each at most
+        ``buckets`` integers.
         """
         batch = batch.select(*self.schema.fieldNames())
         batch = batch.withColumn(BUCKET, self._bucket_of(F.col(self.key)))
@@ -172,7 +179,20 @@ class KeyedTable:
         if not touched and not meta:
             return base
         manifest = self._manifest(base)
-        current = self._read_buckets(manifest, touched).withColumn(
+        stored_keys = self._read_buckets(manifest, touched).select(self.key)
+        incoming = batch.select(self.key, BUCKET)
+        conflicts = {
+            r[0]
+            for r in incoming.join(
+                stored_keys, incoming[self.key].eqNullSafe(stored_keys[self.key]), "left_semi"
+            )
+            .select(BUCKET)
+            .distinct()
+            .collect()
+        }
+        crowded = {b for b in touched if len(manifest.get(str(b), [])) >= self.max_folders}
+        rewrite = conflicts | crowded
+        current = self._read_buckets(manifest, rewrite).withColumn(
             BUCKET, self._bucket_of(F.col(self.key))
         )
         winners = self._combine(current.unionByName(batch))
@@ -188,9 +208,9 @@ class KeyedTable:
             for name in self._fs.list_names(self._fs.path("data", folder))
             if name.startswith(f"{BUCKET}=")
         }
-        new_manifest = {k: v for k, v in manifest.items() if int(k) not in touched}
+        new_manifest = {k: list(v) for k, v in manifest.items() if int(k) not in rewrite}
         for bucket in written:
-            new_manifest[str(bucket)] = folder
+            new_manifest.setdefault(str(bucket), []).append(folder)
         text = json.dumps({"version": base + 1, "buckets": new_manifest, "meta": meta or {}}, sort_keys=True)
         if not self._fs.write_new(self._fs.path("_manifest", f"{base + 1:012d}.json"), text):
             raise RuntimeError(f"another writer committed version {base + 1} of {self.path} first")

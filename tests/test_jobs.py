@@ -118,3 +118,28 @@ def test_small_inputs_are_not_staged(spark, odd):
     assert 0 < fleet.tables.input_bytes() < Fleet.STAGE_MIN_BYTES
     fleet.stage(scratch())
     assert "clean_reports" not in fleet.__dict__
+
+
+def test_new_keys_append_and_conflicts_rewrite(spark):
+    from pyspark.sql import types as T
+
+    from rigwatch.sources.keyed_table import KeyedTable
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("src_order", T.LongType()),
+                           T.StructField("v", T.StringType())])
+    table = KeyedTable(spark, scratch(), "id", schema, buckets=1, max_folders=3)
+
+    def rows(*items):
+        return spark.createDataFrame(list(items), schema)
+
+    table.merge(rows(("a", 5, "a5"), ("b", 1, "b1")))
+    table.merge(rows(("c", 2, "c2")))  # only a new key: appended
+    assert len(table._manifest(table.version())["0"]) == 2
+    table.merge(rows(("a", 3, "a3"), ("a", 9, "a9")))  # an earlier copy of a stored key: rewritten
+    assert len(table._manifest(table.version())["0"]) == 1
+    table.merge(rows(("d", 1, "d1")))
+    table.merge(rows(("e", 1, "e1")))
+    table.merge(rows(("f", 1, "f1")))  # the bucket had three folders: compacted
+    assert len(table._manifest(table.version())["0"]) == 1
+    got = sorted((r.id, r.v) for r in table.read().collect())
+    assert got == [("a", "a3"), ("b", "b1"), ("c", "c2"), ("d", "d1"), ("e", "e1"), ("f", "f1")]
