@@ -292,16 +292,20 @@ def live_silence_monitor(
         kept = after.select("report_id", "src_order", F.lit(True).alias("_kept"))
         removed = before.join(kept, ["report_id", "src_order"], "left").filter(F.col("_kept").isNull())
         stored = last.read().select("machine_id", F.col("last_report_at").alias("_stored"))
-        suspect = (
-            removed.join(stored, "machine_id")
+        # Machines whose latest row is being replaced; at most the batch's machines.
+        suspect_ids = [
+            r[0]
+            for r in removed.join(stored, "machine_id")
             .filter(F.col("started_at") >= F.col("_stored"))
             .select("machine_id")
             .distinct()
-        )
+            .collect()
+        ]
+        suspect = spark.createDataFrame([(m,) for m in suspect_ids], "machine_id string")
         # Suspect machines: their rows without the replaced ones, plus the winners.
+        stored_rows = reports.read() if suspect_ids else reports.read().limit(0)
         rest = (
-            reports.read()
-            .join(suspect, "machine_id", "left_semi")
+            stored_rows.join(suspect, "machine_id", "left_semi")
             .join(removed.select("report_id", "src_order", F.lit(True).alias("_gone")), ["report_id", "src_order"], "left")
             .filter(F.col("_gone").isNull())
             .select("machine_id", "started_at")
