@@ -20,6 +20,9 @@ def _fleet(spark: SparkSession, root: str) -> Fleet:
 
 FACTS = ("clean_reports", "clean_refuels")
 ROLLUPS = ("report_days", "refuel_days")
+# Results that resolve the default period read the cleaned reports twice (the
+# period, then the result); for large inputs the cleaned facts are landed once.
+PERIOD = FACTS
 
 
 def _staged(spark: SparkSession, root: str, name: str, names: tuple[str, ...] = Fleet.STAGED) -> Fleet:
@@ -56,11 +59,11 @@ def history_refuels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def period_bounds(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).period_bounds
+    return _staged(spark, root, "period_bounds", PERIOD).period_bounds
 
 
 def period_reports(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).period_reports
+    return _staged(spark, root, "period_reports", PERIOD).period_reports
 
 
 def production_machines(spark: SparkSession, root: str) -> DataFrame:
@@ -91,19 +94,19 @@ def approx_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_fuel(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).daily_fuel
+    return _staged(spark, root, "daily_fuel", PERIOD).daily_fuel
 
 
 def trend_stats(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).trend_stats
+    return _staged(spark, root, "trend_stats", PERIOD).trend_stats
 
 
 def period_hours(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).period_hours
+    return _staged(spark, root, "period_hours", PERIOD).period_hours
 
 
 def period_litres(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).period_litres
+    return _staged(spark, root, "period_litres", PERIOD).period_litres
 
 
 def operator_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +122,7 @@ def fuel_per_hour_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def operator_machine_hours(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).operator_machine_hours
+    return _staged(spark, root, "operator_machine_hours", PERIOD).operator_machine_hours
 
 
 def approx_litres_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -218,15 +221,15 @@ def site_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_control(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).report_control
+    return _staged(spark, root, "report_control", PERIOD).report_control
 
 
 def unreported_refuel_pairs(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).unreported_refuel_pairs
+    return _staged(spark, root, "unreported_refuel_pairs", PERIOD).unreported_refuel_pairs
 
 
 def refuel_gap_summary(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).refuel_gap_summary
+    return _staged(spark, root, "refuel_gap_summary", PERIOD).refuel_gap_summary
 
 
 def daily_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +249,7 @@ def control_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_report_control(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).filter_report_control
+    return _staged(spark, root, "filter_report_control", PERIOD).filter_report_control
 
 
 # ---------------------------------------------------------------- usage
@@ -257,27 +260,27 @@ def last_known_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def days_since_report(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).days_since_report
+    return _staged(spark, root, "days_since_report", PERIOD).days_since_report
 
 
 def utilization_profile(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).utilization_profile
+    return _staged(spark, root, "utilization_profile", PERIOD).utilization_profile
 
 
 def recently_active(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).recently_active
+    return _staged(spark, root, "recently_active", PERIOD).recently_active
 
 
 def fleet_period_usage(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).fleet_period_usage
+    return _staged(spark, root, "fleet_period_usage", PERIOD).fleet_period_usage
 
 
 def operational_status(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).operational_status
+    return _staged(spark, root, "operational_status", PERIOD).operational_status
 
 
 def inactive_machines(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).inactive_machines
+    return _staged(spark, root, "inactive_machines", PERIOD).inactive_machines
 
 
 # ---------------------------------------------------------------- board
@@ -304,7 +307,7 @@ def machine_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def machine_history(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).machine_history
+    return _staged(spark, root, "machine_history", PERIOD).machine_history
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
@@ -319,11 +322,11 @@ def low_utilization(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_health(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).fleet_health
+    return _staged(spark, root, "fleet_health", PERIOD).fleet_health
 
 
 def reporting_compliance(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).reporting_compliance
+    return _staged(spark, root, "reporting_compliance", PERIOD).reporting_compliance
 
 
 def period_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -343,7 +346,7 @@ def fuel_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_over_day(spark: SparkSession, root: str) -> DataFrame:
-    return _fleet(spark, root).day_over_day
+    return _staged(spark, root, "day_over_day", PERIOD).day_over_day
 
 
 def fuel_share(spark: SparkSession, root: str) -> DataFrame:
