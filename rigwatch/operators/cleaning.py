@@ -39,15 +39,10 @@ def _replace(df: DataFrame, **cols) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
-def clean_reports(raw: DataFrame) -> DataFrame:
-    """Drop rows without start time, first row per report ID, strip keys, add work_date.
-
-    NaN hours become NULL; zero, negative and huge hours stay.
-    """
-    df = raw.filter(F.col("started_at").isNotNull())
-    df = keep_first(df, "report_id")
+def tidy_reports(kept: DataFrame) -> DataFrame:
+    """The per-row part of report cleaning: NaN hours to NULL, stripped keys, work_date."""
     df = _replace(
-        df,
+        kept,
         hours=nan_to_null("hours"),
         machine_id=strip("machine_id"),
         machine_label=strip("machine_label"),
@@ -57,6 +52,15 @@ def clean_reports(raw: DataFrame) -> DataFrame:
     return df.withColumn("work_date", F.to_date("started_at"))
 
 
+def clean_reports(raw: DataFrame) -> DataFrame:
+    """Drop rows without start time, first row per report ID, strip keys, add work_date.
+
+    NaN hours become NULL; zero, negative and huge hours stay.
+    """
+    df = raw.filter(F.col("started_at").isNotNull())
+    return tidy_reports(keep_first(df, "report_id"))
+
+
 CLEAN_REPORTS_SQL = f"""
 SELECT report_id, {q.strip('machine_id')} AS machine_id, {q.strip('machine_label')} AS machine_label,
        machine_type, {q.strip('user_id')} AS user_id, {q.strip('operator')} AS operator,
@@ -118,10 +122,15 @@ def report_days(history: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- refuels
 
 
+def tidy_refuels(kept: DataFrame) -> DataFrame:
+    """The per-row part of refuel cleaning: NaN litres and odometer to NULL, stripped machine ID."""
+    df = _replace(kept, litres=nan_to_null("litres"), odometer=nan_to_null("odometer"))
+    return df.withColumn("machine_id", strip("machine_id"))
+
+
 def clean_refuels(raw: DataFrame) -> DataFrame:
     """Positive litres, stripped machine ID, then the first remaining row per refuel ID."""
-    df = _replace(raw, litres=nan_to_null("litres"), odometer=nan_to_null("odometer"))
-    df = df.filter(F.col("litres") > 0).withColumn("machine_id", strip("machine_id"))
+    df = tidy_refuels(raw).filter(F.col("litres") > 0)
     return keep_first(df, "refuel_id")
 
 

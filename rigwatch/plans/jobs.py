@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,14 +81,15 @@ def quarantine_rules(name: str, raw: DataFrame) -> DataFrame:
     return raw.withColumn("rule", rule)
 
 
-def _clean(name: str, raw: DataFrame) -> DataFrame:
+def _tidy(name: str, kept: DataFrame) -> DataFrame:
+    """The per-row cleaning of the rows that ``quarantine_rules`` keeps."""
     if name == "work_reports":
-        return cl.clean_reports(raw)
+        return cl.tidy_reports(kept)
     if name == "fuel_refuels":
-        return cl.clean_refuels(raw)
+        return cl.tidy_refuels(kept)
     if name == "machine_catalog":
-        return cl.clean_machines(raw)
-    return raw
+        return cl.clean_machines(kept)
+    return kept
 
 
 EXPORT_LOAD_SCHEMA = T.StructType(
@@ -109,17 +111,20 @@ def export_load(
 
     Writes ``<out>/<table>`` (cleaned or, for sites and roster, as read) and
     ``<out>/quarantine/<table>`` (dropped raw rows with their ``rule``), then
-    returns one row of counts per table. A missing required table raises
-    before anything is written.
+    returns one row of counts per table. Each table is tagged once (one
+    keep-first pass), kept on local disk for the job, and split into the two
+    outputs. A missing required table raises before anything is written.
     """
     out = _out(spark, out, "export_load")
     raw = {name: read_table(spark, root, name, fmt) for name in TABLES}
     rows = []
     for name, df in raw.items():
-        clean = _land(spark, _clean(name, df), os.path.join(out, name))
-        dropped = quarantine_rules(name, df).filter(F.col("rule").isNotNull())
-        _write(dropped, os.path.join(out, "quarantine", name))
-        raw_rows = df.count()
+        tagged = quarantine_rules(name, df).persist(StorageLevel.DISK_ONLY)
+        kept = tagged.filter(F.col("rule").isNull()).drop("rule")
+        clean = _land(spark, _tidy(name, kept), os.path.join(out, name))
+        _write(tagged.filter(F.col("rule").isNotNull()), os.path.join(out, "quarantine", name))
+        raw_rows = tagged.count()
+        tagged.unpersist()
         clean_rows = clean.count()
         rows.append(
             (name.lower(), raw_rows, len(df.columns), clean_rows, len(clean.columns), raw_rows - clean_rows)
