@@ -57,6 +57,7 @@ class Fleet:
         return self
 
     STAGED = ("clean_reports", "clean_refuels", "report_days", "refuel_days", "site_timeline")
+    PARTITIONED = {"clean_reports": "work_date", "report_days": "work_date"}
     # Below this many bytes of raw reports and refuels, recomputing a shared
     # intermediate in each branch is cheaper than landing it.
     STAGE_MIN_BYTES = 256 * 1024 * 1024
@@ -81,8 +82,13 @@ class Fleet:
         spark = self.tables.work_reports.sparkSession
         for name in names:
             path = f"{folder.rstrip('/')}/{name}"
-            getattr(self, name).write.mode("overwrite").parquet(path)
-            self.__dict__[name] = spark.read.parquet(path)
+            df = getattr(self, name)
+            writer = df.write.mode("overwrite")
+            if name in self.PARTITIONED:
+                # Period filters on the landed table then prune whole folders.
+                writer = writer.partitionBy(self.PARTITIONED[name])
+            writer.parquet(path)
+            self.__dict__[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
         return self
 
     @classmethod

@@ -39,10 +39,13 @@ def _write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     write_table(df, path, fmt)
 
 
-def _land(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` and return the written table, cutting the lineage."""
-    _write(df, path)
-    return spark.read.parquet(path)
+def _land(
+    spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None
+) -> DataFrame:
+    """Write ``df`` (optionally in one folder per value of ``partition_by``) and
+    return the written table with its own column order, cutting the lineage."""
+    write_table(df, path, partition_by=[partition_by] if partition_by else None)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 # ---------------------------------------------------------------- export load
@@ -121,7 +124,8 @@ def export_load(
     for name, df in raw.items():
         tagged = quarantine_rules(name, df).persist(StorageLevel.DISK_ONLY)
         kept = tagged.filter(F.col("rule").isNull()).drop("rule")
-        clean = _land(spark, _tidy(name, kept), os.path.join(out, name))
+        by_date = "work_date" if name == "work_reports" else None
+        clean = _land(spark, _tidy(name, kept), os.path.join(out, name), by_date)
         _write(tagged.filter(F.col("rule").isNotNull()), os.path.join(out, "quarantine", name))
         raw_rows = tagged.count()
         tagged.unpersist()
@@ -159,7 +163,7 @@ def fleet_daily_run(
     """
     out = _out(spark, out, "fleet_daily_run")
     fleet = Fleet(load_tables(spark, root, input_fmt))
-    reports = _land(spark, fleet.clean_reports, os.path.join(out, "clean_reports"))
+    reports = _land(spark, fleet.clean_reports, os.path.join(out, "clean_reports"), "work_date")
     refuels = _land(spark, fleet.clean_refuels, os.path.join(out, "staging", "clean_refuels"))
     fleet.use_cleaned(clean_reports=reports, clean_refuels=refuels)
     results = {
