@@ -3,7 +3,7 @@ timeline and what is derived from it (summary, stays, site-change alarms).
 
 The timeline is ordered per machine, and one pooled machine works at every
 site and files a tenth of all reports. Nothing here runs a window over all of
-one machine's events: sequence numbers come from per-day offsets
+one machine's events: sequence numbers come from per-hour offsets
 (``sequence_by_bucket``), stays from equi-joins on (machine, seq), and the
 summary from two-level aggregates.
 """
