@@ -5,7 +5,9 @@ The timeline is ordered per machine, and one pooled machine works at every
 site and files a tenth of all reports. Nothing here runs a window over all of
 one machine's events: sequence numbers come from per-hour offsets
 (``sequence_by_bucket``), stays from equi-joins on (machine, seq), and the
-summary from two-level aggregates.
+summary from two-level aggregates. The one exception is ``site_history_lists``,
+which by definition returns one list per machine and source; ``site_history``
+gives the same order in long form.
 """
 
 from __future__ import annotations
