@@ -248,7 +248,7 @@ def site_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def site_stays(spark: SparkSession, root: str) -> DataFrame:
     """Per machine, runs of consecutive events at one site: where it stayed, from when to when."""
-    return _fleet(spark, root).site_stays
+    return _staged(spark, root, "site_stays", ("site_timeline",)).site_stays
 
 
 def site_changes(spark: SparkSession, root: str) -> DataFrame:
