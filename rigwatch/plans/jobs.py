@@ -162,7 +162,7 @@ def fleet_daily_run(
     every output, empty ones included.
     """
     out = _out(spark, out, "fleet_daily_run")
-    fleet = Fleet(load_tables(spark, root, input_fmt))
+    fleet = Fleet(load_tables(spark, root, input_fmt).require())
     reports = _land(spark, fleet.clean_reports, os.path.join(out, "clean_reports"), "work_date")
     refuels = _land(spark, fleet.clean_refuels, os.path.join(out, "staging", "clean_refuels"))
     fleet.use_cleaned(clean_reports=reports, clean_refuels=refuels)
@@ -193,7 +193,7 @@ def control_run(
     """Report control for ``today``; also publishes refuel pairs without reports,
     the daily ledger, control alerts and control counts."""
     out = _out(spark, out, "control_run")
-    fleet = Fleet(load_tables(spark, root, input_fmt), start=start, end=end, today=today)
+    fleet = Fleet(load_tables(spark, root, input_fmt).require(), start=start, end=end, today=today)
     fleet.stage(os.path.join(out, "staging"))
     control = _land(spark, fleet.report_control, os.path.join(out, "report_control"))
     pairs = _land(spark, fleet.unreported_refuel_pairs, os.path.join(out, "unreported_refuel_pairs"))
@@ -217,7 +217,7 @@ def executive_refresh(
 ) -> DataFrame:
     """The executive row for a period; also publishes its trend and day-over-day tables."""
     out = _out(spark, out, "executive_refresh")
-    fleet = Fleet(load_tables(spark, root, input_fmt), start=start, end=end)
+    fleet = Fleet(load_tables(spark, root, input_fmt).require(), start=start, end=end)
     fleet.stage(os.path.join(out, "staging"))
     _write(fleet.trend_stats, os.path.join(out, "trend_stats"))
     _write(fleet.day_over_day, os.path.join(out, "day_over_day"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +17,58 @@ class MissingTableError(FileNotFoundError):
     """A required input table is absent or cannot be read."""
 
 
-@dataclass(frozen=True)
 class FleetTables:
-    """The raw fleet tables, lazily read. Nothing is computed until an action."""
+    """The raw fleet tables. Each is read on first use (its files listed and its
+    schema taken from the footers) and nothing is computed until an action.
 
-    work_reports: DataFrame
-    fuel_refuels: DataFrame
-    machine_catalog: DataFrame
-    work_sites: DataFrame
-    fleet_roster: DataFrame
-    paths: tuple[str, ...] = ()
+    Build it from DataFrames (``FleetTables(work_reports=df, ...)``) or with
+    ``load_tables``, which reads from a folder.
+    """
+
+    NAMES = tuple(TABLES)
+
+    def __init__(
+        self,
+        work_reports: DataFrame | None = None,
+        fuel_refuels: DataFrame | None = None,
+        machine_catalog: DataFrame | None = None,
+        work_sites: DataFrame | None = None,
+        fleet_roster: DataFrame | None = None,
+        paths: tuple[str, ...] = (),
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        given = {
+            "work_reports": work_reports,
+            "fuel_refuels": fuel_refuels,
+            "machine_catalog": machine_catalog,
+            "work_sites": work_sites,
+            "fleet_roster": fleet_roster,
+        }
+        self._frames = {k: v for k, v in given.items() if v is not None}
+        self._loader = loader
+        self.paths = paths
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in FleetTables.NAMES:
+            raise AttributeError(name)
+        frames = self.__dict__["_frames"]
+        if name not in frames:
+            loader = self.__dict__["_loader"]
+            if loader is None:
+                raise AttributeError(f"table {name!r} was not given")
+            frames[name] = loader(name)
+        return frames[name]
+
+    def require(self) -> "FleetTables":
+        """Read every required table now, so a missing one fails before any output."""
+        for name, (_, required) in TABLES.items():
+            if required:
+                getattr(self, name)
+        return self
 
     def input_bytes(self, names: tuple[str, ...] = ("work_reports", "fuel_refuels")) -> int:
         """Bytes on storage of the named input tables (file-system metadata only)."""
-        spark = self.work_reports.sparkSession
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         total = 0
@@ -44,13 +82,7 @@ class FleetTables:
         return total
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "work_reports": self.work_reports,
-            "fuel_refuels": self.fuel_refuels,
-            "machine_catalog": self.machine_catalog,
-            "work_sites": self.work_sites,
-            "fleet_roster": self.fleet_roster,
-        }
+        return {name: getattr(self, name) for name in FleetTables.NAMES}
 
 
 # Plain decimal or scientific notation, or the words NaN and Infinity. Spark's
@@ -118,6 +150,5 @@ def read_table(
 
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> FleetTables:
     """Read the five fleet tables under ``root`` (``<root>/<table>.<fmt>``)."""
-    tables = {name: read_table(spark, root, name, fmt) for name in TABLES}
     paths = tuple(_table_path(root, name, fmt) for name in TABLES)
-    return FleetTables(**tables, paths=paths)
+    return FleetTables(paths=paths, loader=lambda name: read_table(spark, root, name, fmt))

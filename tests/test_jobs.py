@@ -143,3 +143,13 @@ def test_new_keys_append_and_conflicts_rewrite(spark):
     assert len(table._manifest(table.version())["0"]) == 1
     got = sorted((r.id, r.v) for r in table.read().collect())
     assert got == [("a", "a3"), ("b", "b1"), ("c", "c2"), ("d", "d1"), ("e", "e1"), ("f", "f1")]
+
+
+def test_nightly_run_with_a_missing_table_writes_nothing(spark, odd):
+    partial = scratch()
+    for name in ("work_reports", "machine_catalog"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).write.parquet(os.path.join(partial, f"{name}.parquet"))
+    out = os.path.join(scratch(), "published")
+    with pytest.raises(MissingTableError):
+        jobs.fleet_daily_run(spark, partial, out)
+    assert not os.path.exists(out)
