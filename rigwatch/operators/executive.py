@@ -24,6 +24,7 @@ from rigwatch.operators.cleaning import (
     PRODUCTION_MACHINES_CTE,
 )
 from rigwatch.operators.metrics import (
+    ranking_order,
     FUEL_CONSUMPTION_CTE,
     MACHINE_HOURS_CTE,
     OPERATOR_RANKING_CTE,
@@ -149,7 +150,7 @@ def period_kpis(
     period_reports: DataFrame,
     machine_hours: DataFrame,
     fuel: DataFrame,
-    ranking: DataFrame,
+    operators: DataFrame,
     alerts: DataFrame,
     start: dt.date,
     end: dt.date,
@@ -162,7 +163,7 @@ def period_kpis(
         F.coalesce(distinct_with_null("machine_id"), F.lit(0)).cast("long").alias("machines"),
         F.count(F.lit(1)).alias("reports"),
     )
-    ops = ranking.agg(F.count(F.lit(1)).alias("operators"))
+    ops = operators.agg(F.count(F.lit(1)).alias("operators"))
     n_alerts = alerts.agg(F.count(F.lit(1)).alias("alerts"))
     df = hours.crossJoin(litres).crossJoin(facts).crossJoin(ops).crossJoin(n_alerts)  # one-row sides
     return df.select(
@@ -245,13 +246,14 @@ FROM (SELECT count(*) FILTER (WHERE alert_type = 'NO_REPORT') AS silent,
 EXECUTIVE_ASSESSMENT_SQL = q.with_ctes(EXECUTIVE_ASSESSMENT_CTE, "SELECT * FROM executive_assessment")
 
 
-def operator_kpis(ranking: DataFrame) -> DataFrame:
-    """One row: ranked operators, mean and maximum hours, the operator at position 1."""
-    return ranking.agg(
+def operator_kpis(totals: DataFrame) -> DataFrame:
+    """One row: ranked operators, mean and maximum hours, the operator ranked first."""
+    first = F.struct((-F.col("total_hours")).alias("h"), F.col("operator").alias("o"))
+    return totals.agg(
         F.count(F.lit(1)).alias("operators"),
         F.avg("total_hours").alias("mean_hours"),
         F.max("total_hours").alias("max_hours"),
-        F.min_by("operator", "position").alias("top_operator"),
+        F.min_by("operator", first).alias("top_operator"),
     )
 
 
@@ -406,10 +408,12 @@ FROM (SELECT *, CAST(row_number() OVER (ORDER BY total_hours DESC, machine_id NU
 )
 
 
-def top_operators(ranking: DataFrame, k: int = 5, positive_only: bool = False) -> DataFrame:
-    """The ``k`` best-ranked operators (optionally only positive hours), percent of the first."""
-    df = ranking.filter(F.col("total_hours") > 0) if positive_only else ranking
-    head = df.orderBy("position").limit(k)
+def top_operators(totals: DataFrame, k: int = 5, positive_only: bool = False) -> DataFrame:
+    """The ``k`` best-ranked operators (optionally only positive hours) with their
+    ranking position and percent of the first. Positive hours rank before all
+    others, so filtering first keeps the ranking's positions."""
+    df = totals.filter(F.col("total_hours") > 0) if positive_only else totals
+    head = top_k(df, ranking_order(), k, "position")
     leader = head.agg(F.min_by("total_hours", "position").alias("_leader"))
     return head.crossJoin(leader).select(  # one-row side
         "position",
@@ -490,13 +494,15 @@ def _item(position: int, label: str, value: F.Column) -> F.Column:
 def daily_digest(
     activity: DataFrame,
     machines_top: DataFrame,
-    ranking: DataFrame,
+    operators: DataFrame,
     fuel: DataFrame,
     alerts_ordered: DataFrame,
     n_alerts: int = 10,
 ) -> DataFrame:
     """The daily digest as (section, position, label, value) rows.
 
+    ``operators`` are the operator totals; the five best-ranked are listed.
+
     ``alerts_ordered`` is ``all_alerts(..., keep_order=True)``; its first
     ``n_alerts`` rows in published order are listed, then a 'more' row.
     """
@@ -519,7 +525,7 @@ def daily_digest(
         F.coalesce(F.col("machine_label"), F.col("machine_id")).alias("label"),
         F.col("total_hours").alias("value"),
     )
-    ops = ranking.filter(F.col("position") <= 5).select(
+    ops = top_k(operators, ranking_order(), 5, "position").select(
         F.lit("top_operators").alias("section"),
         F.col("position").cast("int").alias("position"),
         F.col("operator").alias("label"),

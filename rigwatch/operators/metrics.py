@@ -249,8 +249,15 @@ PERIOD_HOURS_SQL = q.with_ctes(PERIOD_HOURS_CTE, "SELECT * FROM period_hours")
 # ---------------------------------------------------------------- operators
 
 
-def operator_ranking(reports: DataFrame) -> DataFrame:
-    """Rank operator names by total hours; positions 1..n, ties by name, never shared."""
+def ranking_order() -> list[Column]:
+    """Ranking order of operators: most hours first, ties by name (binary order)."""
+    return [F.col("total_hours").desc(), F.col("operator").asc()]
+
+
+def operator_totals(reports: DataFrame) -> DataFrame:
+    """Per operator name (NULL and 'nan' left out): hours, days, reports, machines,
+    hours per day. The ranking numbers these rows; results that need only its head
+    or its size read them directly."""
     named = reports.filter(F.col("operator").isNotNull() & (F.col("operator") != "nan"))
     agg = named.groupBy("operator").agg(
         _sum0("hours").alias("total_hours"),
@@ -258,10 +265,14 @@ def operator_ranking(reports: DataFrame) -> DataFrame:
         F.count("report_id").alias("report_count"),
         distinct_with_null("machine_id").alias("machine_count"),
     )
-    agg = agg.withColumn(
+    return agg.withColumn(
         "hours_per_day", round_even(F.col("total_hours") / F.col("active_days"), 2)
     )
-    ranked = ordered_positions(agg, [F.col("total_hours").desc(), F.col("operator").asc()])
+
+
+def operator_ranking(totals: DataFrame) -> DataFrame:
+    """Operators numbered 1..n by total hours, ties by name; positions never shared."""
+    ranked = ordered_positions(totals, ranking_order())
     return ranked.select(
         "position",
         "operator",

@@ -204,13 +204,17 @@ class Fleet:
     def period_litres(self) -> DataFrame:
         return mt.period_litres(self.clean_refuels, self.start, self.end)
 
+    @cached_property
+    def operator_totals(self) -> DataFrame:
+        return mt.operator_totals(self.clean_reports)
+
     @cached_property
     def operator_ranking(self) -> DataFrame:
-        return mt.operator_ranking(self.clean_reports)
+        return mt.operator_ranking(self.operator_totals)
 
     @cached_property
-    def period_operator_ranking(self) -> DataFrame:
-        return mt.operator_ranking(self.period_reports)
+    def period_operator_totals(self) -> DataFrame:
+        return mt.operator_totals(self.period_reports)
 
     @cached_property
     def site_activity(self) -> DataFrame:
@@ -443,7 +447,7 @@ class Fleet:
             self.period_reports,
             self.period_machine_hours,
             self.fuel_consumption,
-            self.period_operator_ranking,
+            self.period_operator_totals,
             self.period_alerts,
             self.start,
             self.end,
@@ -457,7 +461,7 @@ class Fleet:
 
     @cached_property
     def operator_kpis(self) -> DataFrame:
-        return ex.operator_kpis(self.operator_ranking)
+        return ex.operator_kpis(self.operator_totals)
 
     @cached_property
     def fuel_kpis(self) -> DataFrame:
@@ -477,7 +481,7 @@ class Fleet:
 
     @cached_property
     def top_operators(self) -> DataFrame:
-        return ex.top_operators(self.operator_ranking)
+        return ex.top_operators(self.operator_totals)
 
     @cached_property
     def top_fuel_consumers(self) -> DataFrame:
@@ -492,7 +496,7 @@ class Fleet:
         return ex.daily_digest(
             self.daily_activity,
             self.top_machines,
-            self.operator_ranking,
+            self.operator_totals,
             self.fuel_consumption,
             self.all_alerts_ordered,
         )

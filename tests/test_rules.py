@@ -103,7 +103,7 @@ def test_null_operator_counts_as_active_but_is_not_ranked(spark):
     ])
     clean = cl.clean_reports(raw)
     assert mt.daily_activity(clean).first().active_operators == 3
-    assert [r.operator for r in mt.operator_ranking(clean).collect()] == ["op1"]
+    assert [r.operator for r in mt.operator_ranking(mt.operator_totals(clean)).collect()] == ["op1"]
 
 
 def test_ranking_positions_are_never_shared(spark):
@@ -111,7 +111,7 @@ def test_ranking_positions_are_never_shared(spark):
         {"report_id": str(i), "operator": op, "started_at": ts(2), "hours": 5.0}
         for i, op in enumerate(["b", "a", "c"])
     ])
-    ranked = mt.operator_ranking(cl.clean_reports(raw)).orderBy("position").collect()
+    ranked = mt.operator_ranking(mt.operator_totals(cl.clean_reports(raw))).orderBy("position").collect()
     assert [(r.position, r.operator) for r in ranked] == [(1, "a"), (2, "b"), (3, "c")]
 
 
