@@ -62,6 +62,11 @@ class Fleet:
     # intermediate in each branch is cheaper than landing it.
     STAGE_MIN_BYTES = 256 * 1024 * 1024
 
+    def worth_staging(self, min_bytes: int | None = None) -> bool:
+        """Whether the raw reports and refuels reach ``min_bytes`` (file sizes only)."""
+        limit = self.STAGE_MIN_BYTES if min_bytes is None else min_bytes
+        return limit <= 0 or self.tables.input_bytes() >= limit
+
     def stage(
         self, folder: str, names: tuple[str, ...] = STAGED, min_bytes: int | None = None
     ) -> "Fleet":
@@ -76,8 +81,7 @@ class Fleet:
         inputs under ``min_bytes`` (file sizes, no scan) are left as they are.
         Call it before asking for any result.
         """
-        limit = self.STAGE_MIN_BYTES if min_bytes is None else min_bytes
-        if limit > 0 and self.tables.input_bytes() < limit:
+        if not self.worth_staging(min_bytes):
             return self
         spark = self.tables.work_reports.sparkSession
         for name in names:

@@ -28,7 +28,10 @@ PERIOD = FACTS
 def _staged(spark: SparkSession, root: str, name: str, names: tuple[str, ...] = Fleet.STAGED) -> Fleet:
     """A Fleet whose shared intermediates ``names`` are landed once when the
     input is large, for results that read them from many branches."""
-    return Fleet.load(spark, root).stage(work_dir(spark, name), names)
+    fleet = Fleet.load(spark, root)
+    if fleet.worth_staging():
+        fleet.stage(work_dir(spark, name), names)
+    return fleet
 
 
 def _cols(df: DataFrame, *cols: str) -> DataFrame:
