@@ -60,7 +60,7 @@ class Fleet:
     PARTITIONED = {"clean_reports": "work_date", "report_days": "work_date"}
     # Below this many bytes of raw reports and refuels, recomputing a shared
     # intermediate in each branch is cheaper than landing it.
-    STAGE_MIN_BYTES = 256 * 1024 * 1024
+    STAGE_MIN_BYTES = 128 * 1024 * 1024
 
     def worth_staging(self, min_bytes: int | None = None) -> bool:
         """Whether the raw reports and refuels reach ``min_bytes`` (file sizes only)."""
