@@ -24,6 +24,7 @@ from rigwatch.operators import sites as st
 from rigwatch.operators import usage as us
 from rigwatch.params import DEFAULT_PARAMS, FleetParams
 from rigwatch.sources import FleetTables, load_tables
+from rigwatch.sources.sinks import write_by_date
 
 
 class Fleet:
@@ -57,10 +58,10 @@ class Fleet:
         return self
 
     STAGED = ("clean_reports", "clean_refuels", "report_days", "refuel_days", "site_timeline")
-    PARTITIONED = {"clean_reports": "work_date", "report_days": "work_date"}
+    PARTITIONED = {"clean_reports": ("work_date", "report_id"), "report_days": ("work_date", "machine_id")}
     # Below this many bytes of raw reports and refuels, recomputing a shared
     # intermediate in each branch is cheaper than landing it.
-    STAGE_MIN_BYTES = 128 * 1024 * 1024
+    STAGE_MIN_BYTES = 64 * 1024 * 1024
 
     def worth_staging(self, min_bytes: int | None = None) -> bool:
         """Whether the raw reports and refuels reach ``min_bytes`` (file sizes only)."""
@@ -87,11 +88,12 @@ class Fleet:
         for name in names:
             path = f"{folder.rstrip('/')}/{name}"
             df = getattr(self, name)
-            writer = df.write.mode("overwrite")
             if name in self.PARTITIONED:
                 # Period filters on the landed table then prune whole folders.
-                writer = writer.partitionBy(self.PARTITIONED[name])
-            writer.parquet(path)
+                date_col, tie = self.PARTITIONED[name]
+                write_by_date(df, path, date_col, tie)
+            else:
+                df.write.mode("overwrite").parquet(path)
             self.__dict__[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
         return self
 

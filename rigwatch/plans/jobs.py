@@ -27,7 +27,7 @@ from rigwatch.plans.fleet import Fleet
 from rigwatch.session import work_dir
 from rigwatch.sources import load_tables, read_table
 from rigwatch.sources.keyed_table import KeyedTable
-from rigwatch.sources.sinks import write_table
+from rigwatch.sources.sinks import write_by_date, write_table
 from rigwatch.sources.schemas import FUEL_REFUELS, TABLES, WORK_REPORTS
 
 
@@ -40,11 +40,14 @@ def _write(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 
 def _land(
-    spark: SparkSession, df: DataFrame, path: str, partition_by: str | None = None
+    spark: SparkSession, df: DataFrame, path: str, by_date: tuple[str, str] | None = None
 ) -> DataFrame:
-    """Write ``df`` (optionally in one folder per value of ``partition_by``) and
+    """Write ``df`` (optionally one folder per date, see ``write_by_date``) and
     return the written table with its own column order, cutting the lineage."""
-    write_table(df, path, partition_by=[partition_by] if partition_by else None)
+    if by_date:
+        write_by_date(df, path, *by_date)
+    else:
+        write_table(df, path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -124,7 +127,7 @@ def export_load(
     for name, df in raw.items():
         tagged = quarantine_rules(name, df).persist(StorageLevel.DISK_ONLY)
         kept = tagged.filter(F.col("rule").isNull()).drop("rule")
-        by_date = "work_date" if name == "work_reports" else None
+        by_date = ("work_date", "report_id") if name == "work_reports" else None
         clean = _land(spark, _tidy(name, kept), os.path.join(out, name), by_date)
         _write(tagged.filter(F.col("rule").isNotNull()), os.path.join(out, "quarantine", name))
         raw_rows = tagged.count()
@@ -163,7 +166,7 @@ def fleet_daily_run(
     """
     out = _out(spark, out, "fleet_daily_run")
     fleet = Fleet(load_tables(spark, root, input_fmt).require())
-    reports = _land(spark, fleet.clean_reports, os.path.join(out, "clean_reports"), "work_date")
+    reports = _land(spark, fleet.clean_reports, os.path.join(out, "clean_reports"), ("work_date", "report_id"))
     refuels = _land(spark, fleet.clean_refuels, os.path.join(out, "staging", "clean_refuels"))
     fleet.use_cleaned(clean_reports=reports, clean_refuels=refuels)
     results = {

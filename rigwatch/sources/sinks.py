@@ -21,6 +21,18 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     writer.save(path)
 
 
+def write_by_date(df: DataFrame, path: str, date_col: str, tie: str) -> None:
+    """Overwrite ``path`` as Parquet with one folder per value of ``date_col``.
+
+    Rows are first range-partitioned on (date, ``tie``), so each task writes a
+    contiguous slice of dates (few files per folder) and a busy day is still
+    split over several tasks.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, F.col(date_col), F.col(tie))
+    ranged.write.mode("overwrite").partitionBy(date_col).parquet(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """A CSV folder with a header line, UTF-8; an empty result still gets its header."""
     write_table(df, path, "csv")
