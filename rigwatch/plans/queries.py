@@ -20,9 +20,9 @@ def _fleet(spark: SparkSession, root: str) -> Fleet:
 
 FACTS = ("clean_reports", "clean_refuels")
 ROLLUPS = ("report_days", "refuel_days")
-# Results that resolve the default period read the cleaned reports twice (the
-# period, then the result); for large inputs the cleaned facts are landed once.
-PERIOD = FACTS
+# Results that resolve the default period and then read the cleaned reports again
+# land those once for large inputs; results that need only the period do not.
+PERIOD = ("clean_reports",)
 
 
 def _staged(spark: SparkSession, root: str, name: str, names: tuple[str, ...] = Fleet.STAGED) -> Fleet:
@@ -68,7 +68,7 @@ def history_refuels(spark: SparkSession, root: str) -> DataFrame:
 
 def period_bounds(spark: SparkSession, root: str) -> DataFrame:
     """The data's own period: first and last work date and the number of days."""
-    return _staged(spark, root, "period_bounds", PERIOD).period_bounds
+    return _fleet(spark, root).period_bounds
 
 
 def period_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +111,7 @@ def approx_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_fuel(spark: SparkSession, root: str) -> DataFrame:
     """Fleet litres per day within the period."""
-    return _staged(spark, root, "daily_fuel", PERIOD).daily_fuel
+    return _fleet(spark, root).daily_fuel
 
 
 def trend_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +126,7 @@ def period_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def period_litres(spark: SparkSession, root: str) -> DataFrame:
     """Per machine: litres refuelled within the period."""
-    return _staged(spark, root, "period_litres", PERIOD).period_litres
+    return _fleet(spark, root).period_litres
 
 
 def operator_ranking(spark: SparkSession, root: str) -> DataFrame:
@@ -264,17 +264,17 @@ def site_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def report_control(spark: SparkSession, root: str) -> DataFrame:
     """In-scope machines not reporting today: days since the last report, critical or follow-up."""
-    return _staged(spark, root, "report_control", PERIOD).report_control
+    return _fleet(spark, root).report_control
 
 
 def unreported_refuel_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Consecutive refuel days of a machine with no report in between."""
-    return _staged(spark, root, "unreported_refuel_pairs", PERIOD).unreported_refuel_pairs
+    return _fleet(spark, root).unreported_refuel_pairs
 
 
 def refuel_gap_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per machine: refuel pairs without reports and the span they cover."""
-    return _staged(spark, root, "refuel_gap_summary", PERIOD).refuel_gap_summary
+    return _fleet(spark, root).refuel_gap_summary
 
 
 def daily_ledger(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +299,7 @@ def control_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_report_control(spark: SparkSession, root: str) -> DataFrame:
     """Report-control rows without discontinued machines, with status and family."""
-    return _staged(spark, root, "filter_report_control", PERIOD).filter_report_control
+    return _fleet(spark, root).filter_report_control
 
 
 # ---------------------------------------------------------------- usage
@@ -312,17 +312,17 @@ def last_known_state(spark: SparkSession, root: str) -> DataFrame:
 
 def days_since_report(spark: SparkSession, root: str) -> DataFrame:
     """Per machine: whole days from its last report to the start of the period's last day."""
-    return _staged(spark, root, "days_since_report", PERIOD).days_since_report
+    return _fleet(spark, root).days_since_report
 
 
 def utilization_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per machine: mean and spread of positive daily hours over the last 30 days, with labels."""
-    return _staged(spark, root, "utilization_profile", PERIOD).utilization_profile
+    return _fleet(spark, root).utilization_profile
 
 
 def recently_active(spark: SparkSession, root: str) -> DataFrame:
     """Machines with a report or refuel in the ten days before the period end."""
-    return _staged(spark, root, "recently_active", PERIOD).recently_active
+    return _fleet(spark, root).recently_active
 
 
 def fleet_period_usage(spark: SparkSession, root: str) -> DataFrame:
@@ -337,7 +337,7 @@ def operational_status(spark: SparkSession, root: str) -> DataFrame:
 
 def inactive_machines(spark: SparkSession, root: str) -> DataFrame:
     """Roster machines in production silent for more than seven days."""
-    return _staged(spark, root, "inactive_machines", PERIOD).inactive_machines
+    return _fleet(spark, root).inactive_machines
 
 
 # ---------------------------------------------------------------- board
