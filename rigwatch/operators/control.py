@@ -389,3 +389,43 @@ FILTER_REPORT_CONTROL_SQL = q.with_ctes(
 FROM report_control c LEFT JOIN reporting_scope s ON c.code = s.code
 WHERE NOT coalesce(lower({q.strip('s.status')}) = 'discontinuado', false)""",
 )
+
+
+# ---------------------------------------------------------------- idle refuels
+
+
+def idle_refuel_machines(
+    report_days: DataFrame, refuel_days: DataFrame, start: dt.date, end: dt.date
+) -> DataFrame:
+    """Machines that refuelled on days they filed no report within [start, end]:
+    such days, their litres and the first and last of them; most litres first.
+
+    A lighter daily view than the refuel pairs: one anti-join of the two
+    machine-day rollups, then a per-machine aggregate.
+    """
+    in_period = F.col("refuel_day").between(as_date_lit(start), as_date_lit(end))
+    fuel = refuel_days.filter(in_period & (F.col("litres") > 0)).select(
+        "machine_id", F.col("refuel_day").alias("day"), "litres"
+    )
+    worked = report_days.select("machine_id", F.col("work_date").alias("day"))
+    idle = fuel.join(worked, ["machine_id", "day"], "left_anti")
+    per_machine = idle.groupBy("machine_id").agg(
+        F.count(F.lit(1)).alias("idle_days"),
+        F.sum("litres").alias("litres"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    ranked = ordered_positions(per_machine, [F.col("litres").desc(), F.col("machine_id").asc()], "rank")
+    return ranked.select("rank", "machine_id", "idle_days", "litres", "first_day", "last_day")
+
+
+IDLE_REFUEL_MACHINES_SQL = q.with_ctes(
+    {**BOUNDS_CTE, **HISTORY_REPORTS_CTE, **HISTORY_REFUELS_CTE},
+    """SELECT CAST(row_number() OVER (ORDER BY litres DESC, machine_id) AS BIGINT) AS rank, machine_id,
+  idle_days, litres, first_day, last_day
+FROM (SELECT machine_id, count(*) AS idle_days, sum(litres) AS litres, min(day) AS first_day, max(day) AS last_day
+      FROM (SELECT machine_id, refuel_day AS day, sum(litres) AS litres FROM history_refuels, bounds
+            WHERE refuel_day BETWEEN bounds.p_start AND bounds.p_end GROUP BY 1, 2 HAVING sum(litres) > 0) f
+      WHERE NOT EXISTS (SELECT 1 FROM history_reports r WHERE r.machine_id = f.machine_id AND r.work_date = f.day)
+      GROUP BY machine_id)""",
+)

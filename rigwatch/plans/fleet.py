@@ -330,6 +330,10 @@ class Fleet:
     def refuel_gap_summary(self) -> DataFrame:
         return ct.refuel_gap_summary(self.unreported_refuel_pairs)
 
+    @cached_property
+    def idle_refuel_machines(self) -> DataFrame:
+        return ct.idle_refuel_machines(self.report_days, self.refuel_days, self.start, self.end)
+
     @cached_property
     def daily_ledger(self) -> DataFrame:
         return ct.daily_ledger(self.reporting_scope, self.report_days, self.refuel_days)

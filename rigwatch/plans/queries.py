@@ -277,6 +277,11 @@ def refuel_gap_summary(spark: SparkSession, root: str) -> DataFrame:
     return _fleet(spark, root).refuel_gap_summary
 
 
+def idle_refuel_machines(spark: SparkSession, root: str) -> DataFrame:
+    """Machines that refuelled on days without a report in the period, most litres first."""
+    return _fleet(spark, root).idle_refuel_machines
+
+
 def daily_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Per in-scope machine and day: reports, hours, litres and whether it reported."""
     return _fleet(spark, root).daily_ledger

@@ -60,6 +60,7 @@ REFERENCE_SQL: dict[str, str] = {
     "unreported_refuel_pairs": ct.UNREPORTED_REFUEL_PAIRS_SQL,
     "refuel_gap_summary": ct.REFUEL_GAP_SUMMARY_SQL,
     "daily_ledger": ct.DAILY_LEDGER_SQL,
+    "idle_refuel_machines": ct.IDLE_REFUEL_MACHINES_SQL,
     "recent_ledger": ct.RECENT_LEDGER_SQL,
     "control_alerts": ct.CONTROL_ALERTS_SQL,
     "control_counts": ct.CONTROL_COUNTS_SQL,
