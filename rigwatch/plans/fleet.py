@@ -236,7 +236,7 @@ class Fleet:
         return mt.operator_machine_hours(self.period_reports)
 
     @cached_property
-    def litres_quantiles(self) -> DataFrame:
+    def approx_litres_quantiles(self) -> DataFrame:
         return ex.litres_quantiles(self.clean_refuels)
 
     # ------------------------------------------------------------ alerts
@@ -257,6 +257,14 @@ class Fleet:
     def all_alerts(self) -> DataFrame:
         return self.all_alerts_ordered.drop("alert_order")
 
+    @cached_property
+    def alert_counts(self) -> DataFrame:
+        return al.alert_counts(self.all_alerts)
+
+    @cached_property
+    def filter_alerts(self) -> DataFrame:
+        return al.filter_alerts(self.all_alerts)
+
     @cached_property
     def period_alerts(self) -> DataFrame:
         silent = al.silent_machines(self.production_machines, self.period_reports, self.params)

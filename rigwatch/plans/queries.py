@@ -151,7 +151,7 @@ def operator_machine_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_litres_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per machine: refuel count and approximate median and 95th percentile of litres."""
-    return _fleet(spark, root).litres_quantiles
+    return _fleet(spark, root).approx_litres_quantiles
 
 
 # ---------------------------------------------------------------- alerts
@@ -181,16 +181,12 @@ def all_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts per type plus a total row."""
-    from rigwatch.operators.alerts import alert_counts as counts
-
-    return counts(_fleet(spark, root).all_alerts)
+    return _fleet(spark, root).alert_counts
 
 
 def filter_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts, optionally of one type."""
-    from rigwatch.operators.alerts import filter_alerts as pick
-
-    return pick(_fleet(spark, root).all_alerts)
+    return _fleet(spark, root).filter_alerts
 
 
 # ---------------------------------------------------------------- roster
