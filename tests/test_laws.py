@@ -68,3 +68,25 @@ def test_results_do_not_depend_on_partitioning(spark, fleet):
     other = Fleet(shuffled)
     for name in ("operator_ranking", "site_timeline", "report_control", "unreported_refuel_pairs"):
         assert rows_of_spark(getattr(other, name)) == rows_of_spark(getattr(fleet, name)), name
+
+
+def test_empty_facts_still_give_a_full_board(spark, fleet):
+    import datetime as dt
+
+    from rigwatch.sources import FleetTables
+    from rigwatch.sources.schemas import FUEL_REFUELS, WORK_REPORTS
+
+    t = fleet.tables
+    empty = FleetTables(
+        work_reports=spark.createDataFrame([], WORK_REPORTS),
+        fuel_refuels=spark.createDataFrame([], FUEL_REFUELS),
+        machine_catalog=t.machine_catalog,
+        work_sites=t.work_sites,
+        fleet_roster=t.fleet_roster,
+    )
+    quiet = Fleet(empty, start=dt.date(2025, 3, 3), end=dt.date(2025, 6, 30))
+    assert quiet.fleet_board.count() == t.fleet_roster.count()
+    assert quiet.all_alerts.count() == 0
+    assert quiet.machine_hours.count() == 0 and quiet.daily_activity.count() == 0
+    kpis = quiet.period_kpis.first()
+    assert (kpis.total_hours, kpis.reports, kpis.days) == (0.0, 0, 120)
