@@ -153,3 +153,26 @@ def test_nightly_run_with_a_missing_table_writes_nothing(spark, odd):
     with pytest.raises(MissingTableError):
         jobs.fleet_daily_run(spark, partial, out)
     assert not os.path.exists(out)
+
+
+def test_command_line_control_run_publishes_its_tables(spark, odd):
+    from rigwatch.__main__ import main
+
+    out = os.path.join(scratch(), "control")
+    main(["control", odd, out, "--today", "2025-07-01"])
+    assert sorted(os.listdir(out)) == [
+        "control_alerts",
+        "control_counts",
+        "daily_ledger",
+        "report_control",
+        "unreported_refuel_pairs",
+    ]
+
+
+def test_configure_keeps_settings_already_made(spark):
+    from rigwatch.session import configure
+
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "1MB")
+    configure(spark)
+    assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == "1MB"
+    spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
