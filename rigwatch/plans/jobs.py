@@ -26,6 +26,7 @@ from rigwatch.operators import sqltext as q
 from rigwatch.plans.fleet import Fleet
 from rigwatch.session import work_dir
 from rigwatch.sources import load_tables, read_table
+from rigwatch.sources.tables import read_pass_through
 from rigwatch.sources.keyed_table import KeyedTable
 from rigwatch.sources.sinks import write_by_date, write_table
 from rigwatch.sources.schemas import FUEL_REFUELS, TABLES, WORK_REPORTS
@@ -136,6 +137,11 @@ def export_load(
         rows.append(
             (name.lower(), raw_rows, len(df.columns), clean_rows, len(clean.columns), raw_rows - clean_rows)
         )
+    # Exports that are only carried along are landed as read and counted when present.
+    for name, df in read_pass_through(spark, root, fmt).items():
+        landed = _land(spark, df, os.path.join(out, name))
+        n = landed.count()
+        rows.append((name, n, len(df.columns), n, len(df.columns), 0))
     return spark.createDataFrame(rows, EXPORT_LOAD_SCHEMA)
 
 

@@ -79,6 +79,10 @@ FLEET_ROSTER = _schema(
     ("unit_order", I),
 )
 
+# Exports that are landed as they are and never queried: users, contracts and
+# machine arrivals and departures. Their columns are not declared.
+PASS_THROUGH = ("users", "contracts", "machine_movements")
+
 # Table name -> (declared schema, required?)
 TABLES: dict[str, tuple[T.StructType, bool]] = {
     "work_reports": (WORK_REPORTS, True),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rigwatch.sources.schemas import TABLES
+from rigwatch.sources.schemas import PASS_THROUGH, TABLES
 
 
 class MissingTableError(FileNotFoundError):
@@ -148,6 +148,21 @@ def read_table(
     return conform(df, schema)
 
 
+def read_pass_through(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The pass-through exports present under ``root``, read with their own schemas."""
+    out = {}
+    for name in PASS_THROUGH:
+        path = _table_path(root, name, fmt)
+        try:
+            reader = spark.read.format(fmt)
+            if fmt == "csv":
+                reader = reader.option("header", True)
+            out[name] = reader.load(path)
+        except AnalysisException:
+            continue
+    return out
+
+
 def load_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> FleetTables:
     """Read the five fleet tables under ``root`` (``<root>/<table>.<fmt>``)."""
     paths = tuple(_table_path(root, name, fmt) for name in TABLES)

@@ -176,3 +176,18 @@ def test_configure_keeps_settings_already_made(spark):
     configure(spark)
     assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") == "1MB"
     spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_export_load_carries_pass_through_exports(spark, odd):
+    folder = scratch()
+    for name in ("work_reports", "fuel_refuels", "machine_catalog"):
+        spark.read.parquet(os.path.join(odd, f"{name}.parquet")).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    # A made-up users export for the test: two people, columns the library never reads.
+    spark.createDataFrame([("u1", "Ana"), ("u2", "Luis")], "user_id string, name string").write.parquet(
+        os.path.join(folder, "users.parquet")
+    )
+    out = scratch()
+    counts = {r.table_name: r for r in jobs.export_load(spark, folder, out).collect()}
+    assert counts["users"].raw_rows == 2 and counts["users"].quarantined_rows == 0
+    assert counts["work_sites"].raw_rows == 0 and counts["fleet_roster"].raw_rows == 0
+    assert spark.read.parquet(os.path.join(out, "users")).count() == 2
