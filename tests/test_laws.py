@@ -90,3 +90,14 @@ def test_empty_facts_still_give_a_full_board(spark, fleet):
     assert quiet.machine_hours.count() == 0 and quiet.daily_activity.count() == 0
     kpis = quiet.period_kpis.first()
     assert (kpis.total_hours, kpis.reports, kpis.days) == (0.0, 0, 120)
+
+
+def test_thresholds_are_parameters(fleet):
+    from rigwatch.params import FleetParams
+
+    strict = Fleet(fleet.tables, params=FleetParams(silent_hours=1, unusual_fuel_factor=1.5, low_utilization_limit=8))
+    loose = Fleet(fleet.tables, params=FleetParams(silent_hours=10_000, unusual_fuel_factor=10.0, low_utilization_limit=0))
+    assert strict.silent_machines.count() >= fleet.silent_machines.count() >= loose.silent_machines.count()
+    assert {r[0] for r in strict.silent_machines.select("threshold_hours").distinct().collect()} == {1}
+    assert strict.unusual_refuels.count() > fleet.unusual_refuels.count() >= loose.unusual_refuels.count()
+    assert strict.low_utilization.count() >= fleet.low_utilization.count() and loose.low_utilization.count() == 0
