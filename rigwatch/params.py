@@ -40,7 +40,24 @@ NEVER_REPORTED_DAYS = 999
 
 @dataclass(frozen=True)
 class FleetParams:
-    """Every threshold the operators use. Defaults are the fleet's usual rules."""
+    """Every threshold the operators use. Defaults are the fleet's usual rules.
+
+    - ``production_states``: catalog statuses that mean "in production".
+    - ``silent_hours``: hours before the fleet's latest report that make a machine silent.
+    - ``unusual_fuel_factor``, ``unusual_fuel_min_refuels``: a refuel is unusual above
+      factor x its machine's mean, for machines with more than the minimum refuels.
+    - ``low_utilization_limit``: hours per active day below which use is low.
+    - ``report_exempt_families``: catalog equipment families that need not report.
+    - ``site_change_exempt_families``: roster families that never raise a site alarm.
+    - ``site_change_window``: how many latest events the first site-change rule reads.
+    - ``recent_activity_days``: days before the period end that count as recent activity.
+    - ``utilization_days``, ``utilization_min_days``: the utilization window, and the days
+      of data a machine needs for its usage indicator.
+    - ``inactive_days``: days without reports after which a production machine is inactive.
+    - ``critical_days``: days without reports from which report control is critical.
+    - ``health_green``, ``health_yellow``: percent bands for health and compliance.
+    - ``quad_prefix``: the word that starts quad-bike codes.
+    """
 
     production_states: tuple[str, ...] = PRODUCTION_STATES
     silent_hours: int = 24
