@@ -333,6 +333,23 @@ def live_silence_monitor(
     return _run(stream, handle, checkpoint, drain)
 
 
+def read_alert_changes(spark: SparkSession, alerts_log: str) -> DataFrame:
+    """Alert changes per batch from the silence monitor's log: ``raised`` when a
+    machine is silent after a batch but was not after the previous one,
+    ``cleared`` for the reverse. Snapshots hold production machines only, so the
+    comparison joins small tables on (batch, machine)."""
+    snaps = spark.read.parquet(alerts_log).select("batch_id", "machine_id").distinct()
+    earlier = snaps.select((F.col("batch_id") + 1).alias("batch_id"), "machine_id", F.lit(True).alias("_before"))
+    now = snaps.withColumn("_after", F.lit(True))
+    batches = snaps.select("batch_id").distinct()
+    changes = now.join(earlier, ["batch_id", "machine_id"], "full").join(batches, "batch_id", "left_semi")
+    return changes.select(
+        "batch_id",
+        "machine_id",
+        F.when(F.col("_before").isNull(), F.lit("raised")).otherwise(F.lit("cleared")).alias("change"),
+    ).filter(F.col("_before").isNull() | F.col("_after").isNull())
+
+
 def silence_alerts(production: DataFrame, last: DataFrame, params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
     """The silent-machine rule over a per-machine last-report table."""
     ref = last.agg(F.max("last_report_at").alias("_ref"))
