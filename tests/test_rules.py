@@ -391,3 +391,28 @@ def test_report_control_filter_hides_discontinued_in_any_case(spark):
     assert [r.code for r in ct.filter_report_control(control, scope).orderBy("position").collect()] == ["B", "C"]
     hidden = ct.filter_report_control(control, scope, hide_discontinued=False, hide_never=True, text="b")
     assert [r.code for r in hidden.collect()] == ["B"]
+
+
+def test_top_operators_keep_ranking_positions_when_only_positive(spark):
+    raw = reports(spark, [
+        {"report_id": str(i), "operator": op, "started_at": ts(2), "hours": h}
+        for i, (op, h) in enumerate([("a", 5.0), ("b", 0.0), ("c", 10.0), ("d", -1.0)])
+    ])
+    totals = mt.operator_totals(cl.clean_reports(raw))
+    ranked = {r.operator: r.position for r in mt.operator_ranking(totals).collect()}
+    top = ex.top_operators(totals, k=20, positive_only=True).orderBy("position").collect()
+    assert [(r.operator, r.position, r.pct_of_leader) for r in top] == [("c", 1, 100.0), ("a", 2, 50.0)]
+    assert all(ranked[r.operator] == r.position for r in top)
+
+
+def test_machine_history_for_chosen_codes(spark):
+    from rigwatch.operators import board as bd
+
+    links = spark.createDataFrame([("A", "m1"), ("B", "m2"), ("C", None)], "code string, machine_id string")
+    rep = cl.clean_reports(reports(spark, [
+        {"report_id": "r1", "machine_id": "m1", "started_at": ts(2), "hours": 1.0},
+        {"report_id": "r2", "machine_id": "m2", "started_at": ts(20), "hours": 2.0},
+    ]))
+    fuel = cl.clean_refuels(refuels(spark, [{"refuel_id": "f1", "machine_id": "m1", "litres": 5.0}]))
+    got = bd.machine_history(links, rep, fuel, dt.date(2025, 3, 1), dt.date(2025, 3, 10), codes=["A"]).collect()
+    assert sorted((r.code, r.source, r.in_period) for r in got) == [("A", "refuel", False), ("A", "report", True)]
