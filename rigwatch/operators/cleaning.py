@@ -258,6 +258,18 @@ BOUNDS_CTE = {
 }
 
 
+def reported_period(raw: DataFrame) -> DataFrame:
+    """One row (period_start, period_end): the first and last work date of the
+    cleaned reports, computed from the raw rows by an aggregate instead of the
+    keep-first window. Per report ID (NULL is one ID) it takes the start time of
+    the lowest-src_order row that has one, which is exactly the row cleaning keeps."""
+    dated = raw.filter(F.col("started_at").isNotNull())
+    firsts = dated.groupBy("report_id").agg(F.min_by("started_at", "src_order").alias("_t"))
+    return firsts.agg(
+        F.min(F.to_date("_t")).alias("period_start"), F.max(F.to_date("_t")).alias("period_end")
+    )
+
+
 def resolve_period(
     reports: DataFrame, start: dt.date | None = None, end: dt.date | None = None
 ) -> tuple[dt.date | None, dt.date | None]:

@@ -46,6 +46,7 @@ class Fleet:
         self.tables = tables
         self.params = params
         self._start, self._end, self._today = start, end, today
+        self._landed: set[str] = set()
 
     def use_cleaned(
         self, clean_reports: DataFrame | None = None, clean_refuels: DataFrame | None = None
@@ -53,8 +54,10 @@ class Fleet:
         """Use already landed cleaned tables instead of cleaning the raw exports again."""
         if clean_reports is not None:
             self.__dict__["clean_reports"] = clean_reports
+            self._landed.add("clean_reports")
         if clean_refuels is not None:
             self.__dict__["clean_refuels"] = clean_refuels
+            self._landed.add("clean_refuels")
         return self
 
     STAGED = ("clean_reports", "clean_refuels", "report_days", "refuel_days", "site_timeline")
@@ -95,6 +98,7 @@ class Fleet:
             else:
                 df.write.mode("overwrite").parquet(path)
             self.__dict__[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            self._landed.add(name)
         return self
 
     @classmethod
@@ -105,7 +109,17 @@ class Fleet:
 
     @cached_property
     def period(self) -> tuple[dt.date, dt.date]:
-        start, end = cl.resolve_period(self.clean_reports, self._start, self._end)
+        start, end = self._start, self._end
+        if start is None or end is None:
+            if "clean_reports" in self._landed:
+                found = cl.resolve_period(self.clean_reports)
+            else:
+                # One aggregate over the raw reports, not the keep-first window.
+                row = cl.reported_period(self.tables.work_reports).first()
+                found = (row["period_start"], row["period_end"])
+            start = start if start is not None else found[0]
+            end = end if end is not None else found[1]
+        cl.check_period(start, end)
         if start is None or end is None:
             raise ValueError("no cleaned reports, so there is no default period")
         return start, end

@@ -101,3 +101,9 @@ def test_thresholds_are_parameters(fleet):
     assert {r[0] for r in strict.silent_machines.select("threshold_hours").distinct().collect()} == {1}
     assert strict.unusual_refuels.count() > fleet.unusual_refuels.count() >= loose.unusual_refuels.count()
     assert strict.low_utilization.count() >= fleet.low_utilization.count() and loose.low_utilization.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
+def test_period_from_raw_rows_equals_the_cleaned_period(spark, folder):
+    fleet = Fleet.load(spark, os.path.join(data_root(), folder))
+    assert fleet.period == cl.resolve_period(fleet.clean_reports)
