@@ -416,3 +416,17 @@ def test_machine_history_for_chosen_codes(spark):
     fuel = cl.clean_refuels(refuels(spark, [{"refuel_id": "f1", "machine_id": "m1", "litres": 5.0}]))
     got = bd.machine_history(links, rep, fuel, dt.date(2025, 3, 1), dt.date(2025, 3, 10), codes=["A"]).collect()
     assert sorted((r.code, r.source, r.in_period) for r in got) == [("A", "refuel", False), ("A", "report", True)]
+
+
+def test_period_ignores_dropped_copies_of_a_report(spark):
+    raw = reports(spark, [
+        {"report_id": "r1", "started_at": ts(5), "src_order": 1},
+        {"report_id": "r1", "started_at": ts(1), "src_order": 2},  # a later copy, dropped by cleaning
+        {"report_id": "r2", "started_at": None, "src_order": 3},
+        {"report_id": "r2", "started_at": ts(9), "src_order": 4},
+        {"report_id": None, "started_at": ts(7), "src_order": 5},
+        {"report_id": None, "started_at": ts(12), "src_order": 6},  # only the first NULL-ID row is kept
+    ])
+    row = cl.reported_period(raw).first()
+    assert (row.period_start.day, row.period_end.day) == (5, 9)
+    assert cl.resolve_period(cl.clean_reports(raw)) == (row.period_start, row.period_end)
