@@ -1,0 +1,18 @@
+"""Tables that several steps of one operator read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from rigwatch.session import work_dir
+
+
+def landed(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
+
+    A lost executor then costs a reread, not a new run of the steps before, and
+    the planner knows the table's true size when it picks a join.
+    """
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
