@@ -47,21 +47,21 @@ def near_duplicates(
     documents are linked if their sets share at least ``percent`` % of their
     union. Returns one row per row of ``docs``: the ID, ``n_shingles``,
     ``component_id`` (the smallest ID reachable over links, the own one
-    included) and ``kept`` (whether that is the own ID).
+    included), ``kept`` (whether that is the own ID) and ``text_hash``.
 
     A null text counts as empty; a text without words has no shingles and is
     linked with nothing. Equal texts are one node of the link graph, whatever
     their number. Rows that repeat an ID are judged by their own texts. A text
     found only in rows without an ID is linked with nothing.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     id_type = texts.schema["id"].dataType.simpleString()
     rows, per_row = band_rows(percent, bins)
     sketches = landed(
         texts.mapInArrow(
             _sketcher(words, bins, rows, per_row),
-            f"id {id_type}, n_shingles bigint, print binary, bands array<bigint>",
+            f"id {id_type}, text_hash bigint, n_shingles bigint, print binary, bands array<bigint>",
         ),
         "sketches",
     )
@@ -89,13 +89,34 @@ def near_duplicates(
     ).select("print", F.col("component_id").alias("linked_id"))
     own = classes.select("print", F.col("id").alias("class_id")).join(named, "print", "left")
     own = own.select("print", F.coalesce("linked_id", "class_id").alias("component_id"))
-    out = sketches.select("id", "n_shingles", "print").join(own, "print", "left")
+    out = sketches.drop("bands").join(own, "print", "left")
     component = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id"))
     return out.select(
         F.col("id").alias(id_col),
         "n_shingles",
         component.alias("component_id"),
         F.col("id").eqNullSafe(component).alias("kept"),
+        "text_hash",
+    )
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps: one of each group.
+
+    Of rows that repeat both ID and text one stays.
+    """
+    near = landed(near_duplicates(docs, id_col, text_col, **options), "near-duplicates")
+    near = near.select(F.col(id_col).alias("_of"), F.col("text_hash").alias("_hash"), "kept")
+    mark = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+
+    def having(rows: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+        return rows.join(ids, rows[id_col].eqNullSafe(ids["_of"]) & (mark == ids["_hash"]), how)
+
+    rest = having(docs, landed(near.where("not kept").select("_of", "_hash").distinct(), "dropped"), "left_anti")
+    repeated = near.where("kept and _of is not null").groupBy("_of", "_hash").count().where("count > 1")
+    repeated = landed(repeated.select("_of", "_hash"), "repeated")
+    return having(rest, repeated, "left_anti").union(
+        having(rest, repeated, "left_semi").dropDuplicates([id_col, text_col])
     )
 
 
@@ -265,21 +286,22 @@ def _sketcher(words: int, bins: int, bands: int, rows: int):
                 held.append(found)
                 total += len(found)
                 if total >= PASS or at == len(batch):
-                    yield described(batch.column("id").slice(start, len(held)), held)
+                    yield described(batch.slice(start, len(held)), held)
                     start, held, total = at, [], 0
 
-    def described(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def described(batch: pa.RecordBatch, sets: list[np.ndarray]) -> pa.RecordBatch:
         full = [s for s in sets if len(s)]
         keys = band_keys(sketch(full, bins), bands, rows) if full else np.zeros((0, bands), np.int64)
         ends = np.cumsum([0] + [bands * bool(len(s)) for s in sets]).astype(np.int32)
         return pa.RecordBatch.from_arrays(
             [
-                ids,
+                batch.column("id"),
+                batch.column("text_hash"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel())),
             ],
-            names=["id", "n_shingles", "print", "bands"],
+            names=["id", "text_hash", "n_shingles", "print", "bands"],
         )
 
     return run

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from rigwatch.llm.minhash import near_duplicates
+from rigwatch.llm.minhash import near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string, n int"
 
@@ -59,8 +59,16 @@ def test_groups_equal_those_of_all_pairs(spark, words, percent, group):
     rows = _rows()
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA), words=words, percent=percent, group=group).collect()
     assert len(got) == len(rows)
-    assert {r[0]: tuple(r[1:]) for r in got if r[0] is not None} == _all_pairs(rows, words, percent)
+    assert {r[0]: tuple(r[1:4]) for r in got if r[0] is not None} == _all_pairs(rows, words, percent)
 
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(map(str, range(100)))
+    rows = [(1, text), (2, text + " end"), (1, text), (3, "other"), (3, "text"), (4, None), (None, text), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = without_near_duplicates(docs).collect()
+    assert sorted(left, key=str) == sorted([(1, text), (3, "other"), (3, "text"), (4, None), (None, None)], key=str)
