@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from rigwatch.functions import strip
 from rigwatch.functions.dates import as_date_lit
 from rigwatch.operators import sqltext as q
-from rigwatch.operators.cleaning import BOUNDS_CTE, HISTORY_REFUELS_CTE, HISTORY_REPORTS_CTE
-from rigwatch.operators.ordering import ordered_positions
+from rigwatch.operators.cleaning import BOUNDS_CTE, CLEAN_REFUELS_CTE, HISTORY_REFUELS_CTE, HISTORY_REPORTS_CTE
+from rigwatch.operators.ordering import numbered
 from rigwatch.operators.roster import REPORTING_SCOPE_CTE
 from rigwatch.params import DEFAULT_PARAMS, NEVER_REPORTED_DAYS, FleetParams
 
@@ -57,7 +57,7 @@ def report_control(
             F.lit(LEVEL_FOLLOW_UP)
         ),
     )
-    ranked = ordered_positions(df, [F.col("days_since").desc(), F.col("code").asc()])
+    ranked = numbered(df, [F.col("days_since").desc(), F.col("code").asc()])
     return ranked.select(
         "position", "code", "machine_id", "last_report_date", "days_since", "never_reported", "level"
     )
@@ -395,19 +395,18 @@ WHERE NOT coalesce(lower({q.strip('s.status')}) = 'discontinuado', false)""",
 
 
 def idle_refuel_machines(
-    report_days: DataFrame, refuel_days: DataFrame, start: dt.date, end: dt.date
+    clean_reports: DataFrame, clean_refuels: DataFrame, start: dt.date, end: dt.date
 ) -> DataFrame:
     """Machines that refuelled on days they filed no report within [start, end]:
     such days, their litres and the first and last of them; most litres first.
 
-    A lighter daily view than the refuel pairs: one anti-join of the two
-    machine-day rollups, then a per-machine aggregate.
+    A lighter daily view than the refuel pairs: one anti-join of machine-days,
+    then a per-machine aggregate.
     """
-    in_period = F.col("refuel_day").between(as_date_lit(start), as_date_lit(end))
-    fuel = refuel_days.filter(in_period & (F.col("litres") > 0)).select(
-        "machine_id", F.col("refuel_day").alias("day"), "litres"
-    )
-    worked = report_days.select("machine_id", F.col("work_date").alias("day"))
+    day = F.to_date("refuel_date")
+    fuel = clean_refuels.filter(F.col("machine_id").isNotNull() & day.between(as_date_lit(start), as_date_lit(end)))
+    fuel = fuel.groupBy("machine_id", day.alias("day")).agg(F.sum("litres").alias("litres"))
+    worked = clean_reports.select("machine_id", F.col("work_date").alias("day"))
     idle = fuel.join(worked, ["machine_id", "day"], "left_anti")
     per_machine = idle.groupBy("machine_id").agg(
         F.count(F.lit(1)).alias("idle_days"),
@@ -415,17 +414,18 @@ def idle_refuel_machines(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
-    ranked = ordered_positions(per_machine, [F.col("litres").desc(), F.col("machine_id").asc()], "rank")
+    ranked = numbered(per_machine, [F.col("litres").desc(), F.col("machine_id").asc()], "rank")
     return ranked.select("rank", "machine_id", "idle_days", "litres", "first_day", "last_day")
 
 
 IDLE_REFUEL_MACHINES_SQL = q.with_ctes(
-    {**BOUNDS_CTE, **HISTORY_REPORTS_CTE, **HISTORY_REFUELS_CTE},
+    {**BOUNDS_CTE, **CLEAN_REFUELS_CTE},
     """SELECT CAST(row_number() OVER (ORDER BY litres DESC, machine_id) AS BIGINT) AS rank, machine_id,
   idle_days, litres, first_day, last_day
 FROM (SELECT machine_id, count(*) AS idle_days, sum(litres) AS litres, min(day) AS first_day, max(day) AS last_day
-      FROM (SELECT machine_id, refuel_day AS day, sum(litres) AS litres FROM history_refuels, bounds
-            WHERE refuel_day BETWEEN bounds.p_start AND bounds.p_end GROUP BY 1, 2 HAVING sum(litres) > 0) f
-      WHERE NOT EXISTS (SELECT 1 FROM history_reports r WHERE r.machine_id = f.machine_id AND r.work_date = f.day)
+      FROM (SELECT machine_id, CAST(refuel_date AS DATE) AS day, sum(litres) AS litres FROM clean_refuels, bounds
+            WHERE machine_id IS NOT NULL AND CAST(refuel_date AS DATE) BETWEEN bounds.p_start AND bounds.p_end
+            GROUP BY 1, 2) f
+      WHERE NOT EXISTS (SELECT 1 FROM clean_reports r WHERE r.machine_id = f.machine_id AND r.work_date = f.day)
       GROUP BY machine_id)""",
 )

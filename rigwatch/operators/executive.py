@@ -72,7 +72,9 @@ def fleet_health(
     period_reports: DataFrame, machines: DataFrame, production: DataFrame, params: FleetParams = DEFAULT_PARAMS
 ) -> DataFrame:
     """Reporting machines (any status) against production catalog rows, with a band."""
-    reporting = period_reports.agg(distinct_with_null("machine_id").alias("reporting"))
+    # A period without reports has no reporting machines, not an unknown number.
+    machines_seen = F.coalesce(distinct_with_null("machine_id"), F.lit(0)).cast("long")
+    reporting = period_reports.agg(machines_seen.alias("reporting"))
     prod = production.agg(F.count(F.lit(1)).alias("_prod"))
     catalog = machines.agg(F.count(F.lit(1)).alias("_catalog"))
     df = reporting.crossJoin(prod).crossJoin(catalog)  # one-row sides

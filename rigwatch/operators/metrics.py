@@ -23,7 +23,7 @@ from rigwatch.operators.cleaning import (
     CLEAN_REPORTS_CTE,
     PERIOD_REPORTS_CTE,
 )
-from rigwatch.operators.ordering import ordered_positions
+from rigwatch.operators.ordering import numbered
 
 
 def distinct_with_null(c: str) -> Column:
@@ -272,7 +272,7 @@ def operator_totals(reports: DataFrame) -> DataFrame:
 
 def operator_ranking(totals: DataFrame) -> DataFrame:
     """Operators numbered 1..n by total hours, ties by name; positions never shared."""
-    ranked = ordered_positions(totals, ranking_order())
+    ranked = numbered(totals, ranking_order())
     return ranked.select(
         "position",
         "operator",

@@ -1,10 +1,10 @@
-"""Global positions 1..n without moving every row into one task.
+"""Positions 1..n, over all rows or per key, without moving a whole table or key into one task.
 
-``row_number().over(Window.orderBy(...))`` with no partition puts the whole
-input in a single task. ``ordered_positions`` instead range-partitions the rows
-on the sort key, numbers rows inside each sorted partition, and adds the count
-of all earlier partitions, taken from a per-partition count table whose size is
-the number of partitions, not the number of rows.
+``row_number().over(Window.orderBy(...))`` puts its whole partition in a single
+task. ``numbered`` instead range-partitions the rows on the sort key, writes
+them once together with their place in the range, and adds the number of rows
+in earlier ranges. Range bounds come from a sample, so they must be drawn only
+once: counts and places are both read from the written rows.
 
 ``top_k`` is for a short head of a large input: Spark plans ``orderBy().limit``
 as TakeOrderedAndProject (a top-k per partition, then a merge), and the window
@@ -13,81 +13,42 @@ that numbers the k survivors sees only k rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID_SHIFT = 33  # monotonically_increasing_id puts the partition ID above bit 33
+from rigwatch.session import landed
 
 
-def ordered_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1..n following ``order``, which must be a total order.
+def numbered(df: DataFrame, order: list[Column], name: str = "position", keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``name`` = 1..n following ``order``, per value of ``keys`` if given.
 
-    The range exchange is planned once; the count branch and the numbering
-    branch both read it.
+    Ranges follow ``keys`` and then ``order``, so a key with very many rows, even
+    at one moment, is spread over several tasks. Rows that tie are numbered in any order.
     """
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # two readers of this exchange differently, which would change _pid.
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumns(
-        {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
-    )
-    tagged = tagged.withColumn(
-        "_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _PID_SHIFT)
+    by = [*(F.col(k) for k in keys), *order]
+    ranged = df.repartitionByRange(parts, *by).sortWithinPartitions(*by)
+    rows = landed(
+        ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), name
     )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_pid", "_offset")
-    # offsets has one row per partition, so broadcasting it is bounded.
-    out = tagged.join(F.broadcast(offsets), "_pid").withColumn(
-        name, (F.col("_offset") + F.col("_local") + 1).cast("long")
+    runs = rows.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per key and range it reaches into.
+    shifts = runs.select(
+        *(F.col(k).alias(f"_key_{k}") for k in keys),
+        F.col("_range").alias("_of"),
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
     )
-    return out.drop("_pid", "_mid", "_local", "_offset")
+    same = F.col("_range") == F.col("_of")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    out = rows.join(shifts, same).withColumn(name, (F.col("_place") + F.col("_shift")).cast("long"))
+    return out.select(*(c for c in df.columns if c != name), name)
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with ``name`` = 1..k."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
-
-def sequence_by_bucket(
-    df: DataFrame,
-    keys: list[str],
-    bucket: Column,
-    order: list[Column],
-    name: str = "seq",
-) -> DataFrame:
-    """Number each key's rows 1..n in ``order`` without a window over the whole key.
-
-    ``bucket`` must be monotone in ``order`` (for example the day of the event
-    time). Rows are numbered inside each (key, bucket), and each bucket is
-    offset by the row count of the key's earlier buckets. A key holding a third
-    of all rows is thus spread over as many tasks as it has buckets; the only
-    per-key window runs over bucket counts, one row per key and bucket.
-    """
-    b = df.withColumn("_bucket", bucket)
-    counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop(
-        "_n"
-    )
-    local = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
-    numbered = b.withColumn("_local", local)
-    cond = [numbered[k].eqNullSafe(offsets[k]) for k in keys] + [
-        numbered["_bucket"].eqNullSafe(offsets["_bucket"])
-    ]
-    out = numbered.join(offsets, cond, "inner").select(
-        numbered["*"], offsets["_offset"]
-    )
-    out = out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-    return out.drop("_bucket", "_local", "_offset")

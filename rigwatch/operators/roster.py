@@ -15,7 +15,7 @@ from rigwatch.functions import strip
 from rigwatch.functions.text import WHITESPACE_CLASS
 from rigwatch.operators import sqltext as q
 from rigwatch.operators.cleaning import CLEAN_MACHINES_CTE, keep_first
-from rigwatch.operators.ordering import ordered_positions
+from rigwatch.operators.ordering import numbered
 from rigwatch.params import DEFAULT_PARAMS, FleetParams
 
 # A code is 1-4 ASCII letters, a hyphen and the first 1-3 digits, at the start.
@@ -86,7 +86,7 @@ MACHINE_CODES_SQL = q.with_ctes(
 def ordered_roster(roster: DataFrame) -> DataFrame:
     """Roster rows numbered 1..n by group, subgroup, unit and code."""
     order = [F.col(c).asc() for c in ("group_order", "subgroup_order", "unit_order", "code")]
-    return ordered_positions(roster, order).select(
+    return numbered(roster, order).select(
         "position", "code", "family", "group_order", "subgroup_order", "unit_order"
     )
 

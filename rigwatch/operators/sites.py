@@ -3,11 +3,9 @@ timeline and what is derived from it (summary, stays, site-change alarms).
 
 The timeline is ordered per machine, and one pooled machine works at every
 site and files a tenth of all reports. Nothing here runs a window over all of
-one machine's events: sequence numbers come from per-hour offsets
-(``sequence_by_bucket``), stays from equi-joins on (machine, seq), and the
-summary from two-level aggregates. The one exception is ``site_history_lists``,
-which by definition returns one list per machine and source; ``site_history``
-gives the same order in long form.
+one machine's events: sequence numbers come from ranges of the time order
+(``numbered``), stays from equi-joins on (machine, seq), and the summary from
+two-level aggregates.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from rigwatch.functions import normalize_site, strip
 from rigwatch.operators import sqltext as q
 from rigwatch.operators.cleaning import HISTORY_REFUELS_CTE, HISTORY_REPORTS_CTE
-from rigwatch.operators.ordering import sequence_by_bucket
+from rigwatch.operators.ordering import numbered
 from rigwatch.operators.roster import ROSTER_LINKS_CTE
 from rigwatch.params import DEFAULT_PARAMS, FleetParams
 
@@ -104,8 +102,7 @@ def site_timeline(history_reports: DataFrame, refuel_site_rows: DataFrame) -> Da
         F.when(F.col("source") == SOURCE_REPORT, 0).otherwise(1).asc(),
         F.col("src_order").asc(),
     ]
-    # Hour buckets keep even the pooled machine's busiest day spread over tasks.
-    seq = sequence_by_bucket(events, ["machine_id"], F.date_trunc("hour", "event_time"), order, "seq")
+    seq = numbered(events, order, "seq", ["machine_id"])
     return seq.select("machine_id", "seq", "event_time", "site", "source", "src_order")
 
 
@@ -129,48 +126,10 @@ SITE_TIMELINE_CTE = {
 SITE_TIMELINE_SQL = q.with_ctes(SITE_TIMELINE_CTE, "SELECT * FROM site_timeline")
 
 
-def site_history_lists(history_reports: DataFrame, history_refuels: DataFrame) -> DataFrame:
-    """Per machine and source, the raw site values in time order (undated last).
-
-    The lists are unbounded by design; they are collected with a partial
-    aggregate and sorted once per list.
-    """
-
-    def lists(df: DataFrame, source: str, time_col: str, value_col: str) -> DataFrame:
-        rows = df.filter(F.col(value_col).isNotNull())
-        item = F.struct(
-            F.col(time_col).isNull().alias("undated"),
-            F.col(time_col).alias("t"),
-            F.col("src_order").alias("o"),
-            F.col(value_col).alias("v"),
-        )
-        agg = rows.groupBy("machine_id").agg(F.collect_list(item).alias("_items"))
-        return agg.select(
-            "machine_id",
-            F.lit(source).alias("source"),
-            F.transform(F.array_sort("_items"), lambda x: x["v"]).alias("sites"),
-        )
-
-    return lists(history_reports, SOURCE_REPORT, "started_at", "site_text").unionByName(
-        lists(history_refuels, SOURCE_REFUEL, "refuel_date", "site_ref")
-    )
-
-
-SITE_HISTORY_LISTS_SQL = q.with_ctes(
-    {**HISTORY_REPORTS_CTE, **HISTORY_REFUELS_CTE},
-    """SELECT machine_id, 'report' AS source,
-  list(site_text ORDER BY started_at IS NULL, started_at, src_order, site_text) AS sites
-FROM history_reports WHERE site_text IS NOT NULL GROUP BY machine_id
-UNION ALL SELECT machine_id, 'refuel',
-  list(site_ref ORDER BY refuel_date IS NULL, refuel_date, src_order, site_ref)
-FROM history_refuels WHERE site_ref IS NOT NULL GROUP BY machine_id""",
-)
-
 def site_history(history_reports: DataFrame, history_refuels: DataFrame) -> DataFrame:
     """The site history in long form: one row per non-null raw site value, with
     its ``position`` in the machine's time order for that source (undated rows
-    last, in src_order). Same order as ``site_history_lists``, but numbered with
-    per-hour offsets, so no machine's history is gathered in one row or task.
+    last, in src_order). No machine's history is gathered in one row or task.
     """
 
     def rows(df: DataFrame, source: str, time_col: str, value_col: str) -> DataFrame:
@@ -186,10 +145,7 @@ def site_history(history_reports: DataFrame, history_refuels: DataFrame) -> Data
         rows(history_refuels, SOURCE_REFUEL, "refuel_date", "site_ref")
     )
     order = [F.col("event_time").asc_nulls_last(), F.col("src_order").asc(), F.col("site").asc()]
-    # Undated rows sort after every dated one; give them a bucket after all hours.
-    bucket = F.coalesce(F.date_trunc("hour", "event_time"), F.lit("9999-12-31").cast("timestamp_ntz"))
-    numbered = sequence_by_bucket(events, ["machine_id", "source"], bucket, order, "position")
-    return numbered.select("machine_id", "source", "position", "event_time", "site", "src_order")
+    return numbered(events, order, "position", ["machine_id", "source"]).select("machine_id", "source", "position", "event_time", "site", "src_order")
 
 
 SITE_HISTORY_SQL = q.with_ctes(
@@ -235,8 +191,7 @@ def site_stays(timeline: DataFrame) -> DataFrame:
 
     The previous event of (machine, seq) is (machine, seq - 1): an equi-join,
     so the busiest machine's events spread over all tasks by (machine, seq).
-    Run starts are numbered with per-day offsets, and each run's end is the
-    event just before the next run's start.
+    Each run's end is the event just before the next run's start.
     """
     ev = timeline.select("machine_id", "seq", "event_time", "site")
     prev = ev.select(
@@ -247,9 +202,7 @@ def site_stays(timeline: DataFrame) -> DataFrame:
         .filter(F.col("_prev_site").isNull() | (F.col("_prev_site") != F.col("site")))
         .select("machine_id", F.col("seq").alias("_start"), "event_time", "site")
     )
-    starts = sequence_by_bucket(
-        starts, ["machine_id"], F.to_date("event_time"), [F.col("_start").asc()], "stay_no"
-    )
+    starts = numbered(starts, [F.col("_start").asc()], "stay_no", ["machine_id"])
     last_seq = ev.groupBy("machine_id").agg(F.max("seq").alias("_last"))
     nxt = starts.select(
         "machine_id",

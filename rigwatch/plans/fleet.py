@@ -3,7 +3,8 @@
 Each property is a lazy DataFrame built once per ``Fleet`` and reused, so a
 job that asks for several results shares one logical plan per intermediate.
 Nothing runs until the caller's action, except resolving a default period,
-which is a one-row aggregate.
+which is a one-row aggregate, and writing rows that get positions (see
+``rigwatch.operators.ordering``).
 """
 
 from __future__ import annotations
@@ -60,33 +61,19 @@ class Fleet:
             self._landed.add("clean_refuels")
         return self
 
-    STAGED = ("clean_reports", "clean_refuels", "report_days", "refuel_days", "site_timeline")
+    STAGED = ("clean_reports", "clean_refuels", "report_days", "refuel_days")
     PARTITIONED = {"clean_reports": ("work_date", "report_id"), "report_days": ("work_date", "machine_id")}
-    # Below this many bytes of raw reports and refuels, recomputing a shared
-    # intermediate in each branch is cheaper than landing it.
-    STAGE_MIN_BYTES = 128 * 1024 * 1024
 
-    def worth_staging(self, min_bytes: int | None = None) -> bool:
-        """Whether the raw reports and refuels reach ``min_bytes`` (file sizes only)."""
-        limit = self.STAGE_MIN_BYTES if min_bytes is None else min_bytes
-        return limit <= 0 or self.tables.input_bytes() >= limit
-
-    def stage(
-        self, folder: str, names: tuple[str, ...] = STAGED, min_bytes: int | None = None
-    ) -> "Fleet":
+    def stage(self, folder: str, names: tuple[str, ...] = STAGED) -> "Fleet":
         """Land shared intermediates once and read them back from ``folder``.
 
-        Results such as the fleet board draw on the cleaned facts, the
-        machine-day rollups and the site timeline from many branches of one
-        plan; without landing, each branch rescans and re-deduplicates the raw
-        exports, and exchange reuse does not help because column pruning makes
-        the branches differ. Landing also cuts the lineage, so a lost executor
-        recomputes from these files. It pays once the raw facts are large, so
-        inputs under ``min_bytes`` (file sizes, no scan) are left as they are.
-        Call it before asking for any result.
+        Results such as the fleet board draw on the cleaned facts and the
+        machine-day rollups from many branches of one plan; without landing,
+        each branch rescans and re-deduplicates the raw exports, and exchange
+        reuse does not help because column pruning makes the branches differ.
+        Landing also cuts the lineage, so a lost executor recomputes from these
+        files. Call it before asking for any result.
         """
-        if not self.worth_staging(min_bytes):
-            return self
         spark = self.tables.work_reports.sparkSession
         for name in names:
             path = f"{folder.rstrip('/')}/{name}"
@@ -316,10 +303,6 @@ class Fleet:
     def site_timeline(self) -> DataFrame:
         return st.site_timeline(self.history_reports, self.refuel_sites)
 
-    @cached_property
-    def site_history_lists(self) -> DataFrame:
-        return st.site_history_lists(self.history_reports, self.history_refuels)
-
     @cached_property
     def site_history(self) -> DataFrame:
         return st.site_history(self.history_reports, self.history_refuels)
@@ -354,7 +337,7 @@ class Fleet:
 
     @cached_property
     def idle_refuel_machines(self) -> DataFrame:
-        return ct.idle_refuel_machines(self.report_days, self.refuel_days, self.start, self.end)
+        return ct.idle_refuel_machines(self.clean_reports, self.clean_refuels, self.start, self.end)
 
     @cached_property
     def daily_ledger(self) -> DataFrame:

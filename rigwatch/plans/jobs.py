@@ -13,8 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,9 +23,9 @@ from rigwatch.operators import control as ct
 from rigwatch.operators import executive as ex
 from rigwatch.operators import sqltext as q
 from rigwatch.plans.fleet import Fleet
-from rigwatch.session import work_dir
+from rigwatch.session import landed, work_dir
 from rigwatch.sources import load_tables, read_table
-from rigwatch.sources.tables import read_pass_through
+from rigwatch.sources.tables import CSV_OPTIONS, own_columns, read_pass_through
 from rigwatch.sources.keyed_table import KeyedTable
 from rigwatch.sources.sinks import write_by_date, write_table
 from rigwatch.sources.schemas import FUEL_REFUELS, TABLES, WORK_REPORTS
@@ -62,30 +61,32 @@ RULE_REPEATED_REFUEL = "repeated_refuel_id"
 RULE_NO_MACHINE = "missing_machine_id"
 
 
-def _first_by_order(key: str, among: F.Column) -> F.Column:
-    """True for the lowest-src_order row per key among the rows where ``among`` holds."""
-    w = Window.partitionBy(among, F.col(key)).orderBy(F.col("src_order").asc_nulls_last())
-    return F.row_number().over(w) == 1
-
-
 def quarantine_rules(name: str, raw: DataFrame) -> DataFrame:
     """``raw`` plus ``rule``: why cleaning drops the row, NULL for kept rows."""
     if name == "work_reports":
-        started = F.col("started_at").isNotNull()
-        rule = F.when(~started, RULE_NO_START).when(
-            ~_first_by_order("report_id", started), RULE_REPEATED_REPORT
-        )
-    elif name == "fuel_refuels":
+        return _first_kept(raw, "report_id", F.col("started_at").isNotNull(), RULE_NO_START, RULE_REPEATED_REPORT)
+    if name == "fuel_refuels":
         litres = F.col("litres")
         positive = F.coalesce((~F.isnan(litres)) & (litres > 0), F.lit(False))
-        rule = F.when(~positive, RULE_NOT_POSITIVE).when(
-            ~_first_by_order("refuel_id", positive), RULE_REPEATED_REFUEL
-        )
-    elif name == "machine_catalog":
-        rule = F.when(F.col("machine_id").isNull(), RULE_NO_MACHINE)
-    else:
-        rule = F.lit(None).cast("string")
-    return raw.withColumn("rule", rule)
+        return _first_kept(raw, "refuel_id", positive, RULE_NOT_POSITIVE, RULE_REPEATED_REFUEL)
+    rule = F.when(F.col("machine_id").isNull(), RULE_NO_MACHINE) if name == "machine_catalog" else F.lit(None)
+    return raw.withColumn("rule", rule.cast("string"))
+
+
+def _first_kept(raw: DataFrame, key: str, usable: F.Column, unusable: str, repeated: str) -> DataFrame:
+    """Tag all but the lowest-src_order usable row of each key.
+
+    The first rows are found by an aggregate, so the rows of one key, or those
+    without a key, never meet in one task. The rows are landed first, since
+    their row numbers must be the same for the aggregate and the join.
+    """
+    rows = landed(raw.withColumn("_row", F.monotonically_increasing_id()), "tagged")
+    place = F.struct(F.col("src_order").isNull(), F.col("src_order"), F.col("_row"))
+    first = rows.filter(usable).groupBy(key).agg(F.min_by("_row", place).alias("_row"))
+    tagged = rows.join(first.select("_row", F.lit(True).alias("_first")), "_row", "left")
+    return tagged.withColumn(
+        "rule", F.when(~usable, unusable).when(F.col("_first").isNull(), repeated)
+    ).select(*raw.columns, "rule")
 
 
 def _tidy(name: str, kept: DataFrame) -> DataFrame:
@@ -118,30 +119,27 @@ def export_load(
 
     Writes ``<out>/<table>`` (cleaned or, for sites and roster, as read) and
     ``<out>/quarantine/<table>`` (dropped raw rows with their ``rule``), then
-    returns one row of counts per table. Each table is tagged once (one
-    keep-first pass), kept on local disk for the job, and split into the two
-    outputs. A missing required table raises before anything is written.
+    returns one row of counts per table. Each table is tagged once, landed in
+    the shared work folder, and split into the two outputs. Exports that are
+    only carried along are landed as read and not counted. A missing required
+    table raises before anything is written.
     """
     out = _out(spark, out, "export_load")
     raw = {name: read_table(spark, root, name, fmt) for name in TABLES}
     rows = []
     for name, df in raw.items():
-        tagged = quarantine_rules(name, df).persist(StorageLevel.DISK_ONLY)
+        tagged = landed(quarantine_rules(name, df), "quarantine")
         kept = tagged.filter(F.col("rule").isNull()).drop("rule")
         by_date = ("work_date", "report_id") if name == "work_reports" else None
         clean = _land(spark, _tidy(name, kept), os.path.join(out, name), by_date)
         _write(tagged.filter(F.col("rule").isNotNull()), os.path.join(out, "quarantine", name))
         raw_rows = tagged.count()
-        tagged.unpersist()
         clean_rows = clean.count()
         rows.append(
-            (name.lower(), raw_rows, len(df.columns), clean_rows, len(clean.columns), raw_rows - clean_rows)
+            (name.lower(), raw_rows, own_columns(spark, root, name, fmt), clean_rows, len(clean.columns), raw_rows - clean_rows)
         )
-    # Exports that are only carried along are landed as read and counted when present.
     for name, df in read_pass_through(spark, root, fmt).items():
-        landed = _land(spark, df, os.path.join(out, name))
-        n = landed.count()
-        rows.append((name, n, len(df.columns), n, len(df.columns), 0))
+        _write(df, os.path.join(out, name))
     return spark.createDataFrame(rows, EXPORT_LOAD_SCHEMA)
 
 
@@ -184,7 +182,10 @@ def fleet_daily_run(
     }
     for name, df in results.items():
         _write(df, os.path.join(out, name), fmt)
-    return spark.read.format(fmt).schema(results["all_alerts"].schema).load(os.path.join(out, "all_alerts"))
+    reader = spark.read.format(fmt).schema(results["all_alerts"].schema)
+    if fmt == "csv":
+        reader = reader.options(**CSV_OPTIONS)
+    return reader.load(os.path.join(out, "all_alerts"))
 
 
 # ---------------------------------------------------------------- control run
@@ -203,7 +204,7 @@ def control_run(
     the daily ledger, control alerts and control counts."""
     out = _out(spark, out, "control_run")
     fleet = Fleet(load_tables(spark, root, input_fmt).require(), start=start, end=end, today=today)
-    fleet.stage(os.path.join(out, "staging"))
+    fleet.stage(work_dir(spark, "control"), ("report_days", "refuel_days"))
     control = _land(spark, fleet.report_control, os.path.join(out, "report_control"))
     pairs = _land(spark, fleet.unreported_refuel_pairs, os.path.join(out, "unreported_refuel_pairs"))
     _write(fleet.daily_ledger, os.path.join(out, "daily_ledger"))

@@ -20,18 +20,12 @@ def _fleet(spark: SparkSession, root: str) -> Fleet:
 
 FACTS = ("clean_reports", "clean_refuels")
 ROLLUPS = ("report_days", "refuel_days")
-# Results that resolve the default period and then read the cleaned reports again
-# land those once for large inputs; results that need only the period do not.
-PERIOD = ("clean_reports",)
 
 
 def _staged(spark: SparkSession, root: str, name: str, names: tuple[str, ...] = Fleet.STAGED) -> Fleet:
-    """A Fleet whose shared intermediates ``names`` are landed once when the
-    input is large, for results that read them from many branches."""
-    fleet = Fleet.load(spark, root)
-    if fleet.worth_staging():
-        fleet.stage(work_dir(spark, name), names)
-    return fleet
+    """A Fleet whose intermediates ``names`` are landed once, for results that
+    read them from many branches."""
+    return Fleet.load(spark, root).stage(work_dir(spark, name), names)
 
 
 def _cols(df: DataFrame, *cols: str) -> DataFrame:
@@ -73,7 +67,7 @@ def period_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def period_reports(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned reports within the period."""
-    return _staged(spark, root, "period_reports", PERIOD).period_reports
+    return _fleet(spark, root).period_reports
 
 
 def production_machines(spark: SparkSession, root: str) -> DataFrame:
@@ -116,12 +110,12 @@ def daily_fuel(spark: SparkSession, root: str) -> DataFrame:
 
 def trend_stats(spark: SparkSession, root: str) -> DataFrame:
     """Minimum, mean and maximum of daily machines, hours and litres over the period's days with data."""
-    return _staged(spark, root, "trend_stats", PERIOD).trend_stats
+    return _fleet(spark, root).trend_stats
 
 
 def period_hours(spark: SparkSession, root: str) -> DataFrame:
     """Per machine: hours in the period and hours per active day."""
-    return _staged(spark, root, "period_hours", PERIOD).period_hours
+    return _fleet(spark, root).period_hours
 
 
 def period_litres(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +140,7 @@ def fuel_per_hour_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def operator_machine_hours(spark: SparkSession, root: str) -> DataFrame:
     """Hours, reports and active days of each operator on each machine in the period."""
-    return _staged(spark, root, "operator_machine_hours", PERIOD).operator_machine_hours
+    return _fleet(spark, root).operator_machine_hours
 
 
 def approx_litres_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -230,11 +224,6 @@ def site_timeline(spark: SparkSession, root: str) -> DataFrame:
     return _fleet(spark, root).site_timeline
 
 
-def site_history_lists(spark: SparkSession, root: str) -> DataFrame:
-    """Per machine and source, the raw site values in time order, as one list."""
-    return _fleet(spark, root).site_history_lists
-
-
 def site_history(spark: SparkSession, root: str) -> DataFrame:
     """The site history in long form, one numbered row per site value."""
     return _fleet(spark, root).site_history
@@ -247,12 +236,12 @@ def site_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def site_stays(spark: SparkSession, root: str) -> DataFrame:
     """Per machine, runs of consecutive events at one site: where it stayed, from when to when."""
-    return _staged(spark, root, "site_stays", ("site_timeline",)).site_stays
+    return _fleet(spark, root).site_stays
 
 
 def site_changes(spark: SparkSession, root: str) -> DataFrame:
     """Roster machines whose recent events show a change of work site, by three ordered rules."""
-    return _staged(spark, root, "site_changes", ("site_timeline",)).site_changes
+    return _fleet(spark, root).site_changes
 
 
 # ---------------------------------------------------------------- control
@@ -328,12 +317,12 @@ def recently_active(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_period_usage(spark: SparkSession, root: str) -> DataFrame:
     """Roster machines with period hours, litres and litres per hour."""
-    return _staged(spark, root, "fleet_period_usage", PERIOD).fleet_period_usage
+    return _fleet(spark, root).fleet_period_usage
 
 
 def operational_status(spark: SparkSession, root: str) -> DataFrame:
     """Per roster code: no data, no activity, low output or active."""
-    return _staged(spark, root, "operational_status", PERIOD).operational_status
+    return _fleet(spark, root).operational_status
 
 
 def inactive_machines(spark: SparkSession, root: str) -> DataFrame:
@@ -371,7 +360,7 @@ def machine_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_history(spark: SparkSession, root: str) -> DataFrame:
     """Every report and refuel of linked roster machines, flagged in or out of the period."""
-    return _staged(spark, root, "machine_history", PERIOD).machine_history
+    return _fleet(spark, root).machine_history
 
 
 def facet_values(spark: SparkSession, root: str) -> DataFrame:
@@ -389,12 +378,12 @@ def low_utilization(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_health(spark: SparkSession, root: str) -> DataFrame:
     """Machines that reported in the period against production catalog rows, with a band."""
-    return _staged(spark, root, "fleet_health", PERIOD).fleet_health
+    return _fleet(spark, root).fleet_health
 
 
 def reporting_compliance(spark: SparkSession, root: str) -> DataFrame:
     """Share of production machines that reported in the period."""
-    return _staged(spark, root, "reporting_compliance", PERIOD).reporting_compliance
+    return _fleet(spark, root).reporting_compliance
 
 
 def period_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -419,7 +408,7 @@ def fuel_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def day_over_day(spark: SparkSession, root: str) -> DataFrame:
     """The two latest days with data compared for machines and hours."""
-    return _staged(spark, root, "day_over_day", PERIOD).day_over_day
+    return _fleet(spark, root).day_over_day
 
 
 def fuel_share(spark: SparkSession, root: str) -> DataFrame:

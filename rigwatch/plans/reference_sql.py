@@ -51,7 +51,6 @@ REFERENCE_SQL: dict[str, str] = {
     "site_dimension": st.SITE_DIMENSION_SQL,
     "refuel_sites": st.REFUEL_SITES_SQL,
     "site_timeline": st.SITE_TIMELINE_SQL,
-    "site_history_lists": st.SITE_HISTORY_LISTS_SQL,
     "site_history": st.SITE_HISTORY_SQL,
     "site_summary": st.SITE_SUMMARY_SQL,
     "site_stays": st.SITE_STAYS_SQL,

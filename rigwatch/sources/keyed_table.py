@@ -87,8 +87,9 @@ class KeyedTable:
         buckets: int = 64,
         max_folders: int = 8,
     ):
-        """``buckets`` should grow with the table so that one bucket, which one
-        task rewrites per merge, stays around a gigabyte."""
+        """Choose ``buckets`` for the size the table will reach, so that one bucket,
+        which one task rewrites per merge, stays around a gigabyte. It can't change
+        later: a table with more buckets is a new one, merged from the old one's rows."""
         self.spark = spark
         self.path = path
         self.key = key
@@ -113,7 +114,10 @@ class KeyedTable:
         if version == 0:
             return {"buckets": {}, "meta": {}}
         text = self._fs.read_text(self._fs.path("_manifest", f"{version:012d}.json"))
-        return json.loads(text)
+        doc = json.loads(text)
+        if doc.get("n_buckets", self.buckets) != self.buckets:
+            raise ValueError(f"{self.path} has {doc['n_buckets']} buckets; with {self.buckets} its keys wouldn't be found")
+        return doc
 
     def _manifest(self, version: int) -> dict[str, list[str]]:
         return self._manifest_doc(version)["buckets"]
@@ -211,7 +215,7 @@ class KeyedTable:
         new_manifest = {k: list(v) for k, v in manifest.items() if int(k) not in rewrite}
         for bucket in written:
             new_manifest.setdefault(str(bucket), []).append(folder)
-        text = json.dumps({"version": base + 1, "buckets": new_manifest, "meta": meta or {}}, sort_keys=True)
+        text = json.dumps({"version": base + 1, "n_buckets": self.buckets, "buckets": new_manifest, "meta": meta or {}}, sort_keys=True)
         if not self._fs.write_new(self._fs.path("_manifest", f"{base + 1:012d}.json"), text):
             raise RuntimeError(f"another writer committed version {base + 1} of {self.path} first")
         return base + 1

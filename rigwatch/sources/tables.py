@@ -66,25 +66,13 @@ class FleetTables:
                 getattr(self, name)
         return self
 
-    def input_bytes(self, names: tuple[str, ...] = ("work_reports", "fuel_refuels")) -> int:
-        """Bytes on storage of the named input tables (file-system metadata only)."""
-        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        total = 0
-        for path in self.paths:
-            if os.path.basename(path.rstrip("/")).split(".")[0] not in names:
-                continue
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            fs = p.getFileSystem(conf)
-            if fs.exists(p):
-                total += int(fs.getContentSummary(p).getLength())
-        return total
-
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in FleetTables.NAMES}
 
 
+# As write_table writes it: quotes inside text are doubled, and text may hold line breaks.
+CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"'}
+
 # Plain decimal or scientific notation, or the words NaN and Infinity. Spark's
 # try_cast alone also takes Java number syntax such as '8d'.
 NUMBER_TEXT = r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)\s*$"
@@ -139,7 +127,7 @@ def read_table(
         reader = spark.read.format(fmt).options(**(options or {}))
         if fmt == "csv":
             # CSV carries no types: read text under the declared names and cast.
-            reader = reader.option("header", True)
+            reader = reader.options(**CSV_OPTIONS)
         df = reader.load(path)
     except AnalysisException as exc:
         if required:
@@ -148,6 +136,15 @@ def read_table(
     return conform(df, schema)
 
 
+def own_columns(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> int:
+    """How many columns a table's files have themselves; 0 for an absent optional table."""
+    try:
+        reader = spark.read.format(fmt)
+        return len((reader.options(**CSV_OPTIONS) if fmt == "csv" else reader).load(_table_path(root, name, fmt)).columns)
+    except AnalysisException:
+        return 0
+
+
 def read_pass_through(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The pass-through exports present under ``root``, read with their own schemas."""
     out = {}
@@ -156,7 +153,7 @@ def read_pass_through(spark: SparkSession, root: str, fmt: str = "parquet") -> d
         try:
             reader = spark.read.format(fmt)
             if fmt == "csv":
-                reader = reader.option("header", True)
+                reader = reader.options(**CSV_OPTIONS)
             out[name] = reader.load(path)
         except AnalysisException:
             continue

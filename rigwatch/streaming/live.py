@@ -88,10 +88,16 @@ def count_table(spark: SparkSession, path: str, buckets: int = 64) -> KeyedTable
     return _CountTable(spark, path, "k", COUNT_SCHEMA, "_order", buckets)
 
 
-def _apply_once(table: KeyedTable, delta: DataFrame, batch_id: int) -> None:
-    """Merge ``delta`` unless this table already recorded ``batch_id`` (a replay)."""
-    if table.meta().get("batch", -1) < batch_id:
-        table.merge(delta, meta={"batch": batch_id})
+def _apply_once(table: KeyedTable, delta: DataFrame, batch_id: int, checkpoint: str) -> None:
+    """Merge ``delta`` unless this table already recorded the batch (a replay).
+
+    Batch numbers start again with each new checkpoint, so the stream's own ID,
+    which Spark keeps in the checkpoint, is recorded with them.
+    """
+    query = table.spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    done = table.meta()
+    if done.get("query") != query or done.get("batch", -1) < batch_id:
+        table.merge(delta, meta={"batch": batch_id, "query": query})
 
 
 def _signed(rows: DataFrame, value: F.Column, sign: int) -> DataFrame:
@@ -111,7 +117,7 @@ def live_daily_activity(
     Three count tables hold, per work date, the reports of each machine, of
     each operator, and of the day as a whole (with its hours). A batch changes
     them by what its winning rows add minus what the rows they replace took
-    away, so no batch rescans the report history, however late its rows are.
+    away, so the counts are never rebuilt, however late its rows are.
     The count deltas are committed before the report merge and each count table
     records the batch it applied, so a replayed batch neither skips nor
     repeats them.
@@ -130,7 +136,7 @@ def live_daily_activity(
         after = reports.preview(cleaned)
         for part, table in tables.items():
             delta = _signed(after, values[part], 1).unionByName(_signed(before, values[part], -1))
-            _apply_once(table, delta, batch_id)
+            _apply_once(table, delta, batch_id, checkpoint)
         reports.merge(cleaned)
 
     return _run(stream, handle, checkpoint, drain)
@@ -325,9 +331,11 @@ def live_silence_monitor(
             .select("machine_id", F.greatest("_new", "_stored").alias("last_report_at"))
         )
         update = grown.unionByName(recomputed).withColumn("_newest", F.lit(-int(batch_id) - 1).cast("long"))
-        _apply_once(last, update, batch_id)
+        _apply_once(last, update, batch_id, checkpoint)
         reports.merge(cleaned)
-        current = silence_alerts(production, last.read(), params)
+        # Reports without a machine still move the fleet's latest time.
+        latest = reports.read().agg(F.max("started_at").alias("_ref"))
+        current = silence_alerts(production, last.read(), params, latest)
         current.write.mode("overwrite").parquet(f"{alerts_log.rstrip('/')}/batch_id={int(batch_id)}")
 
     return _run(stream, handle, checkpoint, drain)
@@ -350,9 +358,15 @@ def read_alert_changes(spark: SparkSession, alerts_log: str) -> DataFrame:
     ).filter(F.col("_before").isNull() | F.col("_after").isNull())
 
 
-def silence_alerts(production: DataFrame, last: DataFrame, params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
-    """The silent-machine rule over a per-machine last-report table."""
-    ref = last.agg(F.max("last_report_at").alias("_ref"))
+def silence_alerts(
+    production: DataFrame, last: DataFrame, params: FleetParams = DEFAULT_PARAMS, latest: DataFrame | None = None
+) -> DataFrame:
+    """The silent-machine rule over a per-machine last-report table.
+
+    ``latest`` has one row with the fleet's latest time in ``_ref``; by default it is
+    the latest of the table.
+    """
+    ref = latest if latest is not None else last.agg(F.max("last_report_at").alias("_ref"))
     df = (
         production.join(last.select("machine_id", "last_report_at"), "machine_id", "left")
         .crossJoin(ref)  # one row
@@ -426,7 +440,7 @@ def live_unusual_refuels(
         )
         # Deltas first, recorded with the batch ID, then the refuel merge: a
         # replayed batch skips the deltas it already applied.
-        _apply_once(stats, delta, batch_id)
+        _apply_once(stats, delta, batch_id, checkpoint)
         refuels.merge(cleaned)
 
     return _run(stream, handle, checkpoint, drain)

@@ -105,21 +105,12 @@ def test_staged_intermediates_give_the_same_results(spark, odd, con):
     from rigwatch.plans.fleet import Fleet
     from rigwatch.plans.reference_sql import REFERENCE_SQL
 
-    fleet = Fleet.load(spark, odd).stage(scratch(), min_bytes=0)
+    fleet = Fleet.load(spark, odd).stage(scratch())
     assert "report_days" in fleet.__dict__
     for name in ("fleet_board", "machine_scorecard", "control_counts", "daily_digest", "site_changes"):
         assert_same_rows(getattr(fleet, name), con, REFERENCE_SQL[name])
 
 
-def test_small_inputs_are_not_staged(spark, odd):
-    from rigwatch.plans.fleet import Fleet
-
-    fleet = Fleet.load(spark, odd)
-    assert 0 < fleet.tables.input_bytes() < Fleet.STAGE_MIN_BYTES
-    fleet.stage(scratch())
-    assert "clean_reports" not in fleet.__dict__
-
-
 def test_new_keys_append_and_conflicts_rewrite(spark):
     from pyspark.sql import types as T
 
@@ -188,6 +179,11 @@ def test_export_load_carries_pass_through_exports(spark, odd):
     )
     out = scratch()
     counts = {r.table_name: r for r in jobs.export_load(spark, folder, out).collect()}
-    assert counts["users"].raw_rows == 2 and counts["users"].quarantined_rows == 0
+    assert len(counts) == 5 and counts["work_sites"].raw_columns == 0
     assert counts["work_sites"].raw_rows == 0 and counts["fleet_roster"].raw_rows == 0
     assert spark.read.parquet(os.path.join(out, "users")).count() == 2
+
+
+def test_nightly_run_returns_the_same_alerts_from_csv(spark, odd):
+    rows = [jobs.fleet_daily_run(spark, odd, scratch(), fmt).count() for fmt in ("parquet", "csv")]
+    assert rows[0] == rows[1]

@@ -430,3 +430,34 @@ def test_period_ignores_dropped_copies_of_a_report(spark):
     row = cl.reported_period(raw).first()
     assert (row.period_start.day, row.period_end.day) == (5, 9)
     assert cl.resolve_period(cl.clean_reports(raw)) == (row.period_start, row.period_end)
+
+
+def test_a_period_without_reports_is_red(spark, odd_dir):
+    from datetime import date
+
+    from rigwatch.plans.fleet import Fleet
+
+    health = Fleet.load(spark, odd_dir, start=date(1990, 1, 1), end=date(1990, 1, 2)).fleet_health.first()
+    assert (health.reporting, health.health_pct, health.band) == (0, 0.0, "red")
+
+
+def test_a_refuel_with_a_padded_machine_meets_its_report(spark):
+    from datetime import date, datetime
+
+    from rigwatch.operators import cleaning, control
+    from rigwatch.sources.schemas import FUEL_REFUELS, WORK_REPORTS
+    from rigwatch.sources.tables import conform
+
+    day = datetime(2025, 5, 5, 8)
+    reports = spark.createDataFrame([("r", "m1", day, 0)], "report_id string, machine_id string, started_at timestamp_ntz, src_order long")
+    refuels = spark.createDataFrame(
+        [("a", "m1 ", day, 10.0, 0), ("b", "m2 ", day, 10.0, 1), ("b", "m2", day, 10.0, 2)],
+        "refuel_id string, machine_id string, refuel_date timestamp_ntz, litres double, src_order long",
+    )
+    idle = control.idle_refuel_machines(
+        cleaning.clean_reports(conform(reports, WORK_REPORTS)),
+        cleaning.clean_refuels(conform(refuels, FUEL_REFUELS)),
+        date(2025, 5, 1),
+        date(2025, 5, 31),
+    )
+    assert [(r.machine_id, r.litres) for r in idle.collect()] == [("m2", 10.0)]

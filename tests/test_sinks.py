@@ -66,3 +66,15 @@ def test_lenient_cast_rejects_java_only_numbers(spark):
     assert nums[:3] == [8.0, None, 1000.0] and nums[3] != nums[3] and nums[4] is None
     ts = df.select(lenient_cast(F.col("v"), T.StringType(), T.TimestampNTZType())).collect()
     assert ts[5][0].hour == 8 and ts[4][0] is None
+
+
+def test_csv_keeps_line_breaks_and_quotes(spark, tmp_path):
+    from rigwatch.sources.sinks import write_csv
+    from rigwatch.sources.tables import read_table
+
+    # Made-up descriptions with what free text may hold.
+    texts = ['line one\nline "two", end', 'a \\ b', "plain"]
+    rows = spark.createDataFrame([(str(i), t, i) for i, t in enumerate(texts)], "report_id string, description string, src_order long")
+    write_csv(rows, str(tmp_path / "work_reports.csv"))
+    back = read_table(spark, str(tmp_path), "work_reports", "csv").orderBy("src_order").collect()
+    assert [r.description for r in back] == texts
