@@ -1,7 +1,7 @@
 """Fleet codes: extracting them from catalog text, ordering and linking the roster.
 
 The roster is the list of codes the fleet is managed by; the catalog names a
-machine's code inside free text such as ``[CT-14 RCKP70] - FOTON``. Codes are
+machine's code inside free text such as ``[ZQ-203 ABXY12] - ACME``. Codes are
 extracted with native regular expressions, then equi-joined, so nothing here
 runs Python per row.
 """
