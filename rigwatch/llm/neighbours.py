@@ -55,6 +55,10 @@ def nearest(
     base = usable(vectors.select(*ids), "vector").where("id is not null")
     asked = usable(queries.select(*ids), "vector").where("id is not null")
     kind = base.schema["id"].dataType.simpleString()
+    # However many vectors are equal, only the k + 1 smallest of their IDs can be an answer (one may be the query's own).
+    equal = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id")
+    base = base.distinct().withColumn("place", F.row_number().over(equal)).where(F.col("place") <= k + 1).drop("place")
+    base = landed(base, "vectors")
     sample = base.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()
     if not sample.num_rows:
         return vectors.sparkSession.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
@@ -174,7 +178,8 @@ def _search(k: int, planes: np.ndarray, limit: float):
             boxes = Cells([], low, high)
             for one, name in zip(asked, np.asarray(queries["id"])):
                 at, scores = _nearest(one, vectors, ids != name, boxes.distances((one @ planes)[None])[0], starts, k, limit)
-                found += [(name, ids[i], s) for i, s in zip(at, scores)]
+                best = sorted(zip(scores.tolist(), ids[at].tolist()), key=lambda found: (-found[0], found[1]))[:k]
+                found += [(name, one_id, score) for score, one_id in best]
         kind = queries.schema.field("id").type
         columns = zip(*found) if found else ([], [], [])
         kinds = (kind, kind, pa.float64())
@@ -207,7 +212,7 @@ def _nearest(one, vectors, allowed, gaps, starts, k, limit) -> tuple[np.ndarray,
     nearness = np.full(len(vectors), -np.inf)
     order = np.argsort(gaps)
     at, step, kth = 0, 4, -np.inf
-    while at < len(order) and (kth == -np.inf or gaps[order[at]] <= limit * (2 - 2 * kth)):
+    while at < len(order) and (kth == -np.inf or gaps[order[at]] <= limit * (2 - 2 * kth) + 1e-9):
         own = np.concatenate([np.arange(starts[i], starts[i + 1]) for i in order[at : at + step]])
         own = own[allowed[own]]
         nearness[own] = vectors[own] @ one

@@ -49,6 +49,17 @@ def test_nearest_finds_what_a_full_search_finds(spark, per_cell):
     assert hits >= 0.97 * wanted
 
 
+def test_nearest_takes_the_smallest_ids_of_many_equal_vectors(spark):
+    rng = np.random.default_rng(4)
+    hot = rng.normal(size=16).tolist()
+    rows = [(i, hot if i % 2 else rng.normal(size=16).tolist(), 0, "") for i in rng.permutation(2000).tolist()]
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = {}
+    for r in nearest(df, df.where("vec_id in (3, 25, 1999)")).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {3: [1, 5, 7, 9, 11], 25: [1, 3, 5, 7, 9], 1999: [1, 3, 5, 7, 9]}
+
+
 def test_nearest_with_few_or_no_vectors(spark):
     two = spark.createDataFrame([(1, [1.0, 0.0], 0, ""), (2, [1.0, 1.0], 0, "")], SCHEMA)
     assert [(r.query_id, r["rank"], r.vec_id) for r in nearest(two, two).orderBy("query_id").collect()] == [(1, 1, 2), (2, 1, 1)]
