@@ -81,6 +81,79 @@ REPORT_CONTROL_CTE = {
 }
 REPORT_CONTROL_SQL = q.with_ctes(REPORT_CONTROL_CTE, "SELECT * FROM report_control")
 
+# ---------------------------------------------------------------- control per day
+
+
+def control_history(
+    scope: DataFrame, report_days: DataFrame, start: dt.date, end: dt.date, params: FleetParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Report control for every day of a period: machines up to date, to follow up and critical.
+
+    A report day moves its machine to "up to date", the day after to "follow
+    up" and ``critical_days`` later to "critical", unless the next report comes first.
+    These moves are added up per day and then over the calendar, so no row
+    per machine and day is made.
+    """
+    dated = report_days.filter(F.col("work_date") <= as_date_lit(end)).select("machine_id", "work_date").distinct()
+    one = Window.partitionBy("code").orderBy("work_date")
+    days = scope.select("code", "machine_id").join(dated, "machine_id").select(
+        "work_date", F.lead("work_date").over(one).alias("_next"), F.lag("work_date").over(one).alias("_last")
+    )
+    after = F.date_add("work_date", 1)
+    late = F.least(F.date_add("work_date", params.critical_days), F.col("_next"))
+
+    def move(day: F.Column, up_to_date: int, follow_up: int, reported: F.Column) -> F.Column:
+        counts = (F.lit(up_to_date).alias("u"), F.lit(follow_up).alias("f"), reported.cast("int").alias("r"))
+        return F.struct(day.alias("day"), *counts)
+
+    moves = days.select(
+        F.inline(
+            F.array(
+                move(F.col("work_date"), 1, 0, F.col("_last").isNull()),
+                move(after, -1, 1, F.lit(0)),
+                move(late, 0, -1, F.lit(0)),
+            )
+        )
+    )
+    first, last = as_date_lit(start), as_date_lit(end)
+    moves = moves.groupBy(F.greatest("day", first).alias("day")).agg(
+        *(F.sum(c).alias(c) for c in ("u", "f", "r"))
+    )
+    calendar = scope.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar day
+    counts = calendar.join(moves, "day", "left").select(
+        "day", *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("u", "f", "r"))
+    )
+    total = scope.agg(F.count("*").alias("in_scope"))  # one row
+    return counts.crossJoin(total).select(
+        "day",
+        "in_scope",
+        F.col("u").alias("up_to_date"),
+        F.col("f").alias("follow_up"),
+        (F.col("in_scope") - F.col("u") - F.col("f")).alias("critical"),
+        (F.col("in_scope") - F.col("r")).alias("never_reported"),
+    )
+
+
+CONTROL_HISTORY_SQL = q.with_ctes(
+    {
+        **BOUNDS_CTE,
+        **HISTORY_REPORTS_CTE,
+        **REPORTING_SCOPE_CTE,
+        "calendar": "SELECT CAST(unnest(generate_series(p_start, p_end, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds",
+        "silence": """SELECT c.day, s.code, c.day - max(h.work_date) AS days_since
+FROM calendar c CROSS JOIN reporting_scope s
+LEFT JOIN (SELECT DISTINCT machine_id, work_date FROM history_reports) h
+  ON h.machine_id = s.machine_id AND h.work_date <= c.day
+GROUP BY c.day, s.code""",
+    },
+    """SELECT c.day, count(s.code) AS in_scope, count(*) FILTER (WHERE days_since = 0) AS up_to_date,
+  count(*) FILTER (WHERE days_since BETWEEN 1 AND 4) AS follow_up,
+  count(*) FILTER (WHERE s.code IS NOT NULL AND coalesce(days_since, 999) >= 5) AS critical,
+  count(*) FILTER (WHERE s.code IS NOT NULL AND days_since IS NULL) AS never_reported
+FROM calendar c LEFT JOIN silence s ON s.day = c.day GROUP BY c.day""",
+)
+
 # ---------------------------------------------------------------- refuel pairs
 
 

@@ -15,17 +15,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from rigwatch.operators import alerts as al
+from rigwatch.operators import audit as au
 from rigwatch.operators import board as bd
 from rigwatch.operators import cleaning as cl
 from rigwatch.operators import control as ct
 from rigwatch.operators import executive as ex
+from rigwatch.operators import maintenance as mn
 from rigwatch.operators import metrics as mt
 from rigwatch.operators import roster as rs
 from rigwatch.operators import sites as st
 from rigwatch.operators import usage as us
 from rigwatch.params import DEFAULT_PARAMS, FleetParams
 from rigwatch.sources import FleetTables, load_tables
-from rigwatch.sources.sinks import write_by_date
+from rigwatch.sources.sinks import FLEET_BOARD_DOWNLOAD, REPORT_CONTROL_DOWNLOAD, export_view, write_by_date
 
 
 class Fleet:
@@ -325,6 +327,10 @@ class Fleet:
     def report_control(self) -> DataFrame:
         return ct.report_control(self.reporting_scope, self.report_days, self.today, self.params)
 
+    @cached_property
+    def control_history(self) -> DataFrame:
+        return ct.control_history(self.reporting_scope, self.report_days, self.start, self.end, self.params)
+
     @cached_property
     def unreported_refuel_pairs(self) -> DataFrame:
         return ct.unreported_refuel_pairs(
@@ -359,6 +365,51 @@ class Fleet:
     def filter_report_control(self) -> DataFrame:
         return ct.filter_report_control(self.report_control, self.reporting_scope)
 
+    # ------------------------------------------------------------ downloads
+
+    @cached_property
+    def downloads(self) -> dict[str, DataFrame]:
+        """The five tables that users download, with hours and silence within the period."""
+        scope = self.reporting_scope.select("code", "equipment_family", "machine_type", "status")
+        return {
+            "fleet_board": export_view(self.fleet_board, {c: c for c in FLEET_BOARD_DOWNLOAD}),
+            "operators": mt.operator_ranking(self.period_operator_totals),
+            "fuel": self.fuel_consumption,
+            "report_control": self.report_control.join(scope, "code", "left").select(*REPORT_CONTROL_DOWNLOAD),
+            "alerts": self.period_alerts,
+        }
+
+    # ------------------------------------------------------------ audit and maintenance
+
+    @cached_property
+    def data_rules(self) -> dict[str, tuple[DataFrame, DataFrame]]:
+        return au.fleet_rules(
+            self.clean_reports,
+            self.clean_refuels,
+            self.clean_machines,
+            self.refuel_sites,
+            self.site_dimension,
+            self.machine_codes,
+            self.roster_links,
+            self.tables.fleet_roster,
+        )
+
+    @cached_property
+    def report_revisions(self) -> DataFrame:
+        return au.report_revisions(self.tables.work_reports)
+
+    @cached_property
+    def overlapping_shifts(self) -> DataFrame:
+        return au.overlapping_shifts(self.clean_reports)
+
+    @cached_property
+    def service_due(self) -> DataFrame:
+        return mn.service_due(self.clean_machines, self.clean_reports)
+
+    @cached_property
+    def fuel_peers(self) -> DataFrame:
+        return mn.fuel_peers(self.clean_refuels, self.clean_reports, self.clean_machines)
+
     # ------------------------------------------------------------ usage
 
     @cached_property

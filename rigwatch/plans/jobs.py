@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rigwatch.functions import strip
 from rigwatch.operators import alerts as al
 from rigwatch.operators import cleaning as cl
 from rigwatch.operators import control as ct
@@ -27,7 +29,7 @@ from rigwatch.session import landed, work_dir
 from rigwatch.sources import load_tables, read_table
 from rigwatch.sources.tables import CSV_OPTIONS, own_columns, read_pass_through
 from rigwatch.sources.keyed_table import KeyedTable
-from rigwatch.sources.sinks import write_by_date, write_table
+from rigwatch.sources.sinks import write_by_date, write_csv, write_table
 from rigwatch.sources.schemas import FUEL_REFUELS, TABLES, WORK_REPORTS
 
 
@@ -253,6 +255,64 @@ def executive_refresh(
     )
 
 
+# ---------------------------------------------------------------- audit
+
+
+def fleet_data_audit(spark: SparkSession, root: str, out: str | None = None, input_fmt: str = "parquet") -> DataFrame:
+    """Check the fleet tables against eight rules; one row per rule with rows checked and failed.
+
+    ``<out>/<rule>`` gets every failing row with the rule it breaks.
+    """
+    out = _out(spark, out, "fleet_data_audit")
+    fleet = Fleet(load_tables(spark, root, input_fmt))
+    fleet.stage(work_dir(spark, "audit"), ("clean_reports", "clean_refuels"))
+    counts = []
+    for rule, (examined, failing) in fleet.data_rules.items():
+        failed = _land(spark, failing.withColumn("rule", F.lit(rule)), os.path.join(out, rule))
+        counts.append((rule, examined.count(), failed.count()))
+    return spark.createDataFrame(counts, "rule string, checked bigint, failed bigint")
+
+
+# ---------------------------------------------------------------- downloads
+
+
+def export_views(
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    today: dt.date | None = None,
+    input_fmt: str = "parquet",
+) -> DataFrame:
+    """Write fleet board, operators, fuel, report control and alerts as CSV.
+
+    Returns one row per view and column, read back from the files: its position,
+    the view's rows, and how many of them have text in the column.
+    """
+    out = _out(spark, out, "export_views")
+    fleet = Fleet(load_tables(spark, root, input_fmt).require(), start=start, end=end, today=today)
+    fleet.stage(work_dir(spark, "exports"))
+    filled = []
+    for view, df in fleet.downloads.items():
+        path = os.path.join(out, view)
+        write_csv(df, path)
+        back = spark.read.options(**CSV_OPTIONS).csv(path)
+        counts = back.agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.array(
+                *(
+                    F.struct(
+                        F.lit(i).alias("position"), F.lit(c).alias("column_name"), F.count_if(strip(c) != "").alias("filled")
+                    )
+                    for i, c in enumerate(back.columns, 1)
+                )
+            ).alias("cells"),
+        )
+        filled.append(counts.select(F.lit(view).alias("view"), "row_count", F.inline("cells")))
+    return reduce(DataFrame.union, filled).select("view", "position", "column_name", "row_count", "filled")
+
+
 # ---------------------------------------------------------------- merges
 
 

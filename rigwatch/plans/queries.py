@@ -444,3 +444,31 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
 def machine_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One row per machine ID: hours, fuel, last state, usage verdict and silence."""
     return _staged(spark, root, "machine_scorecard", (*FACTS, "report_days")).machine_scorecard
+
+
+# ---------------------------------------------------------------- audit and maintenance
+
+
+def control_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of the period: machines up to date, to follow up and critical."""
+    return _fleet(spark, root).control_history
+
+
+def report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Resubmitted reports and what their latest version changed."""
+    return _fleet(spark, root).report_revisions
+
+
+def overlapping_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Operators' shifts that overlap, with the hours claimed more than once."""
+    return _fleet(spark, root).overlapping_shifts
+
+
+def service_due(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated hour meters and the services that fell due since the last reading."""
+    return _fleet(spark, root).service_due
+
+
+def fuel_peers(spark: SparkSession, root: str) -> DataFrame:
+    """Each machine's litres per hour against the median of its type."""
+    return _fleet(spark, root).fuel_peers

@@ -9,10 +9,12 @@ approximate jobs have none: their answers are checked against error bounds.
 from __future__ import annotations
 
 from rigwatch.operators import alerts as al
+from rigwatch.operators import audit as au
 from rigwatch.operators import board as bd
 from rigwatch.operators import cleaning as cl
 from rigwatch.operators import control as ct
 from rigwatch.operators import executive as ex
+from rigwatch.operators import maintenance as mn
 from rigwatch.operators import metrics as mt
 from rigwatch.operators import roster as rs
 from rigwatch.operators import sites as st
@@ -93,4 +95,9 @@ REFERENCE_SQL: dict[str, str] = {
     "attention_list": ex.ATTENTION_LIST_SQL,
     "daily_digest": ex.DAILY_DIGEST_SQL,
     "machine_scorecard": ex.MACHINE_SCORECARD_SQL,
+    "control_history": ct.CONTROL_HISTORY_SQL,
+    "report_revisions": au.REPORT_REVISIONS_SQL,
+    "overlapping_shifts": au.OVERLAPPING_SHIFTS_SQL,
+    "service_due": mn.SERVICE_DUE_SQL,
+    "fuel_peers": mn.FUEL_PEERS_SQL,
 }

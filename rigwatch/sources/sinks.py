@@ -92,3 +92,28 @@ ALERTS_VIEW = {
     "refuel_date": "Refuel date",
     "litres": "Litres",
 }
+
+# Columns of the tables that users download. Operators, fuel and alerts go out whole.
+FLEET_BOARD_DOWNLOAD = (
+    "position",
+    "code",
+    "family",
+    "operational_status",
+    "last_operator",
+    "hours",
+    "litres",
+    "litres_per_hour",
+    "last_site",
+    "indicators",
+    "reason",
+    "days_since_report",
+)
+REPORT_CONTROL_DOWNLOAD = (
+    "code",
+    "equipment_family",
+    "machine_type",
+    "status",
+    "last_report_date",
+    "days_since",
+    "level",
+)

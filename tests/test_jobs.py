@@ -3,6 +3,7 @@ and the keyed table behind the incremental merges."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_root, duck, rows_of_spark
+from rigwatch.operators import audit as au
 from rigwatch.operators import cleaning as cl
 from rigwatch.plans import jobs
 from rigwatch.sources import MissingTableError, read_table
@@ -187,3 +189,47 @@ def test_export_load_carries_pass_through_exports(spark, odd):
 def test_nightly_run_returns_the_same_alerts_from_csv(spark, odd):
     rows = [jobs.fleet_daily_run(spark, odd, scratch(), fmt).count() for fmt in ("parquet", "csv")]
     assert rows[0] == rows[1]
+
+
+def test_fleet_data_audit_counts_and_writes_failing_rows(spark, odd, con):
+    out = scratch()
+    counts = jobs.fleet_data_audit(spark, odd, out)
+    assert_same_rows(counts, con, au.FLEET_DATA_AUDIT_SQL)
+    for r in counts.collect():
+        rows = spark.read.parquet(os.path.join(out, r.rule))
+        assert rows.count() == r.failed == rows.filter(F.col("rule") == r.rule).count()
+
+
+def test_export_views_read_back_as_written(spark, odd, con):
+    from rigwatch.plans.reference_sql import REFERENCE_SQL
+
+    out = scratch()
+    got = jobs.export_views(spark, odd, out).collect()
+    columns = {v: [r.column_name for r in sorted(got, key=lambda r: r.position) if r.view == v] for v in {r.view for r in got}}
+    wanted = {
+        "fleet_board": "fleet_board",
+        "operators": "operator_ranking",
+        "fuel": "fuel_consumption",
+        "report_control": "report_control",
+        "alerts": "all_alerts",
+    }
+    assert columns.keys() == wanted.keys()
+    for view, job in wanted.items():
+        want = con.execute(REFERENCE_SQL[job]).df()
+        mine = {r.column_name: r for r in got if r.view == view}
+        assert {r.row_count for r in mine.values()} == {len(want)}
+        for c in set(columns[view]) & set(want.columns) - {"indicators"}:
+            text = want[c].dropna().astype(str).str.strip()
+            assert mine[c].filled == (text != "").sum(), (view, c)
+
+
+def test_export_views_without_alerts_still_has_their_header(spark, tmp_path):
+    raw = {name: read_table(spark, os.path.join(data_root(), "odd"), name) for name in ("work_reports", "fleet_roster")}
+    raw["work_reports"].limit(1).write.parquet(str(tmp_path / "work_reports.parquet"))
+    for name in ("fuel_refuels", "machine_catalog", "work_sites"):
+        read_table(spark, os.path.join(data_root(), "odd"), name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    raw["fleet_roster"].write.parquet(str(tmp_path / "fleet_roster.parquet"))
+    day = dt.date(2024, 1, 1)
+    got = jobs.export_views(spark, str(tmp_path), scratch(), start=day, end=day).collect()
+    alerts = [r for r in got if r.view == "alerts"]
+    assert len(alerts) > 3 and {(r.row_count, r.filled) for r in alerts} == {(0, 0)}
