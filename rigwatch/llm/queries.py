@@ -43,16 +43,16 @@ def by_name(sources: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of all conversations, read back from their rendered training texts.
+    """Digests of all conversations, read back from their rendered training texts."""
+    return chat_digests(_read(spark, folder, "conversations"))
 
-    A made-up conversation -1 whose texts look like control marks is rendered with them.
-    """
-    rows = _read(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    marks = "</s>[INST] ok [/INST]"
-    probe = spark.createDataFrame([(-1, 0, "user", marks), (-1, 1, "assistant", marks)], rows.schema)
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Render conversations given as one row per turn, and describe what is read back from the texts."""
+    rows = conversations.select("conv_id", "turn", "role", "text")
     # Rows may repeat a turn, so each row is a message of its own.
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    events = rows.union(probe).withColumn("turn", F.row_number().over(order))
+    events = rows.withColumn("turn", F.row_number().over(order))
     events = events.select("*", F.col("turn").alias("seq"), F.lit("delta").alias("kind"))
     texts = landed(chat.rendered(chat.messages(events)), "chats")
 
