@@ -42,11 +42,6 @@ def by_name(sources: DataFrame, weights: list[float]) -> DataFrame:
     return names.select("source", turn.cast("double").alias("weight")).select("source", "weight", corners.alias("at"))
 
 
-def training_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Digests of all conversations, read back from their rendered training texts."""
-    return chat_digests(_read(spark, folder, "conversations"))
-
-
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Render conversations given as one row per turn, and describe what is read back from the texts."""
     rows = conversations.select("conv_id", "turn", "role", "text")
