@@ -26,11 +26,12 @@ from rigwatch.operators import executive as ex
 from rigwatch.operators import sqltext as q
 from rigwatch.plans.fleet import Fleet
 from rigwatch.session import landed, work_dir
-from rigwatch.sources import load_tables, read_table
+from rigwatch.sources import MissingTableError, load_tables, read_table
 from rigwatch.sources.tables import CSV_OPTIONS, own_columns, read_pass_through
 from rigwatch.sources.keyed_table import KeyedTable
 from rigwatch.sources.sinks import write_by_date, write_csv, write_table
 from rigwatch.sources.schemas import FUEL_REFUELS, TABLES, WORK_REPORTS
+from rigwatch.sources.workbook import SHEET_NAMES, land_workbooks, newest_exports
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -313,6 +314,35 @@ def export_views(
     return reduce(DataFrame.union, filled).select("view", "position", "column_name", "row_count", "filled")
 
 
+# ---------------------------------------------------------------- board from workbooks
+
+
+def workbook_board_run(
+    spark: SparkSession,
+    exports: str,
+    out: str | None = None,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+) -> DataFrame:
+    """Publish the fleet board from a folder of dated workbook exports.
+
+    Each fleet's newest export is loaded whole and older ones are left alone.
+    Raises ``MissingTableError`` if one has no roster sheet, since its machines would
+    silently be missing. Writes ``<out>/fleet_board`` and returns it.
+    """
+    out = _out(spark, out, "workbook_board_run")
+    newest = _land(spark, newest_exports(spark, exports), os.path.join(out, "exports"))
+    tables = os.path.join(out, "tables")
+    land_workbooks(spark, exports, tables, only=newest)
+    rows = spark.read.parquet(os.path.join(tables, "_rows"))
+    listed = rows.filter(F.col("sheet") == SHEET_NAMES["fleet_roster"]).select("file").distinct()
+    missing = newest.join(newest.join(listed, "file").select("fleet"), "fleet", "left_anti").first()
+    if missing:
+        raise MissingTableError(f"the export of {missing.fleet} from {missing.exported} has no roster sheet")
+    fleet = Fleet.load(spark, tables, start=start, end=end).stage(os.path.join(out, "staging"))
+    return _land(spark, fleet.fleet_board.drop("reason"), os.path.join(out, "fleet_board"))
+
+
 # ---------------------------------------------------------------- merges
 
 
