@@ -79,9 +79,9 @@ def near_duplicates(
         ),
         "sets",
     )
-    links = landed(_confirmed(members.withColumn("part", _own_part()), sets, percent), "confirmed")
+    links = landed(_confirmed(members.withColumns({"part": _own_part(), "side": F.lit(0)}), sets, percent), "confirmed")
     if members.where("parts > 1").limit(1).count():
-        links = links.union(_across_parts(members, links, sets, percent))
+        links = links.union(_across_parts(members, links, sets, percent, group))
     found = landed(components(links), "components").withColumnRenamed("node", "print")
     named = found.join(classes.select("print", "id"), "print")
     named = named.join(
@@ -160,44 +160,67 @@ def _own_part():
     return F.explode(F.when(F.col("print") == F.col("lead"), everywhere).otherwise(one))
 
 
-def _across_parts(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _across_parts(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int, group: int) -> DataFrame:
     """The links between parts of one key.
 
-    Classes already connected with the key's lead need no comparison with each
-    other. Only the rest, usually few, visit every part.
+    Classes of the key's largest component need no comparison with each other.
+    The rest, usually few, are dealt over parts of their own. Each of these meets
+    every part in a task of its own, so a task holds two parts at most.
     """
     found = landed(components(links), "components")
-    of = found.select(F.col("node").alias("print"), F.col("component").alias("own"))
-    lead = found.select(F.col("node").alias("lead"), F.col("component").alias("leads"))
-    wide = members.where("parts > 1").join(of, "print", "left").join(lead, "lead", "left")
-    apart = ~F.coalesce(F.col("own") == F.col("leads"), F.lit(False))
-    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
-    one = F.array(F.pmod(F.xxhash64("print"), F.col("parts")).cast("int"))
-    wide = wide.withColumn("part", F.explode(F.when(apart, everywhere).otherwise(one)))
-    return landed(_confirmed(wide, sets, percent), "confirmed")
+    own = found.select(F.col("node").alias("print"), F.col("component").alias("own"))
+    wide = landed(members.where("parts > 1").select("key", "print", "n").join(own, "print", "left"), "wide")
+    totals = wide.groupBy("key", "own").agg(F.sum("n").alias("n"))
+    totals = totals.groupBy("key").agg(
+        F.sum("n").alias("total"), F.max(F.when(F.col("own").isNotNull(), F.struct("n", "own"))).alias("main")
+    )
+    joined = F.coalesce("main.n", F.lit(0))
+    keys = totals.select(
+        "key",
+        F.col("main.own").alias("main"),
+        F.ceil((F.col("total") - joined) / group).cast("int").alias("apart"),
+        F.ceil(joined / group).cast("int").alias("joined"),
+    )
+    wide = wide.join(keys.where("apart > 0"), "key")
+
+    def one_of(parts: str):
+        return F.pmod(F.xxhash64("print"), F.greatest(F.col(parts), F.lit(1))).cast("int")
+
+    inside = F.coalesce(F.col("own") == F.col("main"), F.lit(False))
+    parts = F.col("apart") + F.col("joined")
+    wide = wide.withColumn("side", F.when(inside, F.col("apart") + one_of("joined")).otherwise(one_of("apart")))
+    wide = wide.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(inside, F.col("apart")).otherwise(parts) - 1)))
+    # Side i meets side j in part (min, max), so each pair of sides has one part.
+    pair = F.least("side", "other").cast("long") * parts + F.greatest("side", "other")
+    return landed(_confirmed(wide.withColumn("part", pair), sets, percent), "confirmed")
 
 
 def _confirmed(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect what is alike in each key and part, checked on full sets."""
+    """Links that connect what is alike in each key and part, checked on full sets.
+
+    In a part with two sides, only sets of different sides are compared.
+    """
 
     def link(table: pa.Table) -> pa.Table:
         prints = table["print"].to_pylist()
         sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
-        a, b = spanning_links(sets, percent)
+        a, b = spanning_links(sets, percent, np.asarray(table["side"]))
         kind = pa.binary()
         return pa.table({"a": pa.array([prints[i] for i in a], kind), "b": pa.array([prints[i] for i in b], kind)})
 
-    dealt = members.select("key", "part", "print").join(sets, "print")
+    dealt = members.select("key", "part", "side", "print").join(sets, "print")
     return dealt.groupBy("key", "part").applyInArrow(link, "a binary, b binary")
 
 
-def spanning_links(sets: list[np.ndarray], percent: int) -> tuple[list[int], list[int]]:
+def spanning_links(sets: list[np.ndarray], percent: int, side: np.ndarray) -> tuple[list[int], list[int]]:
     """Pairs of positions that connect all sets which pairwise links would connect.
 
     One set at a time is compared with all others. Once all sets still to be
     taken lie in one component, no comparison can connect anything more; a group
-    of close copies is thus done after one or two.
+    of close copies is thus done after one or two. If the sets have two sides,
+    only pairs across them count, and none is left once one side is taken.
     """
+    crossing = side.min() != side.max()
     sizes = np.array([len(s) for s in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     items, ids = np.unique(np.concatenate(sets), return_inverse=True)
@@ -207,14 +230,15 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> tuple[list[int], lis
     while True:
         largest = np.bincount(component[waiting]).argmax()
         rest = np.flatnonzero(waiting & (component != largest))
-        if not len(rest):
+        if not len(rest) or crossing and np.ptp(side[waiting]) == 0:
             return a, b
-        one = rest[0]
+        one = rest[side[rest].argmin()]
         own = ids[starts[one] : starts[one] + sizes[one]]
         marked[own] = 1
         common = np.add.reduceat(marked[ids], starts)
         marked[own] = 0
-        alike = np.flatnonzero(100 * common >= percent * (sizes + sizes[one] - common))
+        alike = 100 * common >= percent * (sizes + sizes[one] - common)
+        alike = np.flatnonzero(alike & (side != side[one]) if crossing else alike)
         joined, first = np.unique(component[alike], return_index=True)
         for c, i in zip(joined, alike[first]):
             if c != component[one]:

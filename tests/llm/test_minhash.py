@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from rigwatch.llm import minhash
 from rigwatch.llm.minhash import near_duplicates, without_near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string, n int"
@@ -62,6 +64,22 @@ def test_groups_equal_those_of_all_pairs(spark, words, percent, group):
     assert {r[0]: tuple(r[1:4]) for r in got if r[0] is not None} == _all_pairs(rows, words, percent)
 
 
+def test_a_task_holds_few_of_many_pages_that_share_a_template_only(spark, monkeypatch):
+    template = " ".join(f"t{i}" for i in range(124))
+    texts = [template + "".join(f" own{i}-{j}" for j in range(20)) for i in range(600)]
+    texts += [text + " end" for text in texts[:20]]
+    group, held, confirmed = 4_000, [], minhash._confirmed
+
+    def recorded(members, *rest):
+        held.extend(members.groupBy("key", "part").agg(F.sum("n").alias("n")).collect())
+        return confirmed(members, *rest)
+
+    monkeypatch.setattr(minhash, "_confirmed", recorded)
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), group=group).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 600 for i in range(620)}
+    assert max(r.n for r in held) <= 3 * group
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
