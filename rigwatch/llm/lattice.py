@@ -37,8 +37,8 @@ def near_vectors(
     vector_col: str = "embedding",
     label_col: str = "label",
     cosine: float = 0.93,
-    tables: int = 3,
-    probes: int = 2,
+    tables: int = 5,
+    probes: int = 4,
     width: float = 2.0,
     block: int = 4_000,
     seed: int = 11,
@@ -51,8 +51,8 @@ def near_vectors(
     non-finite components, and those without a label, link with nothing.
 
     Equal vectors are compared once, whatever their number. With the defaults, a
-    pair at cosine 0.93 is found with a chance of 99 %, a closer one more
-    surely; a smaller ``width`` makes cells smaller, and then needs more
+    pair at cosine 0.93 is missed about once in 100,000 times, a closer one more
+    rarely; a smaller ``width`` makes cells smaller, and then needs more
     ``tables`` or ``probes``. At most two blocks of ``block`` vectors of a cell meet in a task;
     counts and connecting links leave it, not pairs.
     """

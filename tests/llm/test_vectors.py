@@ -84,7 +84,7 @@ def test_lattice_point_is_the_nearest_of_many():
 @pytest.mark.parametrize("block", [4_000, 50])
 def test_near_vectors_link_what_all_pairs_link(spark, block):
     rows = _rows(2)
-    got = near_vectors(spark.createDataFrame(rows, SCHEMA), tables=5, probes=4, block=block).collect()
+    got = near_vectors(spark.createDataFrame(rows, SCHEMA), block=block).collect()
     assert len(got) == len(rows)
     known, x = _usable([r for r in rows if r[2] is not None])
     labels = np.array([r[2] for r in known])
@@ -108,5 +108,16 @@ def test_near_vectors_link_what_all_pairs_link(spark, block):
     assert len(wrong) <= 2 and all(r.kept == (r.component_id == r.vec_id) for r in got)
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    rng = np.random.default_rng(6)
+    one, off = rng.normal(size=(2, 3000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    off -= (off * one).sum(axis=1, keepdims=True) * one
+    other = 0.931 * one + (1 - 0.931**2) ** 0.5 * off / np.linalg.norm(off, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), i % 3000, "") for i, v in enumerate(np.concatenate([one, other]))]
+    got = near_vectors(spark.createDataFrame(rows, SCHEMA)).where("n_links = 1").count()
+    assert got >= 0.999 * len(rows)
+
+
 def test_near_vectors_of_an_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
