@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigwatch.llm import bpe, chat, lattice, lines, minhash, mixing, neighbours, quality, sharding, warc
+from rigwatch.llm import bpe, chat, lattice, lexical, lines, minhash, mixing, neighbours, quality, sharding, warc
 from rigwatch.session import landed, work_dir
 
 
@@ -113,3 +113,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors with one label and a cosine of at least 0.93."""
     return lattice.near_vectors(_read(spark, folder, "embeddings"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item."""
+    return lexical.ranked(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
