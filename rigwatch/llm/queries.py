@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rigwatch.llm import bpe, chat, lattice, lexical, lines, minhash, mixing, neighbours, quality, sharding, warc
+from rigwatch.llm import article, bpe, chat, lattice, lexical, lines, minhash, mixing, neighbours, quality, sharding, warc
 from rigwatch.session import landed, work_dir
 
 
@@ -118,3 +118,9 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def best_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty documents that share most with each benchmark item."""
     return lexical.ranked(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    texts = article.main_texts(_read(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
