@@ -157,9 +157,11 @@ class KeyedTable:
 
     def rows_for_keys(self, keys: DataFrame) -> DataFrame:
         """Committed rows whose key occurs in ``keys`` (one column named like the key);
-        NULL matches NULL. Stored folders never change, so the result stays the
-        rows of the version read here even after later merges."""
-        stored = self.read()
+        NULL matches NULL. Only the buckets that the keys fall into are read. Stored
+        folders never change, so the result stays the rows of the version read here
+        even after later merges."""
+        touched = {r[0] for r in keys.select(self._bucket_of(F.col(self.key))).distinct().collect()}
+        stored = self._read_buckets(self._manifest(self.version()), touched)
         return stored.join(keys, stored[self.key].eqNullSafe(keys[self.key]), "left_semi")
 
     def preview(self, batch: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ merge), and from them the affected output rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,12 +64,21 @@ def live_report_sink(
 
 # ---------------------------------------------------------------- daily activity
 
+# Sums that grow and shrink by deltas are kept as decimals, since doubles would gather small errors.
+EXACT = T.DecimalType(38, 12)
+
+
+def _exact(c: str) -> F.Column:
+    """A double as a decimal; 0 if it is null or too large to be one."""
+    return F.coalesce(F.col(c).try_cast(EXACT), F.lit(0).cast(EXACT))
+
+
 _DAY_KEY = T.StructType([T.StructField("work_date", T.DateType()), T.StructField("value", T.StringType())])
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("k", _DAY_KEY),
         T.StructField("reports", T.LongType()),
-        T.StructField("hours", T.DoubleType()),
+        T.StructField("hours", EXACT),
         T.StructField("_order", T.LongType()),
     ]
 )
@@ -79,7 +90,7 @@ class _CountTable(KeyedTable):
     def _combine(self, both: DataFrame) -> DataFrame:
         return both.groupBy("k", "_bucket").agg(
             F.sum("reports").cast("long").alias("reports"),
-            F.sum("hours").alias("hours"),
+            F.sum("hours").cast(EXACT).alias("hours"),
             F.lit(0).cast("long").alias("_order"),
         )
 
@@ -104,7 +115,7 @@ def _signed(rows: DataFrame, value: F.Column, sign: int) -> DataFrame:
     return rows.select(
         F.struct(F.col("work_date"), value.cast("string").alias("value")).alias("k"),
         F.lit(sign).cast("long").alias("reports"),
-        (F.lit(float(sign)) * F.coalesce(F.col("hours"), F.lit(0.0))).alias("hours"),
+        (_exact("hours") if sign > 0 else -_exact("hours")).alias("hours"),
         F.lit(0).cast("long").alias("_order"),
     )
 
@@ -157,7 +168,7 @@ def read_activity(spark: SparkSession, counts_target: str) -> DataFrame:
         .select(
             F.col("k.work_date").alias("work_date"),
             F.col("reports").alias("report_count"),
-            round_even(F.col("hours"), 1).alias("total_hours"),
+            round_even(F.col("hours").cast("double"), 1).alias("total_hours"),
         )
     )
     return (
@@ -280,67 +291,62 @@ def live_silence_monitor(
     ``alerts_log/batch_id=<id>``, so changes show up as they occur.
 
     The last report per machine is kept incrementally: the newest of the stored
-    time and the batch's winning rows. Only when the batch replaces a stored
-    row that held a machine's latest time (an earlier copy of a report arriving
-    late) is that machine recomputed from its own rows. The update is applied
-    once per batch ID, before the report merge, so a replayed batch neither
-    skips nor repeats it.
+    time and the batch's winning rows. Reports without a machine have a row of
+    their own, since they move the fleet's newest report too. Only when the
+    batch replaces a stored row that held a machine's latest time (an earlier
+    copy of a report arriving late) is that machine recomputed from its own
+    rows. The update is applied once per batch ID, before the report merge, so a
+    replayed batch neither skips nor repeats it.
     """
     spark = stream.sparkSession
     reports = report_table(spark, reports_target)
-    last = KeyedTable(spark, last_target, "machine_id", LAST_REPORT_SCHEMA, "_newest", buckets=16)
+    last = last_report_table(spark, last_target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cleaned = cl.clean_reports(batch)
         ids = cleaned.select("report_id").distinct()
         before = reports.rows_for_keys(ids)
         after = reports.preview(cleaned)
-        kept = after.select("report_id", "src_order", F.lit(True).alias("_kept"))
-        removed = before.join(kept, ["report_id", "src_order"], "left").filter(F.col("_kept").isNull())
+        same = ["report_id", "src_order"]
+        removed = _matched(before, after.select(*same), "left_anti", same)
         stored = last.read().select("machine_id", F.col("last_report_at").alias("_stored"))
         # Machines whose latest row is being replaced; at most the batch's machines.
-        suspect_ids = [
-            r[0]
-            for r in removed.join(stored, "machine_id")
-            .filter(F.col("started_at") >= F.col("_stored"))
-            .select("machine_id")
-            .distinct()
-            .collect()
-        ]
-        suspect = spark.createDataFrame([(m,) for m in suspect_ids], "machine_id string")
+        replaced = _matched(removed, stored, "inner").filter(F.col("started_at") >= F.col("_stored"))
+        suspect_ids = replaced.select("machine_id").distinct().collect()
+        suspect = spark.createDataFrame(suspect_ids, "machine_id string")
         # Suspect machines: their rows without the replaced ones, plus the winners.
-        stored_rows = reports.read() if suspect_ids else reports.read().limit(0)
-        rest = (
-            stored_rows.join(suspect, "machine_id", "left_semi")
-            .join(removed.select("report_id", "src_order", F.lit(True).alias("_gone")), ["report_id", "src_order"], "left")
-            .filter(F.col("_gone").isNull())
-            .select("machine_id", "started_at")
+        stored_rows = _matched(reports.read(), suspect, "left_semi") if suspect_ids else reports.read().limit(0)
+        rest = _matched(stored_rows, removed.select(*same), "left_anti", same)
+        rows = rest.select("machine_id", "started_at").unionByName(
+            _matched(after, suspect, "left_semi").select("machine_id", "started_at")
         )
-        recomputed = (
-            rest.unionByName(after.join(suspect, "machine_id", "left_semi").select("machine_id", "started_at"))
-            .groupBy("machine_id")
-            .agg(F.max("started_at").alias("last_report_at"))
+        recomputed = _matched(suspect, rows.groupBy("machine_id").agg(F.max("started_at").alias("last_report_at")), "left")
+        newest = after.groupBy("machine_id").agg(F.max("started_at").alias("_new"))
+        grown = _matched(_matched(newest, suspect, "left_anti"), stored, "left").select(
+            "machine_id", F.greatest("_new", "_stored").alias("last_report_at")
         )
-        recomputed = suspect.join(recomputed, "machine_id", "left")
-        newest = after.filter(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
-            F.max("started_at").alias("_new")
-        )
-        grown = (
-            newest.join(suspect, "machine_id", "left_anti")
-            .join(stored, "machine_id", "left")
-            .select("machine_id", F.greatest("_new", "_stored").alias("last_report_at"))
-        )
-        update = grown.unionByName(recomputed).withColumn("_newest", F.lit(-int(batch_id) - 1).cast("long"))
+        # The table's own version says which row is newer: batch numbers start again with a new checkpoint.
+        update = grown.unionByName(recomputed).withColumn("_newest", F.lit(-last.version() - 1).cast("long"))
         _apply_once(last, update, batch_id, checkpoint)
         reports.merge(cleaned)
-        # Reports without a machine still move the fleet's latest time.
-        latest = reports.read().agg(F.max("started_at").alias("_ref"))
-        current = silence_alerts(production, last.read(), params, latest)
+        current = silence_alerts(production, last.read(), params)
         current.write.mode("overwrite").parquet(f"{alerts_log.rstrip('/')}/batch_id={int(batch_id)}")
 
     return _run(stream, handle, checkpoint, drain)
 
 
+def last_report_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The silence monitor's time of each machine's last report."""
+    return KeyedTable(spark, path, "machine_id", LAST_REPORT_SCHEMA, "_newest", buckets=16)
+
+
+def _matched(left: DataFrame, right: DataFrame, how: str, on: tuple[str, ...] | list[str] = ("machine_id",)) -> DataFrame:
+    """Join on columns in which null equals null; the result has the left side's."""
+    other = right.withColumnsRenamed({c: f"_other_{c}" for c in on})
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in on))
+    return left.join(other, same, how).drop(*(f"_other_{c}" for c in on))
+
+
 def read_alert_changes(spark: SparkSession, alerts_log: str) -> DataFrame:
     """Alert changes per batch from the silence monitor's log: ``raised`` when a
     machine is silent after a batch but was not after the previous one,
@@ -358,15 +364,9 @@ def read_alert_changes(spark: SparkSession, alerts_log: str) -> DataFrame:
     ).filter(F.col("_before").isNull() | F.col("_after").isNull())
 
 
-def silence_alerts(
-    production: DataFrame, last: DataFrame, params: FleetParams = DEFAULT_PARAMS, latest: DataFrame | None = None
-) -> DataFrame:
-    """The silent-machine rule over a per-machine last-report table.
-
-    ``latest`` has one row with the fleet's latest time in ``_ref``; by default it is
-    the latest of the table.
-    """
-    ref = latest if latest is not None else last.agg(F.max("last_report_at").alias("_ref"))
+def silence_alerts(production: DataFrame, last: DataFrame, params: FleetParams = DEFAULT_PARAMS) -> DataFrame:
+    """The silent-machine rule over a per-machine last-report table, against the latest report in it."""
+    ref = last.agg(F.max("last_report_at").alias("_ref"))
     df = (
         production.join(last.select("machine_id", "last_report_at"), "machine_id", "left")
         .crossJoin(ref)  # one row
@@ -391,7 +391,7 @@ def silence_alerts(
 STATS_SCHEMA = T.StructType(
     [
         T.StructField("machine_id", T.StringType()),
-        T.StructField("litres_sum", T.DoubleType()),
+        T.StructField("litres_sum", EXACT),
         T.StructField("refuels", T.LongType()),
         T.StructField("_order", T.LongType()),
     ]
@@ -403,7 +403,7 @@ class _SumTable(KeyedTable):
 
     def _combine(self, both: DataFrame) -> DataFrame:
         return both.groupBy("machine_id", "_bucket").agg(
-            F.sum("litres_sum").alias("litres_sum"),
+            F.sum("litres_sum").cast(EXACT).alias("litres_sum"),
             F.sum("refuels").cast("long").alias("refuels"),
             F.lit(0).cast("long").alias("_order"),
         )
@@ -429,13 +429,14 @@ def live_unusual_refuels(
         before = refuels.rows_for_keys(cleaned.select("refuel_id").distinct())
         after = refuels.preview(cleaned)
 
-        def totals(df: DataFrame, sign: float) -> DataFrame:
+        def totals(df: DataFrame, sign: int) -> DataFrame:
+            litres, refuels = F.sum(_exact("litres")), F.count(F.lit(1))
             return df.filter(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
-                (F.lit(sign) * F.sum("litres")).alias("litres_sum"),
-                (F.lit(int(sign)) * F.count(F.lit(1))).cast("long").alias("refuels"),
+                (litres if sign > 0 else -litres).cast(EXACT).alias("litres_sum"),
+                (refuels if sign > 0 else -refuels).alias("refuels"),
             )
 
-        delta = totals(after, 1.0).unionByName(totals(before, -1.0)).withColumn(
+        delta = totals(after, 1).unionByName(totals(before, -1)).withColumn(
             "_order", F.lit(0).cast("long")
         )
         # Deltas first, recorded with the batch ID, then the refuel merge: a
@@ -452,7 +453,7 @@ def read_unusual_refuels(
     """Refuels above ``factor`` x their machine's running mean (machines with > 2 refuels)."""
     stats = _SumTable(spark, stats_target, "machine_id", STATS_SCHEMA, "_order", buckets=16).read()
     means = stats.filter(F.col("refuels") > params.unusual_fuel_min_refuels).select(
-        "machine_id", (F.col("litres_sum") / F.col("refuels")).alias("mean_litres")
+        "machine_id", (F.col("litres_sum").cast("double") / F.col("refuels")).alias("mean_litres")
     )
     rows = refuel_table(spark, refuels_target).read().filter(F.col("machine_id").isNotNull())
     flagged = rows.join(means, "machine_id").filter(
