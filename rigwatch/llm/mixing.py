@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigwatch.session import landed
+
 #: Slices of a source by document hash. Running sums are taken per slice, so no task sees a whole source.
 SLICES = 1024
 RESULT = ("size", "source_size", "target", "passes", "taken", "positions")
@@ -88,9 +90,47 @@ def mix(
     ).select(*(c for c in docs.columns if c not in RESULT), *RESULT)
 
 
-def training_order(mixed: DataFrame) -> DataFrame:
-    """One row per pass of a document, range-sorted by the moment it is due, in ``position``."""
-    return mixed.withColumn("position", F.explode("positions")).drop("positions").orderBy("position")
+def training_order(mixed: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
+    """One row per pass of a document, range-sorted by the moment it is due, in ``position``; ties by source, then ID."""
+    return mixed.withColumn("position", F.explode("positions")).drop("positions").orderBy("position", source_col, id_col)
+
+
+def replayed(taken: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """Work out from a mix with constant weights alone when each document is due.
+
+    ``taken`` has a row for each pass, in any order. Returns one row per
+    distinct document: its ID, text and source, and ``positions``, a moment from
+    0 to 1 for each pass. Within a source they follow the order that ``mix``
+    gave them.
+    """
+    once = taken.groupBy(id_col, source_col, F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("_mix_text")).agg(
+        F.first(text_col).alias(text_col), F.count("*").alias("passes")
+    )
+    once = once.withColumns({"size": word_count(text_col), "_mix_order": F.xxhash64(id_col)})
+    once = landed(once.withColumn("_mix_slice", F.pmod("_mix_order", F.lit(SLICES))), "mixed-texts")
+    sums = once.groupBy(source_col, "_mix_slice").agg(F.sum("size").alias("own"), F.sum(F.col("size") * F.col("passes")).alias("all"))
+    whole = Window.partitionBy(source_col)
+    sums = sums.select(
+        F.col(source_col).alias("_mix_source"),
+        F.col("_mix_slice").alias("_mix_at"),
+        (F.sum("own").over(whole.orderBy("_mix_slice")) - F.col("own")).alias("_mix_before"),
+        F.sum("own").over(whole).alias("_mix_once"),
+        F.sum("all").over(whole).alias("_mix_all"),
+    )
+    order = Window.partitionBy(source_col, "_mix_slice").orderBy("_mix_order", id_col, "size", "_mix_text")
+    places = once.drop(text_col).withColumn("_mix_until", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    same = F.col(source_col).eqNullSafe(F.col("_mix_source")) & (F.col("_mix_slice") == F.col("_mix_at"))
+    start = F.col("_mix_before") + F.col("_mix_until") - F.col("size")
+    moments = F.transform(
+        F.sequence(F.lit(0), F.col("passes") - 1),
+        lambda n: F.coalesce(F.try_divide(start + n * F.col("_mix_once"), F.col("_mix_all")), F.lit(0.0)),
+    )
+    places = places.join(sums, same).select(
+        F.struct(id_col, source_col, "_mix_text").alias("_mix_document"), moments.alias("positions")
+    )
+    document = F.struct(id_col, source_col, "_mix_text")
+    texts = once.select(id_col, text_col, source_col, document.alias("_mix_named"))
+    return texts.join(places, F.col("_mix_named").eqNullSafe(F.col("_mix_document"))).select(id_col, text_col, source_col, "positions")
 
 
 def targets(sources: DataFrame, schedule: DataFrame, key: list[str], most: int) -> DataFrame:
