@@ -34,14 +34,23 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in training order."""
+    """Documents as often as the mix takes them, one row for each time."""
     mixed = mixing.mix(docs, by_name(docs.select("source"), [5, 2, 1]))
-    return mixing.training_order(mixed).select(docs.columns)
+    return mixed.withColumn("positions", F.explode("positions")).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token IDs."""
-    return bpe.encoded(docs, default_tokenizer())
+    """Each document's token IDs, as often as it is trained on, in training order by ``position``.
+
+    A table's rows have no order once it is written, so the order is worked out
+    here again, from the mix itself. Each document is encoded once.
+    """
+    due = landed(mixing.replayed(docs), "due")
+    name = F.struct("doc_id", "source", "positions").alias("doc_id")
+    tokens = landed(bpe.encoded(due.select(name, "text"), default_tokenizer()), "encoded")
+    rows = tokens.select("doc_id.*", "tokens").withColumn("positions", F.explode("positions"))
+    rows = rows.withColumnRenamed("positions", "position").orderBy("position", "source", "doc_id")
+    return rows.select("doc_id", "tokens", "position")
 
 
 STAGES = [
