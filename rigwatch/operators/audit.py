@@ -165,9 +165,9 @@ def overlapping_shifts(reports: DataFrame, max_shift: int = 24) -> DataFrame:
         .groupBy("user_id", "work_date", "started_at", "machine_id")
         .agg(F.max("ended_at").alias("ended_at"), F.count("*").alias("_n"), F.sum("_length").alias("_length"))
     )
-    shifts = landed(_stretches(shifts, ["user_id", "work_date"], "started_at", "ended_at", "_stretch"), "shifts")
+    shifts = landed(stretches(shifts, ["user_id", "work_date"], "started_at", "ended_at", "_stretch"), "shifts")
     stretches = shifts.groupBy("user_id", "_stretch").agg(F.max("ended_at").alias("_end"))
-    groups = _stretches(stretches, ["user_id"], "_stretch", "_end", "group_start").drop("_end")
+    groups = stretches(stretches, ["user_id"], "_stretch", "_end", "group_start").drop("_end")
     found = (
         shifts.join(groups, ["user_id", "_stretch"])
         .groupBy("user_id", "group_start")
@@ -185,7 +185,7 @@ def overlapping_shifts(reports: DataFrame, max_shift: int = 24) -> DataFrame:
     )
 
 
-def _stretches(df: DataFrame, keys: list[str], start: str, end: str, name: str) -> DataFrame:
+def stretches(df: DataFrame, keys: list[str], start: str, end: str, name: str) -> DataFrame:
     """Add ``name``: the first start of the unbroken run of overlapping intervals a row belongs to."""
     order = Window.partitionBy(*keys).orderBy(start)
     before = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -613,22 +613,13 @@ def machine_scorecard(
     profile: DataFrame,
 ) -> DataFrame:
     """One row per machine ID seen in cleaned reports, refuels or catalog."""
-    ids = (
-        reports.select("machine_id")
-        .union(refuels.select("machine_id"))
-        .union(machines.select("machine_id"))
-        .filter(F.col("machine_id").isNotNull())
-        .distinct()
-    )
-    hours = reports.filter(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
-        F.coalesce(F.sum("hours"), F.lit(0.0)).alias("_h"), F.count_distinct("work_date").alias("_d")
-    )
-    fuel = refuels.filter(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(
-        F.sum("litres").alias("_l"), F.count(F.lit(1)).alias("_n")
-    )
+    hours = reports.groupBy("machine_id").agg(F.sum("hours").alias("_h"), F.count_distinct("work_date").alias("_d"))
+    fuel = refuels.groupBy("machine_id").agg(F.sum("litres").alias("_l"), F.count(F.lit(1)).alias("_n"))
+    # At most one row per machine has each figure, so a maximum picks it.
+    seen = hours.unionByName(fuel, allowMissingColumns=True).unionByName(machines.select("machine_id"), allowMissingColumns=True)
+    figures = seen.filter(F.col("machine_id").isNotNull()).groupBy("machine_id").agg(*(F.max(c).alias(c) for c in ("_h", "_d", "_l", "_n")))
     df = (
-        ids.join(hours, "machine_id", "left")
-        .join(fuel, "machine_id", "left")
+        figures
         .join(state.select("machine_id", "last_report_at", "last_operator"), "machine_id", "left")
         .join(days_since.select("machine_id", "days_since_report"), "machine_id", "left")
         .join(profile.select("machine_id", F.col("verdict").alias("usage_verdict")), "machine_id", "left")

@@ -27,9 +27,8 @@ def numbered(df: DataFrame, order: list[Column], name: str = "position", keys: S
     Ranges follow ``keys`` and then ``order``, so a key with very many rows, even
     at one moment, is spread over several tasks. Rows that tie are numbered in any order.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by = [*(F.col(k) for k in keys), *order]
-    ranged = df.repartitionByRange(parts, *by).sortWithinPartitions(*by)
+    ranged = df.repartitionByRange(*by).sortWithinPartitions(*by)
     rows = landed(
         ranged.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}), name
     )

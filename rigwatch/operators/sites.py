@@ -4,8 +4,8 @@ timeline and what is derived from it (summary, stays, site-change alarms).
 The timeline is ordered per machine, and one pooled machine works at every
 site and files a tenth of all reports. Nothing here runs a window over all of
 one machine's events: sequence numbers come from ranges of the time order
-(``numbered``), stays from equi-joins on (machine, seq), and the summary from
-two-level aggregates.
+(``numbered``), stays from equi-joins on (machine, seq). The summary and the
+alarms need no numbers; they compare the events' times in aggregates.
 """
 
 from __future__ import annotations
@@ -78,8 +78,8 @@ REFUEL_SITES_SQL = q.with_ctes(REFUEL_SITES_CTE, "SELECT * FROM refuel_sites")
 # ---------------------------------------------------------------- timeline
 
 
-def site_timeline(history_reports: DataFrame, refuel_site_rows: DataFrame) -> DataFrame:
-    """Every dated site event per machine, numbered by time, reports first, src_order."""
+def site_events(history_reports: DataFrame, refuel_site_rows: DataFrame) -> DataFrame:
+    """Every dated event of a machine at a known site, in no particular order."""
     reports = history_reports.select(
         "machine_id",
         F.col("started_at").alias("event_time"),
@@ -96,13 +96,17 @@ def site_timeline(history_reports: DataFrame, refuel_site_rows: DataFrame) -> Da
         F.lit(SOURCE_REFUEL).alias("source"),
         "src_order",
     )
-    events = reports.unionByName(refuels).filter(F.col("site") != "")
-    order = [
-        F.col("event_time").asc(),
-        F.when(F.col("source") == SOURCE_REPORT, 0).otherwise(1).asc(),
-        F.col("src_order").asc(),
-    ]
-    seq = numbered(events, order, "seq", ["machine_id"])
+    return reports.unionByName(refuels).filter(F.col("site") != "")
+
+
+def _moment() -> F.Column:
+    """What orders a machine's events: time, reports first, ``src_order``. Only copies of a row tie."""
+    return F.struct("event_time", (F.col("source") != SOURCE_REPORT).alias("refuel"), "src_order")
+
+
+def site_timeline(events: DataFrame) -> DataFrame:
+    """The site events numbered per machine, in order of time, reports first."""
+    seq = numbered(events, [_moment().asc()], "seq", ["machine_id"])
     return seq.select("machine_id", "seq", "event_time", "site", "source", "src_order")
 
 
@@ -162,10 +166,10 @@ FROM (SELECT machine_id, 'report' AS source, started_at AS event_time, site_text
 # ---------------------------------------------------------------- summary
 
 
-def site_summary(timeline: DataFrame) -> DataFrame:
+def site_summary(events: DataFrame) -> DataFrame:
     """Per machine: most frequent site (ties to the earliest first event), events, sites."""
-    per_site = timeline.groupBy("machine_id", "site").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("seq").alias("_first")
+    per_site = events.groupBy("machine_id", "site").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(_moment()).alias("_first")
     )
     return per_site.groupBy("machine_id").agg(
         F.min_by("site", F.struct((-F.col("_n")).alias("n"), F.col("_first").alias("f"))).alias(
@@ -258,7 +262,7 @@ def _cut(c, n: int) -> F.Column:
 
 def site_changes(
     links: DataFrame,
-    timeline: DataFrame,
+    events: DataFrame,
     summary: DataFrame,
     params: FleetParams = DEFAULT_PARAMS,
 ) -> DataFrame:
@@ -270,23 +274,23 @@ def site_changes(
        neither contains the other.
     """
     n = params.site_change_window
-    recent_w = Window.partitionBy("machine_id").orderBy(F.col("seq").desc())
+    events = events.select("machine_id", "site", "source", _moment().alias("moment"))
+    recent_w = Window.partitionBy("machine_id").orderBy(F.col("moment").desc())
     recent = (
-        timeline.withColumn("_rn", F.row_number().over(recent_w))
+        events.withColumn("_rn", F.row_number().over(recent_w))
         .filter(F.col("_rn") <= n)
         .groupBy("machine_id")
         .agg(
-            F.array_sort(F.collect_list(F.struct("seq", "site"))).alias("_recent"),
-            F.max_by("site", "seq").alias("_latest"),
+            F.array_sort(F.collect_list(F.struct("moment", "site"))).alias("_recent"),
+            F.max_by("site", "moment").alias("_latest"),
         )
     )
-    last_by_source = timeline.groupBy("machine_id").agg(
-        F.max(F.when(F.col("source") == SOURCE_REPORT, F.struct("seq", "site")))["site"].alias(
-            "_rep"
-        ),
-        F.max(F.when(F.col("source") == SOURCE_REFUEL, F.struct("seq", "site")))["site"].alias(
-            "_rec"
-        ),
+
+    def last_of(source: str) -> F.Column:
+        return F.max(F.when(F.col("source") == source, F.struct("moment", "site")))["site"]
+
+    last_by_source = events.groupBy("machine_id").agg(
+        last_of(SOURCE_REPORT).alias("_rep"), last_of(SOURCE_REFUEL).alias("_rec")
     )
     per_machine = recent.join(last_by_source, "machine_id").join(
         summary.select("machine_id", "top_site"), "machine_id"

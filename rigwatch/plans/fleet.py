@@ -19,15 +19,19 @@ from rigwatch.operators import audit as au
 from rigwatch.operators import board as bd
 from rigwatch.operators import cleaning as cl
 from rigwatch.operators import control as ct
+from rigwatch.operators import downtime as dn
 from rigwatch.operators import executive as ex
 from rigwatch.operators import maintenance as mn
 from rigwatch.operators import metrics as mt
+from rigwatch.operators import patterns as pt
+from rigwatch.operators import presence as pr
 from rigwatch.operators import roster as rs
 from rigwatch.operators import sites as st
+from rigwatch.operators import trends as tr
 from rigwatch.operators import usage as us
 from rigwatch.params import DEFAULT_PARAMS, FleetParams
 from rigwatch.sources import FleetTables, load_tables
-from rigwatch.sources.sinks import FLEET_BOARD_DOWNLOAD, REPORT_CONTROL_DOWNLOAD, export_view, write_by_date
+from rigwatch.sources.sinks import FLEET_BOARD_DOWNLOAD, REPORT_CONTROL_DOWNLOAD, export_view
 
 
 class Fleet:
@@ -64,7 +68,6 @@ class Fleet:
         return self
 
     STAGED = ("clean_reports", "clean_refuels", "report_days", "refuel_days")
-    PARTITIONED = {"clean_reports": ("work_date", "report_id"), "report_days": ("work_date", "machine_id")}
 
     def stage(self, folder: str, names: tuple[str, ...] = STAGED) -> "Fleet":
         """Land shared intermediates once and read them back from ``folder``.
@@ -74,18 +77,14 @@ class Fleet:
         each branch rescans and re-deduplicates the raw exports, and exchange
         reuse does not help because column pruning makes the branches differ.
         Landing also cuts the lineage, so a lost executor recomputes from these
-        files. Call it before asking for any result.
+        files. They have no folders per date: results read them once, mostly whole. Call
+        it before asking for any result.
         """
         spark = self.tables.work_reports.sparkSession
         for name in names:
             path = f"{folder.rstrip('/')}/{name}"
             df = getattr(self, name)
-            if name in self.PARTITIONED:
-                # Period filters on the landed table then prune whole folders.
-                date_col, tie = self.PARTITIONED[name]
-                write_by_date(df, path, date_col, tie)
-            else:
-                df.write.mode("overwrite").parquet(path)
+            df.write.mode("overwrite").parquet(path)
             self.__dict__[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
             self._landed.add(name)
         return self
@@ -301,9 +300,13 @@ class Fleet:
     def refuel_sites(self) -> DataFrame:
         return st.refuel_sites(self.history_refuels, self.site_dimension)
 
+    @cached_property
+    def site_events(self) -> DataFrame:
+        return st.site_events(self.history_reports, self.refuel_sites)
+
     @cached_property
     def site_timeline(self) -> DataFrame:
-        return st.site_timeline(self.history_reports, self.refuel_sites)
+        return st.site_timeline(self.site_events)
 
     @cached_property
     def site_history(self) -> DataFrame:
@@ -311,7 +314,7 @@ class Fleet:
 
     @cached_property
     def site_summary(self) -> DataFrame:
-        return st.site_summary(self.site_timeline)
+        return st.site_summary(self.site_events)
 
     @cached_property
     def site_stays(self) -> DataFrame:
@@ -319,7 +322,7 @@ class Fleet:
 
     @cached_property
     def site_changes(self) -> DataFrame:
-        return st.site_changes(self.roster_links, self.site_timeline, self.site_summary, self.params)
+        return st.site_changes(self.roster_links, self.site_events, self.site_summary, self.params)
 
     # ------------------------------------------------------------ control
 
@@ -410,6 +413,42 @@ class Fleet:
     def fuel_peers(self) -> DataFrame:
         return mn.fuel_peers(self.clean_refuels, self.clean_reports, self.clean_machines)
 
+    # ------------------------------------------------------------ trends and patterns
+
+    @cached_property
+    def late_report_estimate(self) -> DataFrame:
+        return tr.late_report_estimate(self.tables.work_reports, self.end)
+
+    @cached_property
+    def usage_shifts(self) -> DataFrame:
+        return tr.usage_shifts(self.clean_reports)
+
+    @cached_property
+    def site_fuel_forecast(self) -> DataFrame:
+        sited = st.refuel_sites(self.clean_refuels, self.site_dimension, carry=("litres",))
+        start = tr.forecast_start(self.clean_refuels)
+        # Without dated refuels there is nothing to forecast, whatever the week.
+        return tr.site_fuel_forecast(sited, start or dt.date.min)
+
+    @cached_property
+    def refuel_fills(self) -> DataFrame:
+        return pr.refuel_fills(self.clean_refuels, self.clean_reports)
+
+    @cached_property
+    def peak_site_machines(self) -> DataFrame:
+        return pr.peak_site_machines(self.clean_reports)
+
+    @cached_property
+    def downtime_causes(self) -> DataFrame:
+        return dn.downtime_causes(self.clean_reports)
+
+    @cached_property
+    def alert_patterns(self) -> DataFrame:
+        traits = pt.machine_traits(
+            self.fleet_board, self.control_alerts, self.machine_indicators, self.roster_links, self.unusual_refuels
+        )
+        return pt.alert_patterns(traits, self.tables.fleet_roster.count())
+
     # ------------------------------------------------------------ usage
 
     @cached_property

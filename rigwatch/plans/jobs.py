@@ -23,6 +23,7 @@ from rigwatch.operators import alerts as al
 from rigwatch.operators import cleaning as cl
 from rigwatch.operators import control as ct
 from rigwatch.operators import executive as ex
+from rigwatch.operators import sketches as sk
 from rigwatch.operators import sqltext as q
 from rigwatch.plans.fleet import Fleet
 from rigwatch.session import landed, work_dir
@@ -274,6 +275,19 @@ def fleet_data_audit(spark: SparkSession, root: str, out: str | None = None, inp
     return spark.createDataFrame(counts, "rule string, checked bigint, failed bigint")
 
 
+# ---------------------------------------------------------------- daily summaries
+
+
+def activity_sketches(spark: SparkSession, root: str, out: str | None = None, days: int = 28, input_fmt: str = "parquet") -> DataFrame:
+    """Store one summary of machines and operators per work date, and count both over the ``days`` days up to each day.
+
+    ``rigwatch.operators.sketches.period_counts`` answers other periods from the stored summaries.
+    """
+    out = _out(spark, out, "activity_sketches")
+    reports = cl.clean_reports(read_table(spark, root, "work_reports", input_fmt))
+    return sk.rolling_counts(_land(spark, sk.daily_sketches(reports), out), days)
+
+
 # ---------------------------------------------------------------- downloads
 
 

@@ -443,7 +443,7 @@ def daily_digest(spark: SparkSession, root: str) -> DataFrame:
 
 def machine_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """One row per machine ID: hours, fuel, last state, usage verdict and silence."""
-    return _staged(spark, root, "machine_scorecard", (*FACTS, "report_days")).machine_scorecard
+    return _fleet(spark, root).machine_scorecard
 
 
 # ---------------------------------------------------------------- audit and maintenance
@@ -472,3 +472,41 @@ def service_due(spark: SparkSession, root: str) -> DataFrame:
 def fuel_peers(spark: SparkSession, root: str) -> DataFrame:
     """Each machine's litres per hour against the median of its type."""
     return _fleet(spark, root).fuel_peers
+
+
+# ---------------------------------------------------------------- trends and patterns
+
+
+def late_report_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """The latest days' reports and hours, with what is still to arrive."""
+    return _fleet(spark, root).late_report_estimate
+
+
+def usage_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each machine's daily hours changed level most."""
+    return _fleet(spark, root).usage_shifts
+
+
+def site_fuel_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Litres that each site will refuel in the coming weeks."""
+    return _fleet(spark, root).site_fuel_forecast
+
+
+def refuel_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Hours that each machine worked from one refuel to the next."""
+    return _fleet(spark, root).refuel_fills
+
+
+def peak_site_machines(spark: SparkSession, root: str) -> DataFrame:
+    """Most machines at work on each site at once, and when."""
+    return _fleet(spark, root).peak_site_machines
+
+
+def downtime_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Causes of standstill that operators name, per machine."""
+    return _fleet(spark, root).downtime_causes
+
+
+def alert_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts, families and sites that occur together more often than chance."""
+    return _staged(spark, root, "alert_patterns").alert_patterns

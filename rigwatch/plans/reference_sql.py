@@ -13,11 +13,15 @@ from rigwatch.operators import audit as au
 from rigwatch.operators import board as bd
 from rigwatch.operators import cleaning as cl
 from rigwatch.operators import control as ct
+from rigwatch.operators import downtime as dn
 from rigwatch.operators import executive as ex
 from rigwatch.operators import maintenance as mn
 from rigwatch.operators import metrics as mt
+from rigwatch.operators import patterns as pt
+from rigwatch.operators import presence as pr
 from rigwatch.operators import roster as rs
 from rigwatch.operators import sites as st
+from rigwatch.operators import trends as tr
 from rigwatch.operators import usage as us
 
 REFERENCE_SQL: dict[str, str] = {
@@ -100,4 +104,11 @@ REFERENCE_SQL: dict[str, str] = {
     "overlapping_shifts": au.OVERLAPPING_SHIFTS_SQL,
     "service_due": mn.SERVICE_DUE_SQL,
     "fuel_peers": mn.FUEL_PEERS_SQL,
+    "late_report_estimate": tr.LATE_REPORT_ESTIMATE_SQL,
+    "usage_shifts": tr.USAGE_SHIFTS_SQL,
+    "site_fuel_forecast": tr.SITE_FUEL_FORECAST_SQL,
+    "refuel_fills": pr.REFUEL_FILLS_SQL,
+    "peak_site_machines": pr.PEAK_SITE_MACHINES_SQL,
+    "downtime_causes": dn.DOWNTIME_CAUSES_SQL,
+    "alert_patterns": pt.ALERT_PATTERNS_SQL,
 }

@@ -304,7 +304,7 @@ def _changes(spark, report_sites, refuel_sites=()):
     ])
     sites = table(spark, WORK_SITES, [])
     hr, hf = cl.history_reports(rep), cl.history_refuels(fuel)
-    timeline = st.site_timeline(hr, st.refuel_sites(hf, st.site_dimension(sites)))
+    timeline = st.site_events(hr, st.refuel_sites(hf, st.site_dimension(sites)))
     cat = machines(spark, [{"machine_id": "m0", "raw_code": "CT-00"}])
     roster = table(spark, FLEET_ROSTER, [{"code": "CT-00", "family": "Excavadora", "group_order": 1,
                                           "subgroup_order": 1, "unit_order": 1}])
@@ -325,8 +325,9 @@ def test_site_stays_split_runs(spark):
         for i, s in enumerate(["A", "A", "B", "A"])
     ])
     hr = cl.history_reports(rep)
-    timeline = st.site_timeline(hr, st.refuel_sites(cl.history_refuels(refuels(spark, [])),
-                                                    st.site_dimension(table(spark, WORK_SITES, []))))
+    events = st.site_events(hr, st.refuel_sites(cl.history_refuels(refuels(spark, [])),
+                                                st.site_dimension(table(spark, WORK_SITES, []))))
+    timeline = st.site_timeline(events)
     stays = st.site_stays(timeline).orderBy("stay_no").collect()
     assert [(r.stay_no, r.site, r.events, r.previous_site) for r in stays] == [
         (1, "A", 2, None), (2, "B", 1, "A"), (3, "A", 1, "B")]
