@@ -30,6 +30,7 @@ from rigwatch.operators import sites as st
 from rigwatch.operators import trends as tr
 from rigwatch.operators import usage as us
 from rigwatch.params import DEFAULT_PARAMS, FleetParams
+from rigwatch.session import landed
 from rigwatch.sources import FleetTables, load_tables
 from rigwatch.sources.sinks import FLEET_BOARD_DOWNLOAD, REPORT_CONTROL_DOWNLOAD, export_view
 
@@ -83,7 +84,8 @@ class Fleet:
         spark = self.tables.work_reports.sparkSession
         for name in names:
             path = f"{folder.rstrip('/')}/{name}"
-            df = getattr(self, name)
+            # Descriptions are most of a report's bytes, and only ``downtime_causes`` reads them, from the raw reports.
+            df = getattr(self, name).drop("description")
             df.write.mode("overwrite").parquet(path)
             self.__dict__[name] = spark.read.schema(df.schema).parquet(path).select(*df.columns)
             self._landed.add(name)
@@ -304,6 +306,11 @@ class Fleet:
     def site_events(self) -> DataFrame:
         return st.site_events(self.history_reports, self.refuel_sites)
 
+    @cached_property
+    def placed_events(self) -> DataFrame:
+        """The site events, written once for results that read them several times."""
+        return landed(self.site_events, "site-events")
+
     @cached_property
     def site_timeline(self) -> DataFrame:
         return st.site_timeline(self.site_events)
@@ -322,7 +329,8 @@ class Fleet:
 
     @cached_property
     def site_changes(self) -> DataFrame:
-        return st.site_changes(self.roster_links, self.site_events, self.site_summary, self.params)
+        events = self.placed_events
+        return st.site_changes(self.roster_links, events, st.site_summary(events), self.params)
 
     # ------------------------------------------------------------ control
 
@@ -440,7 +448,7 @@ class Fleet:
 
     @cached_property
     def downtime_causes(self) -> DataFrame:
-        return dn.downtime_causes(self.clean_reports)
+        return dn.downtime_causes(cl.clean_reports(self.tables.work_reports))
 
     @cached_property
     def alert_patterns(self) -> DataFrame:
