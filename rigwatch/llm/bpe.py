@@ -230,14 +230,21 @@ def encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: s
     return _each_text(docs, tokenizer, id_col, text_col, columns, lambda encoder, _, text: (list(encoder.encode(text)),))
 
 
+def decoded(tokens: DataFrame, tokenizer: str, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
+    """The readable ``text`` of each row's token IDs; no tokens, or null, give an empty text."""
+    columns = [("text", "string", pa.string())]
+    return _each_text(tokens, tokenizer, id_col, tokens_col, columns, lambda _, decoder, ids: ("".join(decoder.text(ids)),))
+
+
 def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Check figures of each text's tokens: ``n_tokens``, ``ids_sha256`` (decimal IDs joined by blanks) and
-    ``decoded_sha256`` (the tokens' names joined by blanks)."""
+    """Check figures of each text's tokens: ``n_tokens``, ``ids_sha256`` (decimal IDs joined by blanks),
+    ``decoded_sha256`` (the tokens' names joined by blanks) and ``text_sha256`` (the text that ``decoded`` gives)."""
 
     def digests(encoder: Encoder, decoder: Decoder, text: str) -> tuple[int, str, str]:
         ids = list(encoder.encode(text))
-        shown = " ".join(map(str, ids)), decoder.tokens(ids)
+        shown = " ".join(map(str, ids)), decoder.tokens(ids), "".join(decoder.text(ids))
         return len(ids), *(sha256(x.encode()).hexdigest() for x in shown)
 
     columns = [("n_tokens", "bigint", pa.int64()), ("ids_sha256", "string", pa.string()), ("decoded_sha256", "string", pa.string())]
+    columns.append(("text_sha256", "string", pa.string()))
     return _each_text(docs, tokenizer, id_col, text_col, columns, digests)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from hashlib import blake2b
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ def slot_owners(shards: Sequence[str], slots: int = SLOTS) -> list[int]:
     """The position in ``shards`` of the shard that owns each slot."""
     if not shards or len(set(shards)) < len(shards) or len(shards) > slots:
         raise ValueError("shards must be named once each, at least one and at most one per slot")
+    if slots < 2 or any(slots % n == 0 for n in range(2, isqrt(slots) + 1)):
+        raise ValueError("slots must be a prime, so that every shard's walk reaches all of them")
     walks = []
     for name in shards:
         seed = blake2b(name.encode(), digest_size=16).digest()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from hashlib import sha256
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -109,9 +110,8 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kinds = [pa.string()] * 3 + [pa.int64()] + [pa.string()] * 2 + [pa.binary()]
     for batch in batches:
         for content in batch.column("content"):
-            rows = list(_parsed(content.as_py()))
-            for at in range(0, len(rows), 500):
-                columns = zip(*rows[at : at + 500])
+            for rows in batched(_parsed(content.as_py()), 500):
+                columns = zip(*rows)
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 import random
 from hashlib import sha256
+from zlib import crc32
 
 import pytest
 from tokenizers import Tokenizer
 
 from rigwatch.llm import bpe, quality
-from rigwatch.llm.queries import default_tokenizer
+from rigwatch.llm.queries import default_tokenizer, document_quality
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +52,17 @@ def test_decoded_text_reads_like_the_original(library):
     assert "".join(bpe.Decoder(model).text(ids)) == "zwölf boxkämpfer 日本 "
 
 
+def test_tokens_of_a_table_decode_to_text(spark, library):
+    texts = ["Zwölf Boxkämpfer 日本", "", None, "word " * 3000, "e\u0301 <|endoftext|> x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = bpe.encoded(docs, default_tokenizer())
+    tokens = tokens.union(spark.createDataFrame([(9, None)], tokens.schema))
+    got = {r.doc_id: r.text for r in bpe.decoded(tokens, default_tokenizer()).collect()}
+    assert [got[i] for i in (0, 1, 2, 3, 9)] == ["zwölf boxkämpfer 日本 ", "", "", "word " * 3000, ""]
+    digests = {r.doc_id: r.text_sha256 for r in bpe.round_trip(docs, default_tokenizer()).collect()}
+    assert digests == {i: sha256(got[i].encode()).hexdigest() for i in range(5)}
+
+
 def _labelled(spark):
     rng = random.Random(4)
     words = ["".join(rng.choice("aeiounrst") for _ in range(rng.randrange(2, 9))) for _ in range(400)]
@@ -72,6 +84,34 @@ def test_quality_of_held_out_documents(spark):
     assert quality.scored(docs, judge).count() == table.count()
 
 
+def test_quality_that_only_the_wording_shows(spark):
+    rng = random.Random(6)
+    plain = [f"{a}{b}" for a in ("ba", "ne", "ti", "so", "mu") for b in ("la", "re", "no", "ki")]
+    kinds = (["river", "stone", "field"], ["prize", "click", "bonus"])  # words of equal shape, made up as good and bad ones
+    rows = []
+    for i in range(500):
+        words = rng.choices(plain, k=60) + rng.choices(kinds[i % 2], k=6)
+        rows.append((i, " ".join(rng.sample(words, len(words))), 1 - i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    judge = quality.learn(docs, docs.where("doc_id % 5 != 0"))
+    tried = quality.scored(docs.where("doc_id % 5 = 0"), judge).collect()
+    good, bad = ([r.score for r in tried if r.quality == kind] for kind in (1, 0))
+    assert sum(a > b for a in good for b in bad) > 0.97 * len(good) * len(bad)
+
+
+def test_labels_held_out_change_no_score(spark, tmp_path):
+    table = _labelled(spark).where("doc_id is not null")
+    scores = []
+    for name, flipped in (("as they are", "false"), ("flipped", "crc32(cast(doc_id as string)) % 5 = 0")):
+        folder = tmp_path / name
+        table.select("doc_id", "text").write.parquet(str(folder / "documents.parquet"))
+        labels = table.selectExpr("doc_id", f"if({flipped}, 1 - quality, quality) quality")
+        labels.write.parquet(str(folder / "labels.parquet"))
+        scores.append({r.doc_id: (r.held_out, r.score) for r in document_quality(spark, str(folder)).collect()})
+    assert scores[0] == scores[1]
+    assert all(held_out == (crc32(str(i).encode()) % 5 == 0) for i, (held_out, _) in scores[0].items())
+
+
 def test_without_both_kinds_of_labels_all_score_alike(spark):
     table = _labelled(spark)
     for condition, accepted in (("quality = 1", True), ("quality = 0", False), ("false", True)):

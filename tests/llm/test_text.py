@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rigwatch.llm import chat, warc
 from rigwatch.llm.lines import drop_common_lines
 from rigwatch.llm.mixing import mix, training_order
+from rigwatch.llm.queries import chat_digests
 from rigwatch.llm.sharding import place, slot_owners
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,8 +103,9 @@ def test_shards_are_even_and_stable(spark):
     assert moved < 0.15 * len(before)
     rows = place(spark.createDataFrame([(1, "a"), (1, "b"), (None, "c")], "doc_id long, shard string"), names).collect()
     assert len(rows) == 3 and len({r.shard for r in rows if r.doc_id == 1}) == 1
-    with pytest.raises(ValueError):
-        slot_owners([])
+    for slots in (65_537, 60, 1):
+        with pytest.raises(ValueError):
+            slot_owners([] if slots > 60 else ["a"], slots)
 
 
 def test_events_fold_into_messages(spark):
@@ -129,6 +131,15 @@ def test_chats_come_back_from_their_rendered_text(spark):
     assert [tuple(t) for t in rows[None].turns] == [("", "x")] and rows[2].learned == ["y"]
 
 
+def test_digests_describe_each_conversation(spark):
+    turns = [(1, 1, "assistant", "<|end|> yes"), (1, 0, "user", "really?"), (1, None, "system", None), (1, 2, "assistant", "é"), (2, 0, "user", "hi")]
+    got = {r.conv_id: r for r in chat_digests(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
+    said, learned = "system\n\nuser\nreally?\nassistant\n<|end|> yes\nassistant\né\n", "<|end|> yesé"
+    assert (got[1].n_turns, got[1].loss_chars) == (4, len(learned))
+    assert (got[1].turns_sha256, got[1].loss_sha256) == tuple(hashlib.sha256(x.encode()).hexdigest() for x in (said, learned))
+    assert (got[2].n_turns, got[2].loss_chars) == (1, 0)
+
+
 def test_archives_store_equal_payloads_once(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n</p>" * 10
     pages = [(5, "http://a/\r\nx", long), (3, None, long), (9, "http://c/", long), (3, "http://d/", long), (4, "u", "short"), (6, "u", "short")]
