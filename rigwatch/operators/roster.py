@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.functions import strip
-from rigwatch.functions.text import WHITESPACE_CLASS
 from rigwatch.operators import sqltext as q
 from rigwatch.operators.cleaning import CLEAN_MACHINES_CTE, keep_first
 from rigwatch.operators.ordering import numbered
@@ -23,7 +22,7 @@ _GENERAL_CODE = r"^[A-Za-z]{1,4}-[0-9]{1,3}"
 
 
 def _quad_code(prefix: str) -> str:
-    return rf"(?i)^{prefix}(?:{WHITESPACE_CLASS}|-)[0-9]+"
+    return rf"(?i)^{prefix}[ -][0-9]+"
 
 
 def extract_code(raw_code: F.Column, params: FleetParams = DEFAULT_PARAMS) -> F.Column:
@@ -63,7 +62,7 @@ def machine_codes(
 def _code_sql(x: str) -> str:
     s = q.strip(f"regexp_replace({q.strip(x)}, '^\\[+', '')")
     return f"""(CASE WHEN upper({s}) LIKE 'CUATRI%'
-   THEN nullif(regexp_extract({s}, '(?i)^CUATRI(?:{q.WS}|-)[0-9]+', 0), '')
+   THEN nullif(regexp_extract({s}, '(?i)^CUATRI[ -][0-9]+', 0), '')
    ELSE nullif(regexp_extract({s}, '^[A-Za-z]{{1,4}}-[0-9]{{1,3}}', 0), '') END)"""
 
 

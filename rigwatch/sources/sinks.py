@@ -15,7 +15,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """Overwrite ``path`` with ``df`` in ``fmt`` (parquet, csv, json, orc)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(header=True, emptyValue="", escape='"')
+        writer = writer.options(
+            header=True, emptyValue="", escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
