@@ -13,7 +13,7 @@ from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import chain
+from itertools import batched, chain
 
 import pyarrow as pa
 import regex
@@ -172,28 +172,27 @@ class Encoder:
 
 
 class Decoder:
-    """Token IDs to text, token by token; the state is the bytes of an unfinished character."""
+    """Token IDs to text, a few at a time; the state is the bytes of an unfinished character."""
 
     def __init__(self, model: Model):
-        self.model = model
-        self.bytes = {c: bytes([b]) for b, c in enumerate(_alphabet())}
-        self.special = set(model.special.values())
+        self.names = model.names
+        byte = {c: bytes([b]) for b, c in enumerate(_alphabet())}
+        special = set(model.special.values())
+        self.bytes = {i: name.encode() for i, name in model.names.items() if i in special}
+        for i, name in model.names.items():
+            if i not in special:
+                word = name.removesuffix(model.suffix)
+                self.bytes[i] = b"".join(map(byte.__getitem__, word)) + (b" " if word != name else b"")
 
     def tokens(self, ids: Iterable[int]) -> str:
         """The tokens' own names with blanks between, which is how a file without a decoder shows them."""
-        return " ".join(map(self.model.names.__getitem__, ids))
+        return " ".join(map(self.names.__getitem__, ids))
 
     def text(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text, with a blank after each word; broken characters give U+FFFD."""
         state = getincrementaldecoder("utf-8")(errors="replace")
-        for i in ids:
-            name = self.model.names[i]
-            if i in self.special:
-                yield state.decode(b"", True) + name
-                continue
-            ends = name.endswith(self.model.suffix)
-            data = b"".join(map(self.bytes.__getitem__, name.removesuffix(self.model.suffix) if ends else name))
-            yield state.decode(data, ends) + (" " if ends else "")
+        for some in batched(ids, 1_000):
+            yield state.decode(b"".join(map(self.bytes.__getitem__, some)))
         yield state.decode(b"", True)
 
 
