@@ -2,23 +2,25 @@
 
 Pages with equal payloads are found by digest. One of them is written as a
 response with its payload, the others as revisits that refer to it.
+
+Every record starts with its ID, which names the archive by a random number. No
+payload can hold that start by accident, so Spark's text reader can cut files
+into records wherever a task begins, and a task reads one record at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+import uuid
 from datetime import UTC, datetime
-from hashlib import sha256
-from itertools import batched
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.session import landed
 
 END = "\r\n\r\n"
-RECORD = "<urn:page:"
+START = "WARC/1.1\r\nWARC-Record-ID: "
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -64,6 +66,7 @@ def write_archive(records: DataFrame, folder: str, date: datetime | None = None,
     ``date`` is the capture's time, by default now. A record is one string, so
     Spark's text writer serves any file system it knows.
     """
+    archive = f"<urn:archive:{uuid.uuid4().hex}:"
     when = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(
@@ -72,13 +75,12 @@ def write_archive(records: DataFrame, folder: str, date: datetime | None = None,
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("payload")))
     headers = F.concat_ws(
         "\r\n",
-        F.lit("WARC/1.1"),
+        F.concat(F.lit(START + archive), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
-        F.concat(F.lit(f"WARC-Record-ID: {RECORD}"), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">")),
         F.lit(f"WARC-Date: {when}"),
         F.concat(F.lit("WARC-Target-URI: "), _one_line("url")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("digest")),
-        F.concat(F.lit(f"WARC-Refers-To: {RECORD}"), F.col("refers_to"), F.lit(">")),
+        F.concat(F.lit(f"WARC-Refers-To: {archive}"), F.col("refers_to"), F.lit(">")),
         F.concat(F.lit("WARC-Refers-To-Target-URI: "), _one_line("refers_to_url")),
         F.when(revisit, F.lit(f"WARC-Profile: {PROFILE}")),
         F.lit("Content-Type: application/http; msgtype=response"),
@@ -93,54 +95,45 @@ def _one_line(url: str):
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Read response and revisit records, whatever their payloads hold.
+    """Read the records that ``write_archive`` wrote below ``folder``, whatever their payloads hold.
 
     Returns ``id``, ``record_type``, ``url``, ``bytes`` and ``digest`` (of the
     full payload; a revisit's are those its headers state), ``refers_to`` and
     ``payload`` (null for a revisit). A response whose payload doesn't match its
     digest raises an error.
     """
-    files = spark.read.format("binaryFile").load(folder).select("content")
-    schema = "id string, record_type string, url string, bytes bigint, digest string, refers_to string, payload binary"
-    return files.mapInArrow(_records, schema)
-
-
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ["id", "record_type", "url", "bytes", "digest", "refers_to", "payload"]
-    kinds = [pa.string()] * 3 + [pa.int64()] + [pa.string()] * 2 + [pa.binary()]
-    for batch in batches:
-        for content in batch.column("content"):
-            for rows in batched(_parsed(content.as_py()), 500):
-                columns = zip(*rows)
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
-
-
-def _parsed(data: bytes) -> Iterator[tuple]:
-    end, at = END.encode(), 0
-    while at < len(data):
-        body = data.index(end, at) + len(end)
-        head = _fields(data[at:body])
-        at = body + int(head["content-length"])
-        inner = data.index(end, body) + len(end)
-        size = int(_fields(data[body:inner])["content-length"])
-        digest = head["warc-payload-digest"].removeprefix("sha256:")
-        payload = None
-        if head["warc-type"] == "response":
-            payload = data[inner:at]
-            if (len(payload), sha256(payload).hexdigest()) != (size, digest):
-                raise ValueError(f"the payload of {head['warc-record-id']} is damaged")
-        original = head.get("warc-refers-to")
-        yield (
-            _id(head["warc-record-id"]), head["warc-type"], head.get("warc-target-uri"), size, digest,
-            original and _id(original), payload,
-        )
-        at += len(end)
-
-
-def _fields(head: bytes) -> dict[str, str]:
-    lines = head.decode().split("\r\n")[1:]
-    return {k.lower(): v for k, _, v in (line.partition(": ") for line in lines if line)}
-
-
-def _id(record: str) -> str | None:
-    return record.removeprefix(RECORD).removesuffix(">") or None
+    first = spark.read.option("lineSep", "\r\n").text(folder).take(2)  # a file's first lines
+    archive = re.match(r"<urn:archive:\w+:", first[1].value.partition(": ")[2]) if len(first) == 2 else None
+    if first and not archive:
+        raise ValueError(f"{folder} holds no archive that this module wrote")
+    start = START + (archive[0] if archive else "")
+    records = spark.read.option("lineSep", start).text(folder).where("value != ''")  # nothing precedes the first
+
+    upto = F.substring_index("value", END, 2)  # both headers
+    head = F.substring_index("value", END, 1)
+    size = F.octet_length("value") - F.octet_length(upto) - 2 * len(END)
+    payload = F.col("value").cast("binary").substr(F.octet_length(upto) + len(END) + 1, size)
+    fields = F.str_to_map(head, F.lit("\r\n"), F.lit(": "))
+    rows = records.select(
+        _given(F.substring_index(head, ">\r\n", 1)).alias("id"),
+        fields.alias("fields"),
+        F.regexp_extract(upto, r"Content-Length: (\d+)$", 1).cast("long").alias("stated"),
+        F.when(fields["WARC-Type"] == "response", payload).alias("payload"),
+    )
+    stated = F.regexp_replace(F.col("fields")["WARC-Payload-Digest"], "^sha256:", "")
+    found = F.coalesce(F.sha2("payload", 256), stated)
+    damaged = F.raise_error(F.concat(F.lit("the payload of this record is damaged: "), F.coalesce("id", F.lit("")))).cast("string")
+    original = F.col("fields")["WARC-Refers-To"]
+    return rows.select(
+        "id",
+        F.col("fields")["WARC-Type"].alias("record_type"),
+        F.col("fields")["WARC-Target-URI"].alias("url"),
+        F.coalesce(F.octet_length("payload").cast("long"), "stated").alias("bytes"),
+        F.when(found == stated, found).otherwise(damaged).alias("digest"),
+        F.regexp_replace(original, "^<urn:archive:[^:]*:|>$", "").alias("refers_to"),
+        "payload",
+    )
+
+
+def _given(text: Column) -> Column:
+    return F.when(text != "", text)

@@ -155,3 +155,38 @@ def test_archives_store_equal_payloads_once(spark, tmp_path):
         want.append((i and str(i), len(data), hashlib.sha256(data).hexdigest(), "revisit" if revisit else "response", "3" if revisit else None))
     assert sorted(((r.id, r.bytes, r.digest, r.record_type, r.refers_to) for r in got), key=str) == sorted(want, key=str)
     assert sum(bytes(r.payload or b"") == long.encode() for r in got) == 2
+
+
+def test_archives_are_read_in_parts_of_any_size(spark, tmp_path):
+    rows = [(i, f"http://a/{i}: é", ("WARC/1.1\r\nWARC-Record-ID: <urn:archive:0:\r\n\r\n" * (i % 7) + "é" * (i * 37 % 900))) for i in range(400)]
+    rows.append((400, "", "x" * 3_000_000 + "\r\n\r\n"))
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    folder = str(tmp_path / "archive")
+    warc.write_archive(warc.resolve_revisits(pages, min_bytes=10**9), folder)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in (4_001, 20_011, 10**8):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", 1)
+            got = warc.read_archive(spark, folder).collect()
+            assert sorted((int(r.id), bytes(r.payload).decode()) for r in got) == [(i, html) for i, _, html in rows]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_damaged_and_foreign_archives_are_refused(spark, tmp_path):
+    folder = tmp_path / "archive"
+    pages = spark.createDataFrame([(1, "u", "the payload")], "page_id long, url string, html string").coalesce(1)
+    warc.write_archive(warc.resolve_revisits(pages), str(folder))
+    (file,) = folder.glob("part-*")
+    (tmp_path / "damaged").mkdir()
+    (tmp_path / "damaged" / "part-0.txt").write_bytes(file.read_bytes().replace(b"the payload", b"The payload"))
+    with pytest.raises(Exception, match="damaged"):
+        warc.read_archive(spark, str(tmp_path / "damaged")).collect()
+    (tmp_path / "foreign").mkdir()
+    (tmp_path / "foreign" / "a.txt").write_text("one\r\ntwo\r\n")
+    with pytest.raises(ValueError):
+        warc.read_archive(spark, str(tmp_path / "foreign"))
+    warc.write_archive(warc.resolve_revisits(pages.limit(0)), str(tmp_path / "empty"))
+    assert warc.read_archive(spark, str(tmp_path / "empty")).collect() == []
