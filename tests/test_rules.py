@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 
 from rigwatch.operators import alerts as al
+from rigwatch.operators import audit as au
 from rigwatch.operators import cleaning as cl
 from rigwatch.operators import control as ct
 from rigwatch.operators import executive as ex
@@ -462,3 +463,13 @@ def test_a_refuel_with_a_padded_machine_meets_its_report(spark):
         date(2025, 5, 31),
     )
     assert [(r.machine_id, r.litres) for r in idle.collect()] == [("m2", 10.0)]
+
+
+def _shift(user, start, end, machine="M-1"):
+    return {"report_id": f"{user}{start}{end}{machine}", "user_id": user, "machine_id": machine, "started_at": start, "ended_at": end}
+
+
+def test_shifts_that_touch_do_not_overlap(spark):
+    rows = [_shift("u", ts(1, 8), ts(1, 12)), _shift("u", ts(1, 11), ts(1, 15), None), _shift("u", ts(1, 15), ts(1, 16))]
+    found = au.overlapping_shifts(cl.clean_reports(reports(spark, rows))).collect()
+    assert [tuple(r) for r in found] == [("u", ts(1, 8), ts(1, 15), 2, 2, 1.0)]
