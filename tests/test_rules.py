@@ -473,3 +473,12 @@ def test_shifts_that_touch_do_not_overlap(spark):
     rows = [_shift("u", ts(1, 8), ts(1, 12)), _shift("u", ts(1, 11), ts(1, 15), None), _shift("u", ts(1, 15), ts(1, 16))]
     found = au.overlapping_shifts(cl.clean_reports(reports(spark, rows))).collect()
     assert [tuple(r) for r in found] == [("u", ts(1, 8), ts(1, 15), 2, 2, 1.0)]
+
+
+def test_shifts_overlap_across_midnight_and_through_others(spark):
+    rows = [
+        _shift("u", ts(1, 20), ts(2, 4)), _shift("u", ts(2, 3), ts(2, 9)), _shift("u", ts(2, 8), ts(2, 12)),
+        _shift("v", ts(1, 20), ts(2, 4)), _shift("v", ts(2, 4), ts(2, 9)), _shift("v", ts(1, 1), ts(3, 1)),
+    ]
+    found = au.overlapping_shifts(cl.clean_reports(reports(spark, rows))).collect()
+    assert [tuple(r) for r in found] == [("u", ts(1, 20), ts(2, 12), 3, 1, 2.0)]
