@@ -2,17 +2,18 @@
 
 Layout under ``path``::
 
-    data/<version>-<attempt>/_bucket=<b>/part-*.parquet   rows written by one merge
-    _manifest/<version>.json                               bucket -> its data folders
+    data/<version>-<attempt>/_bucket=<b>/part-*.parquet     rows written by one merge
+    dropped/<version>-<attempt>/_bucket=<b>/part-*.parquet  keys and versions of rows that no longer count
+    _manifest/<version>.json                                 bucket -> its folders
 
 Rows are spread over ``buckets`` buckets by a hash of the key, so every copy of
-a key lives in one bucket. A merge first reads only the key column of the
-buckets its batch touches to find which batch keys already exist. Buckets with
-such conflicts are rewritten with the winning row per key; buckets that only
-receive new keys get the new rows as one more folder, without rewriting what
-they hold. A bucket with more than ``max_folders`` folders is compacted into
-one. Each merge commits by writing the next manifest: a merge that stops before
-that leaves an unreferenced folder and no visible change, so it can simply be
+a key lives in one bucket. A merge writes its batch as one more folder and
+compares only keys and order with the rows stored before. Where a key was there
+already, the row that lost is listed as dropped, and reading leaves it out. A bucket is
+rewritten only when it has more than ``max_folders`` folders or when more than
+an eighth of its rows are dropped, so what merges write grows with their batches
+and not with the table. Each merge commits by writing the next manifest: a merge that
+stops before that leaves unreferenced folders and no visible change, so it can simply be
 run again, and merging the same batch twice yields the same rows. Nothing is
 deleted or overwritten in place.
 
@@ -24,12 +25,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "_bucket"
+VERSION = "_version"
+#: Layout of the manifests and data folders.
+FORMAT = 2
 
 
 class _FileSystem:
@@ -74,9 +79,27 @@ class _FileSystem:
         return bool(self._fs.rename(tmp, p))
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A batch that is written and compared with the stored rows, but not part of the table yet."""
+
+    base: int
+    folder: str
+    #: Per bucket the batch's rows, those that lose to a stored row, and the stored rows they replace.
+    written: dict[str, int]
+    lost: dict[str, int]
+    replacing: dict[str, int]
+    #: The batch's rows that will count, and the stored rows that they replace.
+    added: DataFrame
+    replaced: DataFrame
+
+
 class KeyedTable:
     """One row per ``key``; on conflict the row with the lowest ``order`` wins."""
 
+    #: Whether rows of one key add up (see ``_combine``) instead of replacing each other.
+    adds_up = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -88,7 +111,7 @@ class KeyedTable:
         max_folders: int = 8,
     ):
         """Choose ``buckets`` for the size the table will reach, so that one bucket,
-        which one task rewrites per merge, stays around a gigabyte. It can't change
+        which one task rewrites at times, stays around a gigabyte. It can't change
         later: a table with more buckets is a new one, merged from the old one's rows."""
         self.spark = spark
         self.path = path
@@ -112,10 +135,12 @@ class KeyedTable:
 
     def _manifest_doc(self, version: int) -> dict:
         if version == 0:
-            return {"buckets": {}, "meta": {}}
+            return {"buckets": {}, "dropped": {}, "rows": {}, "gone": {}, "meta": {}}
         text = self._fs.read_text(self._fs.path("_manifest", f"{version:012d}.json"))
         doc = json.loads(text)
-        if doc.get("n_buckets", self.buckets) != self.buckets:
+        if doc.get("format") != FORMAT:
+            raise ValueError(f"{self.path} has an older layout; merge its rows into a new table")
+        if doc["n_buckets"] != self.buckets:
             raise ValueError(f"{self.path} has {doc['n_buckets']} buckets; with {self.buckets} its keys wouldn't be found")
         return doc
 
@@ -129,95 +154,134 @@ class KeyedTable:
     # ------------------------------------------------------------ reading
 
     def _bucket_of(self, c: Column) -> Column:
-        return F.pmod(F.xxhash64(c), F.lit(self.buckets)).cast("int")
-
-    def _read_buckets(self, manifest: dict[str, list[str]], wanted: set[int] | None) -> DataFrame:
-        """Rows of the ``wanted`` buckets (all when None), read from their folders."""
-        paths = [
-            self._fs.path("data", folder, f"{BUCKET}={b}").toString()
-            for b, folders in sorted(manifest.items(), key=lambda kv: int(kv[0]))
-            if wanted is None or int(b) in wanted
-            for folder in folders
-        ]
+        """The partition to which ``repartition(buckets, key)`` brings a row."""
+        return F.pmod(F.hash(c), F.lit(self.buckets))
+
+    def _folders(self, kind: str, folders: dict[str, list[str]], schema: T.StructType) -> DataFrame:
+        paths = [self._fs.path(kind, f, f"{BUCKET}={b}").toString() for b in sorted(folders, key=int) for f in folders[b]]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], schema)
         # Each path is a leaf folder, so no partition discovery spans versions.
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _stored(self, folders: dict[str, list[str]]) -> DataFrame:
+        """All rows in ``folders`` with the version that wrote them, dropped ones included."""
+        return self._folders("data", folders, T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())]))
+
+    def _without(self, rows: DataFrame, dropped: DataFrame, how: str = "left_anti") -> DataFrame:
+        gone = dropped.select(F.col(self.key).alias("_gone"), F.col(VERSION).alias("_of"))
+        return rows.join(gone, F.col(self.key).eqNullSafe(F.col("_gone")) & (F.col(VERSION) == F.col("_of")), how)
+
+    def _dropped(self, folders: dict[str, list[str]]) -> DataFrame:
+        fields = [self.schema[self.key], T.StructField(VERSION, T.LongType()), T.StructField("replaced", T.BooleanType())]
+        return self._folders("dropped", folders, T.StructType(fields))
+
+    def _current(self, doc: dict, wanted: set[str] | None = None) -> DataFrame:
+        """The rows that count in the ``wanted`` buckets (all when None), with their versions."""
+
+        def chosen(folders: dict[str, list[str]]) -> dict[str, list[str]]:
+            return {b: f for b, f in folders.items() if wanted is None or b in wanted}
+
+        rows, dropped = self._stored(chosen(doc["buckets"])), chosen(doc["dropped"])
+        if dropped:
+            rows = self._without(rows, self._dropped(dropped))
+        return self._combine(rows) if self.adds_up else rows
 
     def read(self) -> DataFrame:
         """The committed rows of the last version."""
-        return self._read_buckets(self._manifest(self.version()), None)
+        return self._current(self._manifest_doc(self.version())).select(*self.schema.fieldNames())
 
     # ------------------------------------------------------------ merging
 
     def _combine(self, both: DataFrame) -> DataFrame:
-        """One row per key from stored and incoming rows: the lowest ``order`` wins."""
+        """One row per key: the one with the lowest ``order``."""
         w = Window.partitionBy(self.key).orderBy(F.col(self.order).asc_nulls_last())
         return both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
-    def rows_for_keys(self, keys: DataFrame) -> DataFrame:
-        """Committed rows whose key occurs in ``keys`` (one column named like the key);
-        NULL matches NULL. Only the buckets that the keys fall into are read. Stored
-        folders never change, so the result stays the rows of the version read here
-        even after later merges."""
-        touched = {r[0] for r in keys.select(self._bucket_of(F.col(self.key))).distinct().collect()}
-        stored = self._read_buckets(self._manifest(self.version()), touched)
-        return stored.join(keys, stored[self.key].eqNullSafe(keys[self.key]), "left_semi")
-
-    def preview(self, batch: DataFrame) -> DataFrame:
-        """The rows a merge of ``batch`` would leave for the batch's keys, without writing."""
-        batch = batch.select(*self.schema.fieldNames())
-        keys = batch.select(self.key).distinct()
-        both = self.rows_for_keys(keys).unionByName(batch).withColumn(BUCKET, F.lit(0))
-        return self._combine(both).drop(BUCKET)
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """``rows`` dealt to tasks as the table deals them to buckets.
+
+        Cleaning that groups by the key, and then the merge, need not move them again.
+        """
+        return rows.repartition(self.buckets, self.key)
+
+    def _write(self, rows: DataFrame, kind: str, folder: str) -> list[str]:
+        """Write rows that are placed by key, and return the buckets they fall into."""
+        path = self._fs.path(kind, folder)
+        rows = rows.withColumn(BUCKET, self._bucket_of(F.col(self.key)))
+        rows.write.mode("errorifexists").partitionBy(BUCKET).parquet(path.toString())
+        return [n.split("=", 1)[1] for n in self._fs.list_names(path) if n.startswith(f"{BUCKET}=")]
 
-    def merge(self, batch: DataFrame, meta: dict | None = None) -> int:
-        """Merge ``batch`` (already in the table's schema) and commit; returns the version.
+    def _per_bucket(self, rows: DataFrame, condition: Column | None = None) -> dict[str, int]:
+        """Rows per bucket; at most ``buckets`` numbers come to the driver."""
+        rows = rows if condition is None else rows.filter(condition)
+        return {str(b): n for b, n in rows.groupBy(self._bucket_of(F.col(self.key))).count().collect()}
 
-        Two small sets are collected to the driver: the buckets the batch
-        touches and those where it meets keys already stored, each at most
-        ``buckets`` integers.
+    def stage(self, batch: DataFrame, placed: bool = False) -> Staged:
+        """Write ``batch`` (in the table's schema) and find out what it changes, without changing the table.
+
+        ``placed`` says that its rows come from ``placed``.
         """
         batch = batch.select(*self.schema.fieldNames())
-        batch = batch.withColumn(BUCKET, self._bucket_of(F.col(self.key)))
-        touched = {r[0] for r in batch.select(BUCKET).distinct().collect()}
         base = self.version()
-        if not touched and not meta:
-            return base
-        manifest = self._manifest(base)
-        stored_keys = self._read_buckets(manifest, touched).select(self.key)
-        incoming = batch.select(self.key, BUCKET)
-        conflicts = {
-            r[0]
-            for r in incoming.join(
-                stored_keys, incoming[self.key].eqNullSafe(stored_keys[self.key]), "left_semi"
-            )
-            .select(BUCKET)
-            .distinct()
-            .collect()
-        }
-        crowded = {b for b in touched if len(manifest.get(str(b), [])) >= self.max_folders}
-        rewrite = conflicts | crowded
-        current = self._read_buckets(manifest, rewrite).withColumn(
-            BUCKET, self._bucket_of(F.col(self.key))
-        )
-        winners = self._combine(current.unionByName(batch))
+        stored = self._manifest(base)
         folder = f"{base + 1:012d}-{uuid.uuid4().hex[:12]}"
-        (
-            winners.repartition(BUCKET)
-            .write.mode("errorifexists")
-            .partitionBy(BUCKET)
-            .parquet(self._fs.path("data", folder).toString())
-        )
-        written = {
-            int(name.split("=", 1)[1])
-            for name in self._fs.list_names(self._fs.path("data", folder))
-            if name.startswith(f"{BUCKET}=")
+        if self.adds_up:
+            rows = self.placed(self._combine(batch))
+        else:
+            rows = self._combine(batch if placed else self.placed(batch))
+        written = self._write(rows.withColumn(VERSION, F.lit(base + 1).cast("long")), "data", folder)
+        new = self._stored({b: [folder] for b in written})
+        counts = self._per_bucket(new)
+        shared = {b: stored[b] for b in written if b in stored}
+        if self.adds_up or not shared:
+            return Staged(base, folder, counts, {}, {}, new, new.limit(0))
+
+        before = self._stored(shared)
+        old = before.select(F.col(self.key).alias("_key"), F.col(self.order).alias("_rank"), F.col(VERSION).alias("_of"))
+        wins = F.coalesce(F.col(self.order) < F.col("_rank"), F.col(self.order).isNotNull() & F.col("_rank").isNull())
+        met = new.select(self.key, self.order, VERSION).join(old, F.col(self.key).eqNullSafe(F.col("_key")))
+        met = met.select(self.key, F.when(wins, F.col("_of")).otherwise(F.col(VERSION)).alias(VERSION), wins.alias("replaced"))
+        found = self._write(self.placed(met).distinct(), "dropped", folder)
+        dropped = self._dropped({b: [folder] for b in found})
+        lost, replacing = self._per_bucket(dropped, ~F.col("replaced")), self._per_bucket(dropped, F.col("replaced"))
+        added = self._without(new, dropped.filter("NOT replaced")) if lost else new
+        replaced = before.limit(0)
+        if replacing:
+            # A row that an earlier merge had dropped can lose again, but is not replaced again.
+            rows = self._current(self._manifest_doc(base), set(replacing))
+            replaced = self._without(rows, dropped.filter("replaced"), "left_semi")
+        return Staged(base, folder, counts, lost, replacing, added, replaced)
+
+    def commit(self, staged: Staged, meta: dict | None = None) -> int:
+        """Make a staged batch part of the table; returns the version."""
+        doc, folder = self._manifest_doc(staged.base), staged.folder
+        # Where every row lost, the bucket stays as it is.
+        changed = {b: n for b, n in staged.written.items() if staged.lost.get(b, 0) < n}
+        if not changed and not meta:
+            return staged.base
+        for b, n in changed.items():
+            doc["buckets"].setdefault(b, []).append(folder)
+            doc["rows"][b] = doc["rows"].get(b, 0) + n
+            gone = staged.lost.get(b, 0) + staged.replacing.get(b, 0)
+            if gone:
+                doc["dropped"].setdefault(b, []).append(folder)
+                doc["gone"][b] = doc["gone"].get(b, 0) + gone
+        rewrite = {
+            b for b in changed if len(doc["buckets"][b]) > self.max_folders or 8 * doc["gone"].get(b, 0) > doc["rows"][b]
         }
-        new_manifest = {k: list(v) for k, v in manifest.items() if int(k) not in rewrite}
-        for bucket in written:
-            new_manifest.setdefault(str(bucket), []).append(folder)
-        text = json.dumps({"version": base + 1, "n_buckets": self.buckets, "buckets": new_manifest, "meta": meta or {}}, sort_keys=True)
-        if not self._fs.write_new(self._fs.path("_manifest", f"{base + 1:012d}.json"), text):
-            raise RuntimeError(f"another writer committed version {base + 1} of {self.path} first")
-        return base + 1
+        if rewrite:
+            self._write(self.placed(self._current(doc, rewrite)), "data", f"{folder}-rewritten")
+            for b in rewrite:
+                doc["buckets"][b] = [f"{folder}-rewritten"]
+                doc["rows"][b] -= doc["gone"].pop(b, 0)
+                doc["dropped"].pop(b, None)
+        doc |= {"format": FORMAT, "version": staged.base + 1, "n_buckets": self.buckets, "meta": meta or {}}
+        manifest = self._fs.path("_manifest", f"{staged.base + 1:012d}.json")
+        if not self._fs.write_new(manifest, json.dumps(doc, sort_keys=True)):
+            raise RuntimeError(f"another writer committed version {staged.base + 1} of {self.path} first")
+        return staged.base + 1
+
+    def merge(self, batch: DataFrame, meta: dict | None = None, placed: bool = False) -> int:
+        """Merge ``batch`` (already in the table's schema) and commit; returns the version."""
+        return self.commit(self.stage(batch, placed), meta)

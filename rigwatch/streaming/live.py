@@ -8,9 +8,8 @@ batch that had been written but not yet committed in the checkpoint, the
 tables end up the same. Spark's checkpoint keeps the source offsets; the keyed
 tables hold the state.
 
-Per batch, only what the batch can change is recomputed: the report IDs it
-touches, the days or machines those rows belong to (before and after the
-merge), and from them the affected output rows.
+Per batch, only what the batch changes is counted: the rows that it adds to the
+cleaned table and the stored rows that they replace.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rigwatch.operators import cleaning as cl
 from rigwatch.functions import round_even
 from rigwatch.params import ALERT_NO_REPORT, ALERT_UNUSUAL_FUEL, DEFAULT_PARAMS, FleetParams
-from rigwatch.plans.jobs import refuel_table, report_table
+from rigwatch.plans.jobs import merge_reports, refuel_table, report_table
 from rigwatch.sources.keyed_table import KeyedTable
 
 
@@ -57,7 +56,7 @@ def live_report_sink(
     table = report_table(spark, target, buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(cl.clean_reports(batch))
+        merge_reports(table, batch)
 
     return _run(stream, handle, checkpoint, drain)
 
@@ -87,8 +86,10 @@ COUNT_SCHEMA = T.StructType(
 class _CountTable(KeyedTable):
     """Counts per key; a merge adds the batch's signed deltas to the stored counts."""
 
+    adds_up = True
+
     def _combine(self, both: DataFrame) -> DataFrame:
-        return both.groupBy("k", "_bucket").agg(
+        return both.groupBy("k").agg(
             F.sum("reports").cast("long").alias("reports"),
             F.sum("hours").cast(EXACT).alias("hours"),
             F.lit(0).cast("long").alias("_order"),
@@ -142,13 +143,11 @@ def live_daily_activity(
     values = {"machines": F.col("machine_id"), "operators": F.col("operator"), "days": F.lit("")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cl.clean_reports(batch)
-        before = reports.rows_for_keys(cleaned.select("report_id").distinct())
-        after = reports.preview(cleaned)
+        staged = reports.stage(cl.clean_reports(reports.placed(batch)), placed=True)
         for part, table in tables.items():
-            delta = _signed(after, values[part], 1).unionByName(_signed(before, values[part], -1))
+            delta = _signed(staged.added, values[part], 1).unionByName(_signed(staged.replaced, values[part], -1))
             _apply_once(table, delta, batch_id, checkpoint)
-        reports.merge(cleaned)
+        reports.commit(staged)
 
     return _run(stream, handle, checkpoint, drain)
 
@@ -230,8 +229,10 @@ def _state_rows(history: DataFrame) -> DataFrame:
 class _StateTable(KeyedTable):
     """Per-machine state where a merge keeps the newest value of every field."""
 
+    adds_up = True
+
     def _combine(self, both: DataFrame) -> DataFrame:
-        return both.groupBy("machine_id", "_bucket").agg(
+        return both.groupBy("machine_id").agg(
             F.max("last_report_at").alias("last_report_at"),
             F.max("op").alias("op"),
             F.max("site").alias("site"),
@@ -303,12 +304,9 @@ def live_silence_monitor(
     last = last_report_table(spark, last_target)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cl.clean_reports(batch)
-        ids = cleaned.select("report_id").distinct()
-        before = reports.rows_for_keys(ids)
-        after = reports.preview(cleaned)
+        staged = reports.stage(cl.clean_reports(reports.placed(batch)), placed=True)
+        added, removed = staged.added, staged.replaced
         same = ["report_id", "src_order"]
-        removed = _matched(before, after.select(*same), "left_anti", same)
         stored = last.read().select("machine_id", F.col("last_report_at").alias("_stored"))
         # Machines whose latest row is being replaced; at most the batch's machines.
         replaced = _matched(removed, stored, "inner").filter(F.col("started_at") >= F.col("_stored"))
@@ -318,17 +316,17 @@ def live_silence_monitor(
         stored_rows = _matched(reports.read(), suspect, "left_semi") if suspect_ids else reports.read().limit(0)
         rest = _matched(stored_rows, removed.select(*same), "left_anti", same)
         rows = rest.select("machine_id", "started_at").unionByName(
-            _matched(after, suspect, "left_semi").select("machine_id", "started_at")
+            _matched(added, suspect, "left_semi").select("machine_id", "started_at")
         )
         recomputed = _matched(suspect, rows.groupBy("machine_id").agg(F.max("started_at").alias("last_report_at")), "left")
-        newest = after.groupBy("machine_id").agg(F.max("started_at").alias("_new"))
+        newest = added.groupBy("machine_id").agg(F.max("started_at").alias("_new"))
         grown = _matched(_matched(newest, suspect, "left_anti"), stored, "left").select(
             "machine_id", F.greatest("_new", "_stored").alias("last_report_at")
         )
         # The table's own version says which row is newer: batch numbers start again with a new checkpoint.
         update = grown.unionByName(recomputed).withColumn("_newest", F.lit(-last.version() - 1).cast("long"))
         _apply_once(last, update, batch_id, checkpoint)
-        reports.merge(cleaned)
+        reports.commit(staged)
         current = silence_alerts(production, last.read(), params)
         current.write.mode("overwrite").parquet(f"{alerts_log.rstrip('/')}/batch_id={int(batch_id)}")
 
@@ -401,8 +399,10 @@ STATS_SCHEMA = T.StructType(
 class _SumTable(KeyedTable):
     """Per-machine running sums; a merge adds the batch's deltas to the stored totals."""
 
+    adds_up = True
+
     def _combine(self, both: DataFrame) -> DataFrame:
-        return both.groupBy("machine_id", "_bucket").agg(
+        return both.groupBy("machine_id").agg(
             F.sum("litres_sum").cast(EXACT).alias("litres_sum"),
             F.sum("refuels").cast("long").alias("refuels"),
             F.lit(0).cast("long").alias("_order"),
@@ -425,9 +425,7 @@ def live_unusual_refuels(
     stats = _SumTable(spark, stats_target, "machine_id", STATS_SCHEMA, "_order", buckets=16)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = cl.clean_refuels(batch)
-        before = refuels.rows_for_keys(cleaned.select("refuel_id").distinct())
-        after = refuels.preview(cleaned)
+        staged = refuels.stage(cl.clean_refuels(refuels.placed(batch)), placed=True)
 
         def totals(df: DataFrame, sign: int) -> DataFrame:
             litres, refuels = F.sum(_exact("litres")), F.count(F.lit(1))
@@ -436,13 +434,13 @@ def live_unusual_refuels(
                 (refuels if sign > 0 else -refuels).alias("refuels"),
             )
 
-        delta = totals(after, 1).unionByName(totals(before, -1)).withColumn(
+        delta = totals(staged.added, 1).unionByName(totals(staged.replaced, -1)).withColumn(
             "_order", F.lit(0).cast("long")
         )
         # Deltas first, recorded with the batch ID, then the refuel merge: a
         # replayed batch skips the deltas it already applied.
         _apply_once(stats, delta, batch_id, checkpoint)
-        refuels.merge(cleaned)
+        refuels.commit(staged)
 
     return _run(stream, handle, checkpoint, drain)
 

@@ -9,6 +9,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import assert_same_rows, data_root, duck, rows_of_spark
 from rigwatch.operators import audit as au
@@ -233,3 +234,26 @@ def test_export_views_without_alerts_still_has_their_header(spark, tmp_path):
     got = jobs.export_views(spark, str(tmp_path), scratch(), start=day, end=day).collect()
     alerts = [r for r in got if r.view == "alerts"]
     assert len(alerts) > 3 and {(r.row_count, r.filled) for r in alerts} == {(0, 0)}
+
+
+def _versions_table(spark, **options):
+    from rigwatch.sources.keyed_table import KeyedTable
+
+    return KeyedTable(spark, scratch(), "id", T.StructType.fromDDL("id string, src_order long, v string"), **options)
+
+
+def _copies(spark, ids, order, v):
+    return spark.createDataFrame([(i, order, v) for i in ids], "id string, src_order long, v string")
+
+
+def test_a_merge_rewrites_no_bucket_for_a_few_stored_keys(spark):
+    table = _versions_table(spark, buckets=1)
+    ids = [None, *(f"k{i}" for i in range(50))]
+    table.merge(_copies(spark, ids, 5, "first"))
+    stored = table._manifest(1)["0"]
+    table.merge(_copies(spark, ["k1", None, "new"], 3, "earlier"))
+    table.merge(_copies(spark, ["k1", "k2", "newer"], 4, "between"))
+    assert table._manifest(3)["0"][:1] == stored and len(table._manifest(3)["0"]) == 3
+    got = {r.id: r.v for r in table.read().collect()}
+    assert table.read().count() == len(got) == 53
+    assert {i: v for i, v in got.items() if v != "first"} == {"k1": "earlier", None: "earlier", "new": "earlier", "newer": "between", "k2": "between"}
