@@ -257,3 +257,10 @@ def test_a_merge_rewrites_no_bucket_for_a_few_stored_keys(spark):
     got = {r.id: r.v for r in table.read().collect()}
     assert table.read().count() == len(got) == 53
     assert {i: v for i, v in got.items() if v != "first"} == {"k1": "earlier", None: "earlier", "new": "earlier", "newer": "between", "k2": "between"}
+
+
+def test_a_repeated_batch_makes_no_new_version(spark):
+    table = _versions_table(spark, buckets=4)
+    batch = _copies(spark, ["a", "b", None], 5, "x")
+    assert [table.merge(batch), table.merge(batch)] == [1, 1]
+    assert table.read().count() == 3
