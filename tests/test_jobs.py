@@ -264,3 +264,14 @@ def test_a_repeated_batch_makes_no_new_version(spark):
     batch = _copies(spark, ["a", "b", None], 5, "x")
     assert [table.merge(batch), table.merge(batch)] == [1, 1]
     assert table.read().count() == 3
+
+
+def test_count_deltas_are_appended_and_add_up(spark):
+    from rigwatch.streaming import live
+
+    table = live.count_table(spark, scratch(), buckets=1)
+    day = dt.date(2025, 3, 1)
+    for reports in (2, 3, -1):
+        table.merge(spark.createDataFrame([(((day, "m")), reports, None, 0)], live.COUNT_SCHEMA))
+    assert len(table._manifest(3)["0"]) == 3
+    assert [(r.k.value, r.reports) for r in table.read().collect()] == [("m", 4)]
