@@ -275,3 +275,15 @@ def test_count_deltas_are_appended_and_add_up(spark):
         table.merge(spark.createDataFrame([(((day, "m")), reports, None, 0)], live.COUNT_SCHEMA))
     assert len(table._manifest(3)["0"]) == 3
     assert [(r.k.value, r.reports) for r in table.read().collect()] == [("m", 4)]
+
+
+def test_a_staged_batch_tells_what_it_changes(spark):
+    table = _versions_table(spark, buckets=1)
+    table.merge(_copies(spark, [f"k{i}" for i in range(50)], 5, "first"))
+    table.merge(_copies(spark, ["k1"], 3, "second"))
+    staged = table.stage(_copies(spark, ["k1", "k2", "new"], 2, "third").union(_copies(spark, ["k3"], 9, "late")))
+    assert sorted((r.id, r.v) for r in staged.added.collect()) == [("k1", "third"), ("k2", "third"), ("new", "third")]
+    assert sorted((r.id, r.v) for r in staged.replaced.collect()) == [("k1", "second"), ("k2", "first")]
+    assert table.read().filter("v = 'third'").isEmpty()
+    table.commit(staged)
+    assert table.read().filter("v = 'third'").count() == 3 and table.read().count() == 51
