@@ -118,3 +118,14 @@ def test_without_both_kinds_of_labels_all_score_alike(spark):
         judge = quality.learn(table.select("doc_id", "text"), table.where(condition))
         scores = {r.score >= quality.ACCEPTED for r in quality.scored(table.select("doc_id", "text"), judge).collect()}
         assert scores == {accepted}
+
+
+def test_every_labelled_document_counts(spark):
+    table = _labelled(spark).where("doc_id < 1000")
+    docs = table.select("doc_id", "text")
+    whole = quality.learn(docs, table, block=100)
+    for left_out in (7, 300, 599):
+        rest = quality.learn(docs, table.where(f"doc_id != {left_out}"), block=100)
+        assert (rest.weights != whole.weights).any()
+    rows = quality.scored(table, whole).collect()
+    assert sum((r.score >= quality.ACCEPTED) == (r.quality == 1) for r in rows) >= 0.98 * len(rows)
