@@ -287,3 +287,23 @@ def test_a_staged_batch_tells_what_it_changes(spark):
     assert table.read().filter("v = 'third'").isEmpty()
     table.commit(staged)
     assert table.read().filter("v = 'third'").count() == 3 and table.read().count() == 51
+
+
+def test_repeated_reports_are_tagged_without_moving_all_rows(spark):
+    start = F.lit(dt.datetime(2025, 3, 1)).cast("timestamp_ntz")
+    raw = spark.range(20_000).select(
+        F.when(F.col("id") > 1, F.greatest(F.col("id"), F.lit(5)).cast("string")).alias("report_id"),
+        F.when(F.col("id") != 3, start).alias("started_at"), F.col("id").alias("src_order"),
+    )
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "20KB", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in limits}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    try:
+        tagged = jobs.quarantine_rules("work_reports", raw)
+        assert "SortMergeJoin" not in tagged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    rules = {r.src_order: r.rule for r in tagged.filter("rule is not null").collect()}
+    assert rules == {1: jobs.RULE_REPEATED_REPORT, 3: jobs.RULE_NO_START, 4: jobs.RULE_REPEATED_REPORT, 5: jobs.RULE_REPEATED_REPORT}
