@@ -100,8 +100,8 @@ class Encoder:
         alphabet = _alphabet()
         self.inner = [model.ids[c] for c in alphabet]
         self.last = [model.ids[c + model.suffix] for c in alphabet]
-        self.pieces = Remembered(self.tokens_of_piece, 100_000)
-        self.words = Remembered(self.tokens_of_word, 350_000)
+        self.pieces = Remembered(self.tokens_of_piece, 50_000)
+        self.words = Remembered(self.tokens_of_word, 50_000)
 
     def encode(self, text: str) -> Iterator[int]:
         """The IDs of a whole text, special tokens in it included."""

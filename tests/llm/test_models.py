@@ -52,6 +52,13 @@ def test_decoded_text_reads_like_the_original(library):
     assert "".join(bpe.Decoder(model).text(ids)) == "zwölf boxkämpfer 日本 "
 
 
+def test_an_encoder_remembers_few_words(library):
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = bpe.Encoder(bpe.Model(file.read()))
+    # Each worker process has an encoder, and keeps up to twice these numbers.
+    assert encoder.pieces.most + encoder.words.most <= 100_000
+
+
 def test_tokens_of_a_table_decode_to_text(spark, library):
     texts = ["Zwölf Boxkämpfer 日本", "", None, "word " * 3000, "e\u0301 <|endoftext|> x"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
