@@ -13,8 +13,9 @@ from codecs import getincrementaldecoder
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -102,6 +103,87 @@ class Encoder:
         self.last = [model.ids[c + model.suffix] for c in alphabet]
         self.pieces = Remembered(self.tokens_of_piece, 50_000)
         self.words = Remembered(self.tokens_of_word, 50_000)
+        pairs = np.array([left * len(model.names) + right for left, right in model.merges], np.int64)
+        self.order = np.append(np.argsort(pairs), len(pairs))  # priorities of the sorted pairs
+        self.pairs = np.append(np.sort(pairs), np.iinfo(np.int64).max)
+        self.formed = np.array([both for _, both in model.merges.values()], np.int64)
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """The IDs of each text, a million characters or one text at a time."""
+        some, size = [], 0
+        for text in texts:
+            some.append(text)
+            size += len(text)
+            if size > 1_000_000:
+                yield from self.encode_together(some)
+                some, size = [], 0
+        yield from self.encode_together(some)
+
+    def encode_together(self, texts: list[str]) -> Iterator[list[int]]:
+        """Like ``encode``; each different word of all texts is merged once, together with those of its length."""
+        special, words, ends = self.model.special, [], [0]
+        for text in texts:
+            for part in self.model.marks.split(text) if any(s in text for s in special) else [text]:
+                if part in special:
+                    words.append(f" {part}")  # no word has a blank
+                else:
+                    words += self.model.words.findall(self.prepared(part))
+            ends.append(len(words))
+        found = pa.array(words, pa.large_string()).dictionary_encode()
+        tokens = self.tokens_of_words(found.dictionary.to_pylist()).take(found.indices)
+        ids, starts = tokens.flatten().to_numpy(), tokens.offsets.to_numpy()[ends].tolist()
+        return (ids[start:end].tolist() for start, end in pairwise(starts))
+
+    def tokens_of_words(self, words: list[str]) -> pa.ListArray:
+        """The IDs of each word, or of a special token after a blank."""
+        data = [word.encode() for word in words]
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        sizes[[word.startswith(" ") for word in words]] = 0
+        together = (sizes > 0) & (sizes <= min(self.window, 32))
+        rows, parts = [], []
+        for size in np.unique(sizes[together]).tolist():
+            same = np.flatnonzero(sizes == size)
+            symbols = np.frombuffer(b"".join([data[i] for i in same.tolist()]), np.uint8).reshape(-1, size)
+            symbols = np.column_stack([np.array(self.inner)[symbols[:, :-1]], np.array(self.last)[symbols[:, -1]]])
+            for at, tokens in self.merged_rows(symbols):
+                rows.append(same[at])
+                parts.append(tokens)
+        for i in np.flatnonzero(~together).tolist():
+            ids = self.words[words[i]] if sizes[i] else [self.model.special[words[i][1:]]]
+            rows.append(np.array([i]))
+            parts.append(np.array([ids]))
+        counts = np.zeros(len(words) + 1, np.int64)
+        for at, tokens in zip(rows, parts):
+            counts[at + 1] = tokens.shape[1]
+        starts = counts.cumsum()
+        flat = np.empty(starts[-1], np.int32)
+        for at, tokens in zip(rows, parts):
+            flat[starts[at][:, None] + np.arange(tokens.shape[1])] = tokens
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(flat))
+
+    def priorities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Of each pair; the number of merges for those that have none."""
+        pairs = left * len(self.model.names) + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.order[at], len(self.formed))
+
+    def merged_rows(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Like ``merged`` for each row: row numbers and their tokens, as soon as no pair of them has a merge."""
+        rows, ranks = np.arange(len(tokens)), self.priorities(tokens[:, :-1], tokens[:, 1:])
+        while ranks.size:
+            merging = ranks.min(axis=1) < len(self.formed)
+            yield rows[~merging], tokens[~merging]
+            rows, tokens, ranks = rows[merging], tokens[merging], ranks[merging]
+            line, at = np.arange(len(rows)), ranks.argmin(axis=1)
+            both = tokens[line, at] = self.formed[ranks[line, at]]
+            # Every row gets shorter by one token.
+            tokens = tokens[np.arange(tokens.shape[1]) != at[:, None] + 1].reshape(len(rows), tokens.shape[1] - 1)
+            ranks = ranks[np.arange(ranks.shape[1]) != at[:, None]].reshape(len(rows), ranks.shape[1] - 1)
+            some = np.flatnonzero(at > 0)
+            ranks[some, at[some] - 1] = self.priorities(tokens[some, at[some] - 1], both[some])
+            some = np.flatnonzero(at < ranks.shape[1])
+            ranks[some, at[some]] = self.priorities(both[some], tokens[some, at[some] + 1])
+        yield rows, tokens
 
     def encode(self, text: str) -> Iterator[int]:
         """The IDs of a whole text, special tokens in it included."""
@@ -114,14 +196,19 @@ class Encoder:
                 yield from chain.from_iterable(map(self.pieces.__getitem__, self.split(part)))
 
     @staticmethod
-    def split(text: str) -> list[str]:
-        """Lower-cased pieces between white space, which no token crosses."""
+    def prepared(text: str) -> str:
+        """Composed and lower-cased."""
         try:
             text.encode("latin-1")  # quick, and such texts are composed already
         except UnicodeEncodeError:
             # Python's own tables may know newer characters than the tokenizer's.
             text = _COMPOSED.normalize_str(text).replace("Σ", "σ")
-        text = text.lower()
+        return text.lower()
+
+    @classmethod
+    def split(cls, text: str) -> list[str]:
+        """Prepared pieces between white space, which no token crosses."""
+        text = cls.prepared(text)
         if any(c in text for c in _SEPARATORS):
             return regex.split(r"\s+", text)
         return text.split()
@@ -176,6 +263,7 @@ class Decoder:
 
     def __init__(self, model: Model):
         self.names = model.names
+        self.numbers = {i: str(i) for i in model.names}
         byte = {c: bytes([b]) for b, c in enumerate(_alphabet())}
         special = set(model.special.values())
         self.bytes = {i: name.encode() for i, name in model.names.items() if i in special}
@@ -204,7 +292,7 @@ def _coders(text: str) -> tuple[Encoder, Decoder]:
 
 
 def _each_text(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, columns: list[tuple[str, str, pa.DataType]], result) -> DataFrame:
-    """``result(encoder, decoder, text)`` gives the values of ``columns`` for each text; a null text is empty."""
+    """``result(decoder, ids)`` gives the values of ``columns`` for each text, or list of token IDs; null ones are empty."""
     with open(tokenizer, encoding="utf-8") as file:
         spec = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, whatever the data's size
 
@@ -213,7 +301,10 @@ def _each_text(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, colu
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                rows = [result(encoder, decoder, text.as_py() or "") for text in part.column("text")]
+                given = (x.as_py() for x in part.column("text"))
+                lists = pa.types.is_nested(part.column("text").type)
+                tokens = (x or [] for x in given) if lists else encoder.encode_all(x or "" for x in given)
+                rows = [result(decoder, ids) for ids in tokens]
                 values = [pa.array(v, kind) for v, (_, _, kind) in zip(zip(*rows), columns)]
                 yield pa.RecordBatch.from_arrays([part.column("id"), *values], names=["id", *(c[0] for c in columns)])
 
@@ -226,22 +317,21 @@ def _each_text(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, colu
 def encoded(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each text's token IDs, in ``tokens``, by the tokenizer file at the driver's path ``tokenizer``."""
     columns = [("tokens", "array<int>", pa.list_(pa.int32()))]
-    return _each_text(docs, tokenizer, id_col, text_col, columns, lambda encoder, _, text: (list(encoder.encode(text)),))
+    return _each_text(docs, tokenizer, id_col, text_col, columns, lambda _, ids: (ids,))
 
 
 def decoded(tokens: DataFrame, tokenizer: str, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
     """The readable ``text`` of each row's token IDs; no tokens, or null, give an empty text."""
     columns = [("text", "string", pa.string())]
-    return _each_text(tokens, tokenizer, id_col, tokens_col, columns, lambda _, decoder, ids: ("".join(decoder.text(ids)),))
+    return _each_text(tokens, tokenizer, id_col, tokens_col, columns, lambda decoder, ids: ("".join(decoder.text(ids)),))
 
 
 def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Check figures of each text's tokens: ``n_tokens``, ``ids_sha256`` (decimal IDs joined by blanks),
     ``decoded_sha256`` (the tokens' names joined by blanks) and ``text_sha256`` (the text that ``decoded`` gives)."""
 
-    def digests(encoder: Encoder, decoder: Decoder, text: str) -> tuple[int, str, str]:
-        ids = list(encoder.encode(text))
-        shown = " ".join(map(str, ids)), decoder.tokens(ids), "".join(decoder.text(ids))
+    def digests(decoder: Decoder, ids: list[int]) -> tuple[int, str, str, str]:
+        shown = " ".join(map(decoder.numbers.__getitem__, ids)), decoder.tokens(ids), "".join(decoder.text(ids))
         return len(ids), *(sha256(x.encode()).hexdigest() for x in shown)
 
     columns = [("n_tokens", "bigint", pa.int64()), ("ids_sha256", "string", pa.string()), ("decoded_sha256", "string", pa.string())]

@@ -52,6 +52,14 @@ def test_decoded_text_reads_like_the_original(library):
     assert "".join(bpe.Decoder(model).text(ids)) == "zwölf boxkämpfer 日本 "
 
 
+def test_words_of_many_texts_are_merged_together(library, monkeypatch):
+    with open(default_tokenizer(), encoding="utf-8") as file:
+        encoder = bpe.Encoder(bpe.Model(file.read()))
+    monkeypatch.setattr(encoder, "merged", lambda _: pytest.fail("a short word was merged by itself"))
+    texts = ["", "<|endoftext|> x", "Zwölf, zwölf Boxkämpfer's 日本", "<|ENDOFTEXT|>", *(f"made{i}up words{i}" for i in range(500))]
+    assert list(encoder.encode_all(texts)) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_an_encoder_remembers_few_words(library):
     with open(default_tokenizer(), encoding="utf-8") as file:
         encoder = bpe.Encoder(bpe.Model(file.read()))
